@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state exactly.
+
+Each constant is the query's result over tables named ``articles``, ``dump_lines`` and
+``card_responses``; the tests run it in DuckDB and compare with the Spark job.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
