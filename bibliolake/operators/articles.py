@@ -52,3 +52,16 @@ def merge_by_id(store: DataFrame, updates: DataFrame, order_cols: list[str]) ->
         )
     merged = both.groupBy("id").agg(F.max_by("_row", "_key").alias("_row"))
     return merged.select(*[F.col("_row").getField(c).alias(c) for c in ARTICLE_COLUMNS])
+
+
+# Reference SQL (DuckDB) over a table ``articles``.
+FIND_DUPLICATE_ARTICLE_IDS_SQL = """
+WITH r AS (
+  SELECT id, COUNT(*) AS n_rows FROM articles WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) >= 2
+),
+v AS (
+  SELECT id, COUNT(*) AS n_versions
+  FROM (SELECT DISTINCT * FROM articles WHERE id IS NOT NULL) GROUP BY id
+)
+SELECT r.id, r.n_rows, v.n_versions FROM r JOIN v ON r.id = v.id
+"""

@@ -163,3 +163,103 @@ def semi_join_ids(articles: DataFrame, ids: DataFrame, id_col: str = "author_id"
 def filter_in_list(articles: DataFrame, ids: list[int]) -> DataFrame:
     """Mentions ``(article_id, id, name, org)`` of non-null entries whose id is in a literal list."""
     return entry_mentions(articles).where(F.col("id").isin(list(ids)))
+
+
+# Reference SQL (DuckDB) over a table ``articles``, stating each result independently of the
+# Spark plans above. ``mentions`` are non-null entries with a non-null id, repeats kept.
+MENTION_CTES_SQL = """
+WITH mentions AS (
+  SELECT a.id AS id, a.name AS name, a.org AS org, article_id
+  FROM (SELECT id AS article_id, unnest(authors) AS a FROM articles)
+  WHERE a.id IS NOT NULL
+),
+counts AS (SELECT id, COUNT(*) AS n_articles FROM mentions GROUP BY id),
+pairs AS (
+  SELECT id,
+         first(name ORDER BY name ASC NULLS FIRST, org ASC NULLS FIRST) AS name,
+         first(org ORDER BY name ASC NULLS FIRST, org ASC NULLS FIRST) AS org
+  FROM mentions GROUP BY id
+)
+"""
+
+ARTICLES_PER_AUTHOR_SQL = MENTION_CTES_SQL + "SELECT id, n_articles FROM counts"
+
+MAX_ARTICLES_PER_AUTHOR_SQL = MENTION_CTES_SQL + "SELECT MAX(n_articles) AS max_articles FROM counts"
+
+HAVING_ARTICLE_COUNT_SQL = MENTION_CTES_SQL + "SELECT id, n_articles FROM counts WHERE n_articles >= 20"
+
+FILTER_EQUALS_SQL = MENTION_CTES_SQL + "SELECT id, n_articles FROM counts WHERE n_articles = 2"
+
+SCALAR_SUBQUERY_MAX_SQL = MENTION_CTES_SQL + """
+SELECT id, n_articles FROM counts WHERE n_articles = (SELECT MAX(n_articles) FROM counts)
+"""
+
+DEDUPE_AUTHORS_SQL = MENTION_CTES_SQL + "SELECT id, name, org FROM pairs"
+
+AUTHOR_MIN_ATTRIBUTES_SQL = MENTION_CTES_SQL + """
+SELECT id, MIN(name) AS name, MIN(org) AS org FROM mentions GROUP BY id
+"""
+
+AUTHOR_TABLE_SQL = MENTION_CTES_SQL + """
+SELECT p.id, p.name, p.org, c.n_articles FROM pairs p JOIN counts c ON p.id = c.id
+"""
+
+# Java's "#.*?#" written for RE2: "." stops at the same line terminators.
+CLEAN_TEXT_SQL = r"""replace(regexp_replace(regexp_replace({x},
+  '#[^#\n\r\x{{85}}\x{{2028}}\x{{2029}}]*#', '', 'g'), '\\', '', 'g'), '"', '?')"""
+
+CLEAN_AUTHOR_TABLE_SQL = MENTION_CTES_SQL + f"""
+SELECT p.id, {CLEAN_TEXT_SQL.format(x="p.name")} AS name, {CLEAN_TEXT_SQL.format(x="p.org")} AS org, c.n_articles
+FROM pairs p JOIN counts c ON p.id = c.id
+"""
+
+TOP_AUTHORS_SQL = MENTION_CTES_SQL + """
+SELECT p.id, p.name, p.org, c.n_articles
+FROM pairs p JOIN counts c ON p.id = c.id
+WHERE c.n_articles = (SELECT MAX(n_articles) FROM counts)
+"""
+
+TOP_AUTHORS_MIN_ATTRIBUTES_SQL = MENTION_CTES_SQL + """
+SELECT m.id, MIN(m.name) AS name, MIN(m.org) AS org, c.n_articles
+FROM mentions m JOIN counts c ON m.id = c.id
+WHERE c.n_articles = (SELECT MAX(n_articles) FROM counts)
+GROUP BY m.id, c.n_articles
+"""
+
+TOP_AUTHORS_BY_DISTINCT_ARTICLES_SQL = MENTION_CTES_SQL + """,
+distinct_counts AS (
+  SELECT id, COUNT(DISTINCT article_id) AS n_articles
+  FROM mentions WHERE article_id IS NOT NULL GROUP BY id
+)
+SELECT p.id, p.name, p.org, d.n_articles
+FROM pairs p JOIN distinct_counts d ON p.id = d.id
+WHERE d.n_articles = (SELECT MAX(n_articles) FROM distinct_counts)
+"""
+
+TOP_K_AUTHORS_SQL = MENTION_CTES_SQL + """,
+ranked AS (
+  SELECT id, n_articles, CAST(RANK() OVER (ORDER BY n_articles DESC) AS INTEGER) AS rank
+  FROM counts
+)
+SELECT p.id, p.name, p.org, r.n_articles, r.rank
+FROM pairs p JOIN ranked r ON p.id = r.id
+WHERE r.rank <= 10
+"""
+
+_ENTRY_MENTIONS = """
+SELECT article_id, a.id AS id, a.name AS name, a.org AS org
+FROM (SELECT id AS article_id, unnest(authors) AS a FROM articles)
+WHERE a IS NOT NULL
+"""
+
+SEMI_JOIN_IDS_SQL = f"""
+SELECT * FROM ({_ENTRY_MENTIONS}) m
+WHERE m.id IN (SELECT author_id FROM card_responses)
+"""
+
+FILTER_IN_LIST_SQL = f"""
+SELECT * FROM ({_ENTRY_MENTIONS}) m
+WHERE m.id IN (
+  SELECT author_id FROM card_responses WHERE author_id IS NOT NULL ORDER BY author_id LIMIT 5
+)
+"""

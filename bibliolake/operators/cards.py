@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bibliolake.functions.cards import author_card, author_card_with_count
 from bibliolake.functions.text import clean_author_text
-from bibliolake.operators.authors import author_table, dedupe_authors
+from bibliolake.operators.authors import CLEAN_TEXT_SQL, MENTION_CTES_SQL, author_table, dedupe_authors
 
 
 def _distinct_strings(articles: DataFrame, field: str) -> DataFrame:
@@ -57,3 +57,44 @@ def author_cards_or_responses(articles: DataFrame, responses: DataFrame) -> Data
     joined = authors.join(stored, "id", "left")
     fallback = author_card_with_count(F.col("id"), F.col("name"), F.col("org"), F.lit(0))
     return joined.select("id", F.coalesce(F.col("response"), fallback).alias("card"))
+
+
+# Reference SQL (DuckDB) over tables ``articles`` and ``card_responses``.
+
+
+_SHOWN = "COALESCE(" + CLEAN_TEXT_SQL + ", 'null')"
+
+CLEAN_AUTHOR_NAME_SQL = f"""
+SELECT DISTINCT a.name AS name, {CLEAN_TEXT_SQL.format(x="a.name")} AS clean_name
+FROM (SELECT unnest(authors) AS a FROM articles) WHERE a.name IS NOT NULL
+"""
+
+CLEAN_AUTHOR_ORG_SQL = f"""
+SELECT DISTINCT a.org AS org, {CLEAN_TEXT_SQL.format(x="a.org")} AS clean_org
+FROM (SELECT unnest(authors) AS a FROM articles) WHERE a.org IS NOT NULL
+"""
+
+AUTHOR_CARD_SQL = f"""
+SELECT name, org,
+       json_object('name', {_SHOWN.format(x="name")}, 'org', {_SHOWN.format(x="org")},
+                   'numArticles', '1')::VARCHAR AS card
+FROM (SELECT DISTINCT a.name AS name, a.org AS org
+      FROM (SELECT unnest(authors) AS a FROM articles) WHERE a IS NOT NULL)
+"""
+
+AUTHOR_CARD_WITH_COUNT_SQL = MENTION_CTES_SQL + f"""
+SELECT p.id,
+       json_object('name', {_SHOWN.format(x="p.name")}, 'org', {_SHOWN.format(x="p.org")},
+                   'numArticles', CAST(c.n_articles AS VARCHAR), 'id', CAST(p.id AS VARCHAR)
+       )::VARCHAR AS card
+FROM pairs p JOIN counts c ON p.id = c.id
+"""
+
+AUTHOR_CARD_OR_RESPONSE_SQL = MENTION_CTES_SQL + f"""
+SELECT p.id,
+       COALESCE(r.response,
+         json_object('name', {_SHOWN.format(x="p.name")}, 'org', {_SHOWN.format(x="p.org")},
+                     'numArticles', '0', 'id', CAST(p.id AS VARCHAR))::VARCHAR) AS card
+FROM pairs p LEFT JOIN (SELECT author_id, response FROM card_responses WHERE response IS NOT NULL) r
+  ON p.id = r.author_id
+"""

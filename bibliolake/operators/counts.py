@@ -68,3 +68,30 @@ def count_author_mentions(articles: DataFrame) -> DataFrame:
             "n_articles_without_authors"
         ),
     )
+
+
+# Reference SQL (DuckDB) over a table ``articles``.
+COUNT_ARTICLES_SQL = "SELECT COUNT(*) AS n_articles FROM articles"
+
+COUNT_ARTICLE_IDS_SQL = "SELECT COUNT(id) AS n_articles FROM articles"
+
+COUNT_DISTINCT_AUTHOR_ENTRIES_SQL = """
+WITH e AS (SELECT unnest(authors) AS a FROM articles)
+SELECT CAST(COUNT(DISTINCT a.id)
+       + COALESCE(MAX(CASE WHEN a IS NULL THEN 1 ELSE 0 END), 0)
+       + COALESCE(MAX(CASE WHEN a IS NOT NULL AND a.id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT)
+       AS n_authors
+FROM e
+"""
+
+COUNT_DISTINCT_AUTHORS_SQL = """
+SELECT COUNT(DISTINCT a.id) AS n_authors FROM (SELECT unnest(authors) AS a FROM articles)
+"""
+
+COUNT_AUTHOR_MENTIONS_SQL = """
+SELECT
+  (SELECT COUNT(*) FROM (SELECT unnest(authors) AS a FROM articles)) AS n_entries,
+  (SELECT COUNT(a.id) FROM (SELECT unnest(authors) AS a FROM articles)) AS n_mentions,
+  (SELECT COUNT(*) FROM articles WHERE authors IS NULL OR len(authors) = 0)
+    AS n_articles_without_authors
+"""

@@ -127,3 +127,36 @@ def entry_mentions(articles: DataFrame) -> DataFrame:
         F.col("a.name").alias("name"),
         F.col("a.org").alias("org"),
     )
+
+
+# Reference SQL (DuckDB) over a table ``articles``.
+PROJECT_COLUMNS_SQL = "SELECT id AS article_id, title, year FROM articles"
+
+EXPLODE_AUTHORS_SQL = "SELECT unnest(authors) AS author FROM articles"
+
+AUTHOR_MENTIONS_SQL = """
+SELECT a.id AS id, a.name AS name, a.org AS org FROM (SELECT unnest(authors) AS a FROM articles)
+"""
+
+EXPLODE_AUTHOR_IDS_SQL = "SELECT a.id AS author_id FROM (SELECT unnest(authors) AS a FROM articles)"
+
+ARTICLE_AUTHOR_EDGES_SQL = """
+SELECT article_id, a.id AS author_id
+FROM (SELECT id AS article_id, unnest(authors) AS a FROM articles)
+"""
+
+ARTICLE_REFERENCE_EDGES_SQL = """
+WITH e AS (SELECT id AS article_id, unnest("references") AS ref_id FROM articles),
+     k AS (SELECT DISTINCT id FROM articles WHERE id IS NOT NULL)
+SELECT e.article_id, e.ref_id, k.id IS NOT NULL AS resolved
+FROM e LEFT JOIN k ON e.ref_id = k.id
+"""
+
+NORMALIZE_ARTICLE_SQL = """
+SELECT COALESCE(id, 0) AS id, title, COALESCE(year, 0) AS year,
+       COALESCE(n_citation, 0) AS n_citation, doc_type, page_start, page_end, publisher, issue,
+       volume, doi, "references",
+       list_transform(authors, lambda a: CASE WHEN a IS NULL THEN NULL
+         ELSE struct_pack(id := COALESCE(a.id, 0), org := a.org, name := a.name) END) AS authors
+FROM articles
+"""

@@ -173,3 +173,17 @@ def convert_jsonl_to_parquet(spark, jsonl_path: str, out_path: str, mode: str =
     from bibliolake.sources.files import scan_store
 
     write_parquet(scan_store(spark, jsonl_path, "json"), out_path, mode)
+
+
+# Reference SQL (DuckDB) over a table ``dump_lines`` for the line-level steps. RE2's "$"
+# matches only at the very end, so "\r$" drops exactly one trailing carriage return.
+DROP_FRAME_LINES_SQL = r"""
+SELECT line_id, file_name, line_no, value FROM dump_lines
+WHERE regexp_replace(value, '\r$', '') NOT IN ('[', ']')
+"""
+
+STRIP_LEADING_COMMAS_SQL = "SELECT line_id, regexp_replace(value, '^,+', '') AS value FROM dump_lines"
+
+MASK_NON_ASCII_SQL = r"""
+SELECT line_id, regexp_replace(value, '[^\x00-\x7F]', '?', 'g') AS value FROM dump_lines
+"""

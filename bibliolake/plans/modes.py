@@ -67,3 +67,31 @@ def query_by_format_and_mode(spark: SparkSession, parquet_path: str, json_path:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) over a table ``articles``: both stores hold the same rows, so each
+# format gives the same four results.
+QUERY_BY_FORMAT_AND_MODE_SQL = """
+WITH e AS (SELECT unnest(authors) AS a FROM articles),
+counts AS (SELECT a.id AS id, COUNT(*) AS n FROM e WHERE a.id IS NOT NULL GROUP BY a.id),
+most AS (
+  SELECT MAX(n) AS result, CAST(COUNT(*) FILTER (WHERE n = (SELECT MAX(n) FROM counts)) AS BIGINT)
+         AS n_rows
+  FROM counts
+),
+results AS (
+  SELECT 'count' AS query, 'api' AS mode, (SELECT COUNT(*) FROM articles) AS result,
+         CAST(1 AS BIGINT) AS n_rows
+  UNION ALL SELECT 'count', 'sql', (SELECT COUNT(id) FROM articles), 1
+  UNION ALL SELECT 'distinct_authors', 'api',
+    (SELECT CAST(COUNT(DISTINCT a.id)
+       + COALESCE(MAX(CASE WHEN a IS NULL THEN 1 ELSE 0 END), 0)
+       + COALESCE(MAX(CASE WHEN a IS NOT NULL AND a.id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT)
+     FROM e), 1
+  UNION ALL SELECT 'distinct_authors', 'sql', (SELECT COUNT(DISTINCT a.id) FROM e), 1
+  UNION ALL SELECT 'most_articles', 'api', result, n_rows FROM most
+  UNION ALL SELECT 'most_articles', 'sql', result, n_rows FROM most
+)
+SELECT query, f.read_format, mode, CAST(result AS BIGINT) AS result, CAST(n_rows AS BIGINT) AS n_rows
+FROM results, (VALUES ('json'), ('parquet')) f(read_format)
+"""

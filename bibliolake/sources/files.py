@@ -113,3 +113,18 @@ def scan_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     numbered = lines.join(splits, ["file_path", "block_start"])
     line_no = (F.col("lines_before") + (F.col("pos") - F.col("first_pos")) + 1).cast("int")
     return numbered.select("file_name", line_no.alias("line_no"), "value")
+
+
+# Reference SQL (DuckDB) over tables ``articles`` and ``dump_lines``.
+SCAN_PARQUET_SQL = "SELECT * FROM articles"
+
+SCAN_PARQUET_PROJECTED_SQL = """
+SELECT id, list_transform(authors, lambda a: CASE WHEN a IS NULL THEN NULL
+                                        ELSE struct_pack(id := a.id) END) AS authors
+FROM articles
+"""
+
+# Raw dump files hold the lines as delivered; a read drops the line ending, CR included.
+SCAN_DUMP_LINES_SQL = r"""
+SELECT file_name, line_no, regexp_replace(value, '\r$', '') AS value FROM dump_lines
+"""

@@ -36,3 +36,7 @@ def write_jsonl(df: DataFrame, path: str, mode: str = "append") -> None:
 def write_text(df: DataFrame, column: str, path: str, mode: str = "append") -> None:
     """Write one string column as UTF-8 text, one value per line."""
     df.select(F.col(column).alias("value")).write.mode(_mode(mode)).text(path)
+
+
+# Reference SQL (DuckDB) over a table ``articles``: a store appended to twice, read back.
+TWICE_APPENDED_SQL = "SELECT * FROM articles UNION ALL SELECT * FROM articles"
