@@ -30,13 +30,20 @@ def max_articles_per_author(articles: DataFrame) -> DataFrame:
     return articles_per_author(articles).agg(F.max("n_articles").alias("max_articles"))
 
 
-def scalar_subquery_max(counts: DataFrame, count_col: str = "n_articles") -> DataFrame:
+def scalar_subquery_max(counts: DataFrame, count_col: str = "n_articles",
+                        share_input: bool = False) -> DataFrame:
     """Keep the rows whose count equals the single global maximum (an uncorrelated subquery).
 
     The maximum is a scalar subquery, so no value travels through the driver; an empty input
-    gives a null maximum and so no rows.
+    gives a null maximum and so no rows. With ``share_input`` the subquery takes the maximum of
+    a struct of all columns, so column pruning cannot trim its input and it reuses the main
+    query's shuffle of ``counts`` instead of recomputing ``counts`` from its source.
     """
-    top = counts.select(F.max(count_col)).scalar()
+    if share_input:
+        others = [c for c in counts.columns if c != count_col]
+        top = counts.select(F.max(F.struct(count_col, *others)).getField(count_col)).scalar()
+    else:
+        top = counts.select(F.max(count_col)).scalar()
     return counts.where(F.col(count_col) == top)
 
 
@@ -118,6 +125,16 @@ def top_authors(articles: DataFrame) -> DataFrame:
     return attach_pairs(articles, winners)
 
 
+def top_authors_single_scan(articles: DataFrame) -> DataFrame:
+    """:func:`top_authors` reading its input once: for inputs that are costly to produce.
+
+    When the articles come from parsing raw text, a second read would parse everything again.
+    Here one aggregation computes every author's count and smallest pair, and the scalar
+    maximum reuses that aggregation's shuffle, so the input is read and parsed once.
+    """
+    return scalar_subquery_max(author_table(articles), share_input=True)
+
+
 def top_authors_by_distinct_articles(articles: DataFrame) -> DataFrame:
     """Authors tied for the most distinct article ids, whatever the repeats in their lists.
 

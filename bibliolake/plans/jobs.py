@@ -298,9 +298,9 @@ def convert_dump_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def top_authors_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Authors tied for the most mentions among the dump's accepted records."""
+    """Authors tied for the most mentions among the dump's accepted records (parsed once)."""
     accepted = IN.accepted_articles(read_dump_lines(spark, data_dir)).select("authors")
-    return AU.top_authors(accepted)
+    return AU.top_authors_single_scan(accepted)
 
 
 # --- stores and surfaces --------------------------------------------------------------------

@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MENTIONS_VIEW = "author_mentions"
+MENTION_IDS_VIEW = "author_mention_ids"
 
 # Every author entry as a row (a null entry gives a row of nulls).
 SELECT_MENTIONS = f"SELECT id, name, org FROM {MENTIONS_VIEW}"
 
 # Authors tied for the most mentions, with the smallest name and the smallest org taken
-# independently; the maximum is an uncorrelated scalar subquery over the same counts.
+# independently; the maximum is an uncorrelated scalar subquery over the same counts. Counting
+# uses the id-only view, so the store reads only the nested author id for it.
 TOP_AUTHORS_SPARK_SQL = f"""
 WITH counts AS (
   SELECT id, COUNT(*) AS n_articles
-  FROM {MENTIONS_VIEW}
+  FROM {MENTION_IDS_VIEW}
   WHERE id IS NOT NULL
   GROUP BY id
 ),
@@ -37,12 +39,15 @@ COUNT_IDS_SPARK_SQL = "SELECT COUNT(id) AS n_articles FROM article_ids"
 COUNT_DISTINCT_AUTHORS_SPARK_SQL = "SELECT COUNT(DISTINCT author_id) AS n_authors FROM author_ids"
 
 
-def register_mentions(articles: DataFrame, name: str = MENTIONS_VIEW) -> None:
-    """Name the unnested author entries ``(id, name, org)`` as a session view."""
+def register_mentions(articles: DataFrame, name: str = MENTIONS_VIEW,
+                      ids_name: str = MENTION_IDS_VIEW) -> None:
+    """Name the unnested author entries ``(id, name, org)`` as a session view, and their ids
+    alone as a second view (unnested from ``authors.id``, so only that nested field is read)."""
     exploded = articles.select(F.explode("authors").alias("a"))
     exploded.select(
         F.col("a.id").alias("id"), F.col("a.name").alias("name"), F.col("a.org").alias("org")
     ).createOrReplaceTempView(name)
+    articles.select(F.explode("authors.id").alias("id")).createOrReplaceTempView(ids_name)
 
 
 def sql_over_views(spark: SparkSession, articles: DataFrame) -> DataFrame:
