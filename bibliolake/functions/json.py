@@ -1,8 +1,18 @@
 """Parse article records from JSON text, and render articles back to JSON.
 
-Parsing is one ``from_json`` pass with a corrupt-record field: a line is accepted only when
-Spark's parser found no syntax error and no type mismatch. Integer fields take only JSON integer
-literals, so ``"7"`` and ``12.0`` are rejected. The lenient form coerces those two shapes.
+A record is accepted only when it is one JSON object whose known fields have the article
+types. Parsing is a single ``from_json`` pass with a corrupt-record field:
+
+* integer fields are typed, so Spark's parser flags quoted (``"7"``) or fractional (``12.0``)
+  values and out-of-range numbers; the lenient form reads them as variants and coerces the
+  quoted-digit and whole-number shapes instead;
+* string fields (and the author ``org`` and ``name``) are read as variants, which keeps each
+  value together with its JSON type, so a number, list or object in a string field is
+  rejected rather than turned into text;
+* a record must end with its closing brace (JSON white space aside), so a trailing comma or
+  trailing text rejects it.
+
+Unknown fields are skipped by the parser and missing or JSON-null fields become null.
 """
 
 from __future__ import annotations
@@ -11,127 +21,157 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bibliolake.schema import ARTICLE_COLUMNS, ARTICLE_SCHEMA
+from bibliolake.schema import ARTICLE_COLUMNS, ARTICLE_SCHEMA, INTEGER_FIELDS
 
 CORRUPT = "_corrupt_record"
 
-_PARSE_SCHEMA = T.StructType(ARTICLE_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+STRING_FIELDS = tuple(
+    f.name for f in ARTICLE_SCHEMA.fields if isinstance(f.dataType, T.StringType)
+)
+_AUTHOR_STRINGS = ("org", "name")
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+
+# The body of an accepted line ends with the object's closing brace, then JSON white space only.
+_ENDS_WITH_BRACE = r"\}[ \t\r\n]*$"
+# A JSON string holding an optionally signed decimal integer.
+_INT_TEXT = r"^[+-]?[0-9]+$"
+# The text of a whole-valued decimal number, such as 12 or 12.000.
+_WHOLE_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_article(c) -> Column:
-    """Parse JSON text into an article struct plus a corrupt-record field.
-
-    The struct is null for null input; ``_corrupt_record`` is set when the text is not one JSON
-    object whose known fields have the article types. Unknown fields are dropped.
-    """
-    return F.from_json(_col(c), _PARSE_SCHEMA, _PARSE_OPTIONS)
-
-
-def parsed_ok(parsed: Column) -> Column:
-    """True when a struct from :func:`parse_article` holds a well-typed record."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
-
+def _parse_schema(lenient: bool) -> T.StructType:
+    variant = T.VariantType()
+    author = T.StructType(
+        [
+            T.StructField("id", variant if lenient else T.LongType()),
+            T.StructField("org", variant),
+            T.StructField("name", variant),
+        ]
+    )
+    fields = []
+    for f in ARTICLE_SCHEMA.fields:
+        if f.name in STRING_FIELDS or (lenient and f.name in INTEGER_FIELDS):
+            fields.append(T.StructField(f.name, variant))
+        elif f.name == "authors":
+            fields.append(T.StructField("authors", T.ArrayType(author)))
+        else:
+            fields.append(f)
+    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
 
-def article_fields(parsed: Column, ok: Column | None = None) -> list[Column]:
-    """The thirteen article columns from a parsed struct; all null where ``ok`` is false."""
-    cols = []
-    for name in ARTICLE_COLUMNS:
-        value = parsed.getField(name)
-        if ok is not None:
-            value = F.when(ok, value)
-        cols.append(value.alias(name))
-    return cols
 
+_STRICT_SCHEMA = _parse_schema(lenient=False)
+_LENIENT_SCHEMA = _parse_schema(lenient=True)
 
-# Lenient parsing: integer fields are read as variants, so any JSON value is kept, then coerced.
-_LENIENT_AUTHOR = T.StructType(
-    [
-        T.StructField("id", T.VariantType()),
-        T.StructField("org", T.StringType()),
-        T.StructField("name", T.StringType()),
-    ]
-)
-_LENIENT_SCHEMA = T.StructType(
-    [
-        T.StructField(f.name, T.VariantType()) if f.name in ("id", "year", "n_citation")
-        else (T.StructField("authors", T.ArrayType(_LENIENT_AUTHOR)) if f.name == "authors" else f)
-        for f in ARTICLE_SCHEMA.fields
-    ]
-    + [T.StructField(CORRUPT, T.StringType())]
-)
 
-# A JSON string holding an optionally signed decimal integer.
-_INT_TEXT = r"^[+-]?[0-9]+$"
+def _string_of(v: Column) -> tuple[Column, Column]:
+    """``(text, bad)`` for a variant read from a string field: bad unless a string or null."""
+    kind = F.schema_of_variant(v)
+    bad = v.isNotNull() & ~kind.isin("STRING", "VOID")
+    return F.variant_get(v, "$", "string"), bad
 
 
-def _coerce_int(v: Column, target: str) -> tuple[Column, Column]:
-    """Coerce a variant holding a JSON integer, a whole-valued number or an integer string.
+def _int_of(v: Column, target: str) -> tuple[Column, Column]:
+    """``(value, bad)`` for a variant read from an integer field, coercing leniently.
 
-    Returns ``(value, bad)``: ``bad`` is true when a non-null value cannot be coerced.
+    Accepted: a JSON integer, a JSON number with zero fraction, or a JSON string of an
+    optionally signed decimal integer, each within the target type's range.
     """
     kind = F.schema_of_variant(v)
     as_text = F.try_variant_get(v, "$", "string")
-    from_number = F.try_variant_get(v, "$", target)
-    whole = F.try_variant_get(v, "$", "decimal(38,0)")
-    exact = F.try_variant_get(v, "$", "decimal(38,18)")
-    is_string = kind == F.lit("STRING")
+    as_double = F.try_variant_get(v, "$", "double")
     is_null = v.isNull() | F.is_variant_null(v)
+    integral = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+    # A decimal is whole when its text has no non-zero digit after the point; compared as text,
+    # so no rounding can make 1.5 look whole.
+    decimal_whole = kind.startswith("DECIMAL") & as_text.rlike(_WHOLE_DECIMAL_TEXT)
     value = (
         F.when(is_null, F.lit(None))
-        .when(is_string, F.when(as_text.rlike(_INT_TEXT), as_text.try_cast(target)))
-        .when(kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
-              F.when(whole == exact, from_number))
-        .when(kind.isin("DOUBLE", "FLOAT"),
-              F.when(F.try_variant_get(v, "$", "double") == F.floor(F.try_variant_get(v, "$", "double")),
-                     F.try_variant_get(v, "$", "double").try_cast(target)))
+        .when(kind == "STRING", F.when(as_text.rlike(_INT_TEXT), as_text.try_cast(target)))
+        .when(integral, F.try_variant_get(v, "$", target))
+        .when(decimal_whole, F.regexp_extract(as_text, r"^([+-]?[0-9]+)", 1).try_cast(target))
+        .when(kind.isin("DOUBLE", "FLOAT") & (as_double == F.floor(as_double)),
+              as_double.try_cast(target))
     )
-    bad = ~is_null & value.isNull()
-    return value, bad
+    return value, ~is_null & value.isNull()
+
+
+def parse_json_record(c, lenient: bool = False) -> Column:
+    """The raw parse of JSON text: a struct of the article fields as read, plus the
+    corrupt-record field. Feed it to :func:`typed_article`.
+
+    Keep the raw parse in a column of its own (select it, then derive from it in a later
+    ``select``), so Spark parses each line once instead of once per extracted field.
+    """
+    return F.from_json(_col(c), _LENIENT_SCHEMA if lenient else _STRICT_SCHEMA, _OPTIONS)
 
 
-def parse_article_lenient(c) -> tuple[Column, Column]:
-    """Parse JSON text into ``(article struct, ok)``, coercing integer fields.
+def typed_article(raw: Column, text: Column, lenient: bool = False) -> tuple[Column, Column]:
+    """``(article struct, ok)`` from a raw parse and the text it came from.
 
-    An integer field also accepts a JSON string of an optionally signed decimal integer and a
-    JSON number with zero fraction. Any other mismatch or syntax error gives ``ok`` false.
+    ``ok`` is false for null text, syntax errors, non-object values, trailing content and type
+    mismatches; the struct's fields are meaningful only where ``ok`` is true.
     """
-    parsed = F.from_json(_col(c), _LENIENT_SCHEMA, _PARSE_OPTIONS)
-    fields = {}
-    bad_any = F.lit(False)
-    for name, target in (("id", "bigint"), ("year", "int"), ("n_citation", "int")):
-        value, bad = _coerce_int(parsed.getField(name), target)
-        fields[name] = value
-        bad_any = bad_any | bad
-    authors = parsed.getField("authors")
-    coerced = F.transform(
+    bad = F.lit(False)
+    values = {}
+    for name in STRING_FIELDS:
+        values[name], is_bad = _string_of(raw.getField(name))
+        bad = bad | is_bad
+    if lenient:
+        for name, target in (("id", "bigint"), ("year", "int"), ("n_citation", "int")):
+            values[name], is_bad = _int_of(raw.getField(name), target)
+            bad = bad | is_bad
+
+    def entry_id(a):
+        return _int_of(a.getField("id"), "bigint") if lenient else (a.getField("id"), F.lit(False))
+
+    def entry_bad(a):
+        flags = [_string_of(a.getField(n))[1] for n in _AUTHOR_STRINGS] + [entry_id(a)[1]]
+        out = flags[0]
+        for f in flags[1:]:
+            out = out | f
+        return a.isNotNull() & out
+
+    authors = raw.getField("authors")
+    values["authors"] = F.transform(
         authors,
         lambda a: F.when(a.isNull(), F.lit(None)).otherwise(
             F.struct(
-                _coerce_int(a.getField("id"), "bigint")[0].alias("id"),
-                a.getField("org").alias("org"),
-                a.getField("name").alias("name"),
+                entry_id(a)[0].alias("id"),
+                _string_of(a.getField("org"))[0].alias("org"),
+                _string_of(a.getField("name"))[0].alias("name"),
             )
         ),
     )
-    bad_author = F.coalesce(
-        F.exists(authors, lambda a: a.isNotNull() & _coerce_int(a.getField("id"), "bigint")[1]),
-        F.lit(False),
-    )
-    ok = parsed.isNotNull() & parsed.getField(CORRUPT).isNull() & ~bad_any & ~bad_author
-    article = F.struct(
-        *[
-            (fields[n] if n in fields else (coerced if n == "authors" else parsed.getField(n))).alias(n)
-            for n in ARTICLE_COLUMNS
-        ]
-    )
+    bad = bad | F.coalesce(F.exists(authors, entry_bad), F.lit(False))
+    ok = raw.isNotNull() & raw.getField(CORRUPT).isNull() & _col(text).rlike(_ENDS_WITH_BRACE) & ~bad
+    article = F.struct(*[values.get(n, raw.getField(n)).alias(n) for n in ARTICLE_COLUMNS])
     return article, ok
 
 
+def parse_article(c, lenient: bool = False) -> tuple[Column, Column]:
+    """``(article struct, ok)`` for a column of JSON text, in one expression.
+
+    Convenient for a single use; in a pipeline prefer :func:`parse_json_record` in one
+    ``select`` and :func:`typed_article` in the next.
+    """
+    return typed_article(parse_json_record(c, lenient), _col(c), lenient)
+
+
+def article_fields(parsed: Column, ok: Column | None = None) -> list[Column]:
+    """The thirteen article columns from a parsed struct; all null where ``ok`` is false."""
+    cols = []
+    for name in ARTICLE_COLUMNS:
+        value = parsed.getField(name)
+        if ok is not None:
+            value = F.when(ok, value)
+        cols.append(value.alias(name))
+    return cols
+
+
 def article_to_json() -> Column:
     """Serialise the article columns of the current row to a JSON object.
 

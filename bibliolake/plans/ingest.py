@@ -17,10 +17,10 @@ with no shuffle. Frame, blank, accepted and rejected lines partition the input.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bibliolake.functions.json import article_fields, parse_article, parse_article_lenient, parsed_ok
+from bibliolake.functions.json import article_fields, parse_json_record, typed_article
 from bibliolake.functions.text import (
     drop_trailing_cr,
     is_blank_line,
@@ -44,56 +44,80 @@ def drop_frame_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_frame_line(drop_trailing_cr(F.col("value"))))
 
 
-def classify_lines(lines: DataFrame, lenient: bool = False, mask: bool = False) -> DataFrame:
-    """Add ``kind`` (frame, blank, accepted, rejected) and the parsed article columns.
+def _typed_lines(lines: DataFrame, lenient: bool, mask: bool) -> DataFrame:
+    """Lines with ``_kind`` (frame, blank or null), ``_article`` and ``_ok``.
 
-    Article columns are null unless the line is accepted. With ``lenient``, integer fields
-    written as quoted digits or whole-valued decimals are coerced instead of rejected. With
-    ``mask``, each raw non-ASCII character becomes ``?`` first (``\\uXXXX`` escapes are ASCII
-    text, so the characters they encode still decode).
+    The raw parse gets a projection of its own, referenced whole by the next one, so each line
+    is parsed once rather than once per extracted field.
     """
     raw = F.col("value")
     text = drop_trailing_cr(mask_non_ascii(raw) if mask else raw)
     body = strip_leading_commas(text)
-    if lenient:
-        parsed, ok = parse_article_lenient(body)
-    else:
-        parsed = parse_article(body)
-        ok = parsed_ok(parsed)
+    kind = F.when(is_frame_line(text), F.lit(FRAME)).when(is_blank_line(text), F.lit(BLANK))
     staged = lines.select(
-        *lines.columns,
-        F.when(is_frame_line(text), F.lit(FRAME)).when(is_blank_line(text), F.lit(BLANK))
-        .alias("_kind"),
-        parsed.alias("_parsed"),
-        ok.alias("_ok"),
+        *lines.columns, kind.alias("_kind"), body.alias("_body"),
+        parse_json_record(body, lenient=lenient).alias("_raw"),
     )
-    kind = F.coalesce(
+    article, ok = typed_article(F.col("_raw"), F.col("_body"), lenient=lenient)
+    return staged.select(*lines.columns, "_kind", article.alias("_article"), ok.alias("_ok"))
+
+
+def _kind_col() -> Column:
+    return F.coalesce(
         F.col("_kind"), F.when(F.col("_ok"), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     )
+
+
+def classify_lines(lines: DataFrame, lenient: bool = False, mask: bool = False) -> DataFrame:
+    """Add ``kind`` (frame, blank, accepted, rejected) and the parsed article columns.
+
+    Article columns are null unless the line is accepted. With ``lenient``, integer fields
+    written as quoted digits or whole-valued decimals are coerced instead of rejected. With
+    ``mask``, each raw non-ASCII character becomes ``?`` first (``\\uXXXX`` escapes are ASCII
+    text, so the characters they encode still decode).
+    """
+    typed = _typed_lines(lines, lenient, mask)
     accepted = F.col("_kind").isNull() & F.col("_ok")
-    return staged.select(
-        *lines.columns, kind.alias("kind"), *article_fields(F.col("_parsed"), accepted)
+    return typed.select(
+        *lines.columns, _kind_col().alias("kind"), *article_fields(F.col("_article"), accepted)
     )
 
 
+def _keep_where(typed: DataFrame, condition: Column, row: Column, keep: list[str]) -> DataFrame:
+    """Rows of ``typed`` meeting ``condition``, as the fields of ``row``.
+
+    Selection is an explode of a one-element list that is null where the condition fails,
+    rather than a filter: Catalyst would push a filter on the parse result below the parse and
+    inline the parse into it, parsing every line again.
+    """
+    picked = typed.select(*keep, F.explode(F.when(condition, F.array(row))).alias("_row"))
+    return picked.select(*keep, "_row.*")
+
+
 def accepted_articles(lines: DataFrame, lenient: bool = False, mask: bool = False,
                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Article rows of the accepted lines, in the article columns (plus any ``keep`` columns)."""
-    c = classify_lines(lines, lenient=lenient, mask=mask)
-    return c.where(F.col("kind") == ACCEPTED).select(*keep, *ARTICLE_COLUMNS)
+    typed = _typed_lines(lines, lenient, mask)
+    accepted = F.col("_kind").isNull() & F.col("_ok")
+    return _keep_where(typed, accepted, F.col("_article"), list(keep))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither frame, blank nor a valid record, with their columns as stored."""
-    c = classify_lines(lines)
-    return c.where(F.col("kind") == REJECTED).select(*lines.columns)
+    typed = _typed_lines(lines, lenient=False, mask=False)
+    rejected = F.col("_kind").isNull() & ~F.col("_ok")
+    return _keep_where(typed, rejected, F.struct(*lines.columns), [])
 
 
 def parse_article_json(lines: DataFrame, lenient: bool = False) -> DataFrame:
-    """``line_id, ok`` and the article fields for every line that is not frame or blank."""
-    c = classify_lines(lines, lenient=lenient)
-    return c.where(F.col("kind").isin(ACCEPTED, REJECTED)).select(
-        "line_id", (F.col("kind") == ACCEPTED).alias("ok"), *ARTICLE_COLUMNS
+    """``line_id, ok`` and the article fields for every line that is not frame or blank.
+
+    The filter tests only the frame and blank flags, which need no parse, so it is pushed to
+    the scan without dragging the parse along.
+    """
+    typed = _typed_lines(lines, lenient, mask=False).where(F.col("_kind").isNull())
+    return typed.select(
+        "line_id", F.col("_ok").alias("ok"), *article_fields(F.col("_article"), F.col("_ok"))
     )
 
 
@@ -116,9 +140,8 @@ def _ingest(lines: DataFrame, write, out_path: str, rejects_path: str | None, mo
         F.when(F.col("kind") == REJECTED, F.col(c)).alias(c) if c == "value" else F.col(c)
         for c in lines.columns
     ]
-    slim = classified.where(F.col("kind").isin(ACCEPTED, REJECTED)).select(
-        *keep, "kind", *ARTICLE_COLUMNS
-    )
+    # Persisted before any filter on ``kind``, so the filters below read the cached parse.
+    slim = classified.select(*keep, "kind", *ARTICLE_COLUMNS)
     slim.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if fail_fast:

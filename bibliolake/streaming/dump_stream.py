@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bibliolake.operators.authors import scalar_subquery_max
-from bibliolake.plans.ingest import ACCEPTED, REJECTED, classify_lines
-from bibliolake.schema import ARTICLE_COLUMNS, DUMP_LINE_SCHEMA
+from bibliolake.plans.ingest import accepted_articles, rejected_lines
+from bibliolake.schema import DUMP_LINE_SCHEMA
 
 LAYOUTS = ("lines", "text")
 
@@ -73,9 +73,8 @@ def ingest_incremental(spark: SparkSession, source_dir: str, store_path: str, re
     ``available_now`` the call processes every file present, in bounded batches, and returns.
     """
     lines = read_dump_stream(spark, source_dir, layout, max_files_per_trigger)
-    classified = classify_lines(lines)
-    accepted = classified.where(F.col("kind") == ACCEPTED).select(*ARTICLE_COLUMNS)
-    rejected = classified.where(F.col("kind") == REJECTED).select(*lines.columns)
+    accepted = accepted_articles(lines)
+    rejected = rejected_lines(lines)
     q1 = _file_sink(accepted, store_path, f"{checkpoint_dir}/articles", available_now)
     q2 = _file_sink(rejected, rejects_path, f"{checkpoint_dir}/rejects", available_now)
     if available_now:
@@ -87,7 +86,7 @@ def stream_rejected_lines(spark: SparkSession, source_dir: str, rejects_path: st
                           checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
     """Append rejected lines of new dump files to their own sink and checkpoint."""
     lines = read_dump_stream(spark, source_dir, "lines", max_files_per_trigger)
-    rejected = classify_lines(lines).where(F.col("kind") == REJECTED).select(*lines.columns)
+    rejected = rejected_lines(lines)
     _run(_file_sink(rejected, rejects_path, f"{checkpoint_dir}/rejects", True))
 
 
@@ -114,8 +113,7 @@ def read_latest(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFra
 
 
 def _accepted_stream(spark, source_dir, max_files_per_trigger):
-    lines = read_dump_stream(spark, source_dir, "lines", max_files_per_trigger)
-    return classify_lines(lines).where(F.col("kind") == ACCEPTED)
+    return accepted_articles(read_dump_stream(spark, source_dir, "lines", max_files_per_trigger))
 
 
 def stream_article_count(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,

@@ -150,6 +150,40 @@ def test_fail_fast_stops_before_writing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+# Records made up for the test: each breaks one typing or framing rule.
+SHAPES = [
+    ('{"id":1,"title":"t"}', True),
+    ('{"id":1,"title":"t"}  ', True),
+    ('{"id":1,"title":12}', False),
+    ('{"id":1,"doi":["x"]}', False),
+    ('{"id":1,"authors":[{"id":2,"org":5}]}', False),
+    ('{"id":1,"authors":[null,{"id":2,"org":null,"name":"n"}]}', True),
+    ('{"id":1},', False),
+    ('{"id":1} x', False),
+    ('{"id":"1"}', False),
+    ('{"id":1,"year":2001.0}', False),
+    ('{"id":1,"year":99999999999}', False),
+    ('[{"id":1}]', False),
+    ('null', False),
+    ('{"id":1,"extra":{"deep":[1,2,{"x":"y"}]}}', True),
+]
+
+
+@pytest.mark.parametrize("text,accepted", SHAPES)
+def test_record_shapes(spark, text, accepted):
+    kinds = [r.kind for r in IN.classify_lines(dump_lines(spark, [text])).collect()]
+    assert kinds == ["accepted" if accepted else "rejected"]
+
+
+def test_lenient_coercion(spark):
+    lines = dump_lines(spark, ['{"id":"7","year":"+2004","n_citation":12.0,"authors":[{"id":"5"}]}',
+                               '{"id":1,"year":"20.5"}', '{"id":1,"n_citation":1.5}',
+                               '{"id":1,"title":3}'])
+    rows = IN.parse_article_json(lines, lenient=True).orderBy("line_id").collect()
+    assert [r.ok for r in rows] == [True, False, False, False]
+    assert (rows[0].id, rows[0].year, rows[0].n_citation, rows[0].authors[0].id) == (7, 2004, 12, 5)
+
+
 def test_blank_and_double_comma_lines(spark):
     lines = dump_lines(spark, ["[", "", "   ", ',,{"id":5}', "]"])
     kinds = [r.kind for r in IN.classify_lines(lines).orderBy("line_id").collect()]
