@@ -109,11 +109,11 @@ def parse_json_record(c, lenient: bool = False) -> Column:
     return F.from_json(_col(c), _LENIENT_SCHEMA if lenient else _STRICT_SCHEMA, _OPTIONS)
 
 
-def typed_article(raw: Column, text: Column, lenient: bool = False) -> tuple[Column, Column]:
-    """``(article struct, ok)`` from a raw parse and the text it came from.
+def typed_fields(raw: Column, lenient: bool = False) -> tuple[Column, Column]:
+    """``(article struct, bad)`` from one raw parsed object (no corrupt-record check).
 
-    ``ok`` is false for null text, syntax errors, non-object values, trailing content and type
-    mismatches; the struct's fields are meaningful only where ``ok`` is true.
+    ``bad`` is true when a field's JSON type does not fit the article type (null when the
+    object itself is null).
     """
     bad = F.lit(False)
     values = {}
@@ -147,11 +147,49 @@ def typed_article(raw: Column, text: Column, lenient: bool = False) -> tuple[Col
         ),
     )
     bad = bad | F.coalesce(F.exists(authors, entry_bad), F.lit(False))
-    ok = raw.isNotNull() & raw.getField(CORRUPT).isNull() & _col(text).rlike(_ENDS_WITH_BRACE) & ~bad
     article = F.struct(*[values.get(n, raw.getField(n)).alias(n) for n in ARTICLE_COLUMNS])
+    return article, bad
+
+
+def typed_article(raw: Column, text: Column, lenient: bool = False) -> tuple[Column, Column]:
+    """``(article struct, ok)`` from a raw parse and the text it came from.
+
+    ``ok`` is false for null text, syntax errors, non-object values, trailing content and type
+    mismatches; the struct's fields are meaningful only where ``ok`` is true.
+    """
+    article, bad = typed_fields(raw, lenient)
+    ok = raw.isNotNull() & raw.getField(CORRUPT).isNull() & _col(text).rlike(_ENDS_WITH_BRACE) & ~bad
     return article, ok
 
 
+def parse_json_array_file(c) -> Column:
+    """The raw parse of a whole JSON-array text: a struct whose field ``a`` holds the elements.
+
+    The text is wrapped as the value of a one-field object, so a syntax error anywhere
+    (including text after the closing bracket) or a type mismatch at any depth sets the
+    corrupt-record field. Feed it to :func:`typed_array`.
+    """
+    element = T.StructType([f for f in _STRICT_SCHEMA.fields if f.name != CORRUPT])
+    schema = T.StructType(
+        [T.StructField("a", T.ArrayType(element)), T.StructField(CORRUPT, T.StringType())]
+    )
+    wrapped = F.concat(F.lit('{"a":'), _col(c), F.lit("\n}"))
+    return F.from_json(wrapped, schema, _OPTIONS)
+
+
+def typed_array(raw: Column) -> tuple[Column, Column]:
+    """``(list of article structs, ok)`` from :func:`parse_json_array_file`.
+
+    ``ok`` requires a JSON array (not null) whose every element is an object of the article
+    types.
+    """
+    elements = raw.getField("a")
+    articles = F.transform(elements, lambda e: typed_fields(e)[0])
+    bad = F.exists(elements, lambda e: e.isNull() | typed_fields(e)[1])
+    ok = raw.isNotNull() & raw.getField(CORRUPT).isNull() & elements.isNotNull() & ~bad
+    return articles, ok
+
+
 def parse_article(c, lenient: bool = False) -> tuple[Column, Column]:
     """``(article struct, ok)`` for a column of JSON text, in one expression.
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bibliolake.functions.text import drop_trailing_cr
+from bibliolake.functions.json import parse_json_array_file, parse_json_record, typed_article, typed_array
+from bibliolake.functions.text import drop_trailing_cr, is_blank_line
 from bibliolake.schema import ARTICLE_COLUMNS, ARTICLE_SCHEMA, AUTHOR_IDS_SCHEMA
 
 FORMATS = ("parquet", "json")
@@ -54,34 +55,41 @@ def scan_parquet_projected(spark: SparkSession, path: str, schema: T.StructType
     return scan_store(spark, path, "parquet", schema)
 
 
-def scan_json_projected(spark: SparkSession, path: str, schema: T.StructType = ARTICLE_SCHEMA
-                        ) -> DataFrame:
-    """JSON Lines with a declared schema and no repair; a bad line becomes an all-null row.
+def scan_json_projected(spark: SparkSession, path: str) -> DataFrame:
+    """JSON Lines read with the article schema and no repair; a bad line is an all-null row.
 
-    A line that is not one JSON object of the declared types (a bracket, a comma-led record,
-    cut-off text, a field of the wrong type) gives a row of nulls rather than a partial row.
-    Blank lines give no row; a carriage return before the line feed is ignored.
+    A line that is not one JSON object of the article types (a bracket, a comma-led record,
+    cut-off text, a field of the wrong type, trailing text) gives a row of nulls rather than a
+    partial row. Blank lines give no row; a carriage return before the line feed is ignored.
+    Lines are parsed in parallel splits by the same strict parser as the dump ingest.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
-    df = (
-        spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record").json(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    text = drop_trailing_cr(F.col("value"))
+    staged = lines.select(text.alias("_text")).where(~is_blank_line(F.col("_text"))).select(
+        "_text", parse_json_record(F.col("_text")).alias("_raw")
+    )
+    article, ok = typed_article(F.col("_raw"), F.col("_text"))
+    return staged.select(article.alias("_a"), ok.alias("_ok")).select(
+        *[F.when(F.col("_ok"), F.col("_a").getField(c)).alias(c) for c in ARTICLE_COLUMNS]
     )
-    bad = F.col("_corrupt_record").isNotNull()
-    return df.select(*[F.when(~bad, F.col(f.name)).alias(f.name) for f in schema.fields])
 
 
-def scan_json_array(spark: SparkSession, path: str, schema: T.StructType = ARTICLE_SCHEMA
-                    ) -> DataFrame:
+def scan_json_array(spark: SparkSession, path: str) -> DataFrame:
     """Files that each hold one JSON array: one row per element, ``file_name`` first.
 
-    Each file is parsed whole by one task, so this suits many moderate files; a large dump
-    written one record per line should go through the line path (:mod:`bibliolake.plans.ingest`),
-    which splits a file across tasks. A file with a syntax error or type mismatch gives one
-    all-null row.
+    Each file is read and parsed whole by one task, so this suits many moderate files; a large
+    dump written one record per line should go through the line path
+    (:mod:`bibliolake.plans.ingest`), which splits a file across tasks. A file that is not a
+    JSON array of objects of the article types (any syntax error or type mismatch) gives
+    exactly one all-null row.
     """
-    df = spark.read.schema(schema).option("multiLine", "true").option("mode", "PERMISSIVE").json(path)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), *ARTICLE_COLUMNS)
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), parse_json_array_file(F.col("value")).alias("_raw")
+    )
+    articles, ok = typed_array(F.col("_raw"))
+    null_row = F.array(F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in ARTICLE_SCHEMA.fields]))
+    rows = files.select("file_name", F.explode(F.when(ok, articles).otherwise(null_row)).alias("_r"))
+    return rows.select("file_name", *[F.col("_r").getField(c).alias(c) for c in ARTICLE_COLUMNS])
 
 
 def scan_dump_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -205,6 +205,37 @@ def test_file_scans_of_the_dump(spark, tmp_path):
     assert len(rows) == 6 and [r.id for r in rows if r.id is not None] == [1]
 
 
+# Array files made up for the test; only the first is a clean array of article objects.
+ARRAY_FILES = {
+    "clean.json": '[\n{"id":1}\n,{"id":2,"authors":[{"id":3,"name":"n"}]}\n]\n',
+    "quoted_year.json": '[\n{"id":1,"year":"1966"}\n,{"id":2}\n]\n',
+    "number_title.json": '[\n{"id":1,"title":5}\n]\n',
+    "trailing.json": '[\n{"id":1}\n] x\n',
+    "not_objects.json": '[1, 2]',
+    "object.json": '{"id":1}',
+}
+
+
+def test_json_array_files_are_all_or_nothing(spark, tmp_path):
+    for name, text in ARRAY_FILES.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    rows = FI.scan_json_array(spark, str(tmp_path)).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_name, []).append(r)
+    assert sorted(r.id for r in by_file.pop("clean.json")) == [1, 2]
+    for name, got in by_file.items():
+        assert len(got) == 1 and all(got[0][c] is None for c in ARTICLE_COLUMNS), name
+    assert set(by_file) == set(ARRAY_FILES) - {"clean.json"}
+
+
+def test_json_lines_scan_is_strict(spark, tmp_path):
+    text = '{"id":1}\r\n\n   \n{"id":2,"title":5}\n{"id":3} x\n{"id":4,"year":"7"}\n'
+    (tmp_path / "lines.json").write_text(text, encoding="utf-8")
+    rows = FI.scan_json_projected(spark, str(tmp_path)).collect()
+    assert sorted((r.id is None, r.id) for r in rows) == [(False, 1), (True, None), (True, None), (True, None)]
+
+
 def test_dump_line_numbers_across_many_splits(spark, tmp_path):
     folder = tmp_path / "dump"
     folder.mkdir()
