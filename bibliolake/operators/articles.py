@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bibliolake.operators.authors import scalar_subquery_max
 from bibliolake.schema import ARTICLE_COLUMNS
 
 
@@ -65,3 +66,34 @@ v AS (
 )
 SELECT r.id, r.n_rows, v.n_versions FROM r JOIN v ON r.id = v.id
 """
+
+
+def articles_per_year(articles: DataFrame) -> DataFrame:
+    """``(year, n_articles)``: stored rows per publication year; null and 0 years stay as they
+    are (each its own group), so the counts add up to the row count."""
+    return articles.groupBy("year").agg(F.count(F.lit(1)).alias("n_articles"))
+
+
+def most_referenced_articles(articles: DataFrame) -> DataFrame:
+    """Stored article ids tied for the most incoming references, with that count.
+
+    Every element of every reference list counts, repeats included; only ids that are some
+    row's id are ranked. Counts aggregate partially per task, so a heavily cited id never
+    gathers its citing rows in one task; the maximum is a scalar subquery.
+    """
+    cited = articles.select(F.explode("references").alias("id")).where(F.col("id").isNotNull())
+    counts = cited.groupBy("id").agg(F.count(F.lit(1)).alias("n_references"))
+    stored = articles.select("id").where(F.col("id").isNotNull()).distinct()
+    return scalar_subquery_max(counts.join(stored, "id", "left_semi"), "n_references")
+
+ARTICLES_PER_YEAR_SQL = "SELECT year, COUNT(*) AS n_articles FROM articles GROUP BY year"
+
+MOST_REFERENCED_ARTICLES_SQL = """
+WITH cited AS (SELECT unnest("references") AS id FROM articles),
+counts AS (
+  SELECT id, COUNT(*) AS n_references FROM cited
+  WHERE id IS NOT NULL AND id IN (SELECT id FROM articles WHERE id IS NOT NULL)
+  GROUP BY id
+)
+SELECT id, n_references FROM counts WHERE n_references = (SELECT MAX(n_references) FROM counts)
+"""

@@ -177,6 +177,14 @@ def find_duplicate_article_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return AR.find_duplicate_article_ids(_arts(spark, data_dir))
 
 
+def articles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AR.articles_per_year(_arts(spark, data_dir))
+
+
+def most_referenced_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AR.most_referenced_articles(_arts(spark, data_dir))
+
+
 def merge_dump_into_articles(spark: SparkSession, data_dir: str, out_path: str | None = None
                              ) -> DataFrame:
     """Upsert the dump's accepted records into the store, the latest line per id winning.

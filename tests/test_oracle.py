@@ -48,6 +48,8 @@ CASES = [
     (jobs.article_reference_edges, RS.ARTICLE_REFERENCE_EDGES_SQL),
     (jobs.normalize_article, RS.NORMALIZE_ARTICLE_SQL),
     (jobs.find_duplicate_article_ids, AR.FIND_DUPLICATE_ARTICLE_IDS_SQL),
+    (jobs.articles_per_year, AR.ARTICLES_PER_YEAR_SQL),
+    (jobs.most_referenced_articles, AR.MOST_REFERENCED_ARTICLES_SQL),
     (jobs.clean_author_name, CA.CLEAN_AUTHOR_NAME_SQL),
     (jobs.clean_author_org, CA.CLEAN_AUTHOR_ORG_SQL),
     (jobs.author_card, CA.AUTHOR_CARD_SQL),
