@@ -92,35 +92,52 @@ def scan_json_array(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("file_name", *[F.col("_r").getField(c).alias(c) for c in ARTICLE_COLUMNS])
 
 
-def scan_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw dump files as UTF-8 lines, in parallel splits, with each line's number.
-
-    Returns ``file_name, line_no, value`` with the line ending (LF or CRLF) removed. A file is
-    split across tasks; line numbers come from the lines counted in each split: a small table
-    with one row per split gives each split's first line number by a running sum, and is joined
-    back on the split, so no task ever holds a whole file.
-    """
-    raw = spark.read.option("lineSep", "\n").text(path)
-    lines = raw.select(
-        F.col("_metadata.file_path").alias("file_path"),
+def with_file_position(raw: DataFrame) -> DataFrame:
+    """Add the hidden columns :func:`number_lines` needs to a text scan (batch or stream):
+    ``_file_path``, ``_block_start`` (the split's first byte) and ``file_name``."""
+    return raw.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file_path"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("pos"),
-        drop_trailing_cr(F.col("value")).alias("value"),
+        F.col("_metadata.file_block_start").alias("_block_start"),
     )
-    splits = lines.groupBy("file_path", "block_start").agg(
-        F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n_lines")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` (1-based, per file) to lines of a text scan, in parallel splits.
+
+    ``lines`` comes from :func:`with_file_position` with no shuffle in between, so each task
+    still reads its splits in order. Within a split, a line's position is its offset from the
+    split's first row id; across splits, a small table with one row per split gives each
+    split's first line number by a running sum, and is joined back on the split. No task ever
+    holds a whole file, and the split table is small enough to broadcast at run time.
+    """
+    pos = lines.withColumn("_pos", F.monotonically_increasing_id())
+    splits = pos.groupBy("_file_path", "_block_start").agg(
+        F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_n_lines")
     )
-    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
+    earlier = Window.partitionBy("_file_path").orderBy("_block_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
     splits = splits.select(
-        "file_path", "block_start", "first_pos",
-        F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("lines_before"),
+        "_file_path", "_block_start", "_first_pos",
+        F.coalesce(F.sum("_n_lines").over(earlier), F.lit(0)).alias("_lines_before"),
     )
-    numbered = lines.join(splits, ["file_path", "block_start"])
-    line_no = (F.col("lines_before") + (F.col("pos") - F.col("first_pos")) + 1).cast("int")
-    return numbered.select("file_name", line_no.alias("line_no"), "value")
+    numbered = pos.join(splits, ["_file_path", "_block_start"])
+    line_no = (F.col("_lines_before") + (F.col("_pos") - F.col("_first_pos")) + 1).cast("int")
+    out = [c for c in lines.columns if not c.startswith("_")]
+    return numbered.select(*out, line_no.alias("line_no"))
+
+
+def scan_dump_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw dump files as UTF-8 lines, in parallel splits, with each line's number.
+
+    Returns ``file_name, line_no, value`` with the line ending (LF or CRLF) removed. A file is
+    split across tasks; see :func:`number_lines` for how line numbers are found.
+    """
+    raw = with_file_position(spark.read.option("lineSep", "\n").text(path))
+    numbered = number_lines(raw)
+    return numbered.select("file_name", "line_no", drop_trailing_cr(F.col("value")).alias("value"))
 
 
 # Reference SQL (DuckDB) over tables ``articles`` and ``dump_lines``.

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bibliolake.operators.authors import scalar_subquery_max
 from bibliolake.plans.ingest import accepted_articles, rejected_lines
 from bibliolake.schema import DUMP_LINE_SCHEMA
+from bibliolake.sources.files import number_lines, with_file_position
 
 LAYOUTS = ("lines", "text")
 
@@ -33,19 +34,18 @@ def read_dump_stream(spark: SparkSession, source_dir: str, layout: str = "lines"
 
     ``lines``: each file is a Parquet table of one dump file's lines as delivered
     (``line_id, file_name, line_no, value``). ``text``: each file is a raw dump file; rows
-    carry ``file_name`` and ``value`` (with any CR kept for the repair step), and no line
-    position.
+    carry ``file_name`` and ``value`` (with any CR kept for the repair step) plus hidden split
+    columns from which :func:`bibliolake.sources.files.number_lines` finds line numbers;
+    ``line_id`` and ``line_no`` are null.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
     if layout == "lines":
         return reader.schema(DUMP_LINE_SCHEMA).parquet(source_dir)
     if layout == "text":
-        raw = reader.option("lineSep", "\n").text(source_dir)
+        raw = with_file_position(reader.option("lineSep", "\n").text(source_dir))
         return raw.select(
-            F.lit(None).cast("bigint").alias("line_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.lit(None).cast("int").alias("line_no"),
-            "value",
+            F.lit(None).cast("bigint").alias("line_id"), "file_name",
+            F.lit(None).cast("int").alias("line_no"), "value", "_file_path", "_block_start",
         )
     raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
 
@@ -72,16 +72,35 @@ def ingest_incremental(spark: SparkSession, source_dir: str, store_path: str, re
     accepted articles (missing numbers stay null), one appends rejected lines as stored. With
     ``available_now`` the call processes every file present, in bounded batches, and returns.
     """
-    lines = read_dump_stream(spark, source_dir, layout, max_files_per_trigger)
-    accepted = accepted_articles(lines)
-    rejected = rejected_lines(lines)
-    q1 = _file_sink(accepted, store_path, f"{checkpoint_dir}/articles", available_now)
-    q2 = _file_sink(rejected, rejects_path, f"{checkpoint_dir}/rejects", available_now)
+    stream = read_dump_stream(spark, source_dir, layout, max_files_per_trigger)
+    lines = stream.select(*DUMP_LINE_SCHEMA.fieldNames())
+    q1 = _file_sink(accepted_articles(lines), store_path, f"{checkpoint_dir}/articles", available_now)
+    if layout == "text":
+        q2 = _numbered_rejects_sink(stream, rejects_path, f"{checkpoint_dir}/rejects", available_now)
+    else:
+        q2 = _file_sink(rejected_lines(lines), rejects_path, f"{checkpoint_dir}/rejects", available_now)
     if available_now:
         _run(q1)
         _run(q2)
 
 
+def _numbered_rejects_sink(stream: DataFrame, rejects_path: str, checkpoint: str,
+                           available_now: bool) -> StreamingQuery:
+    """Rejected lines of raw text files, with line numbers found per micro-batch.
+
+    Each micro-batch holds whole files, so numbering its lines by split gives file line
+    numbers. The batch's rejects are written to their own folder ``batch_id=N`` (overwritten
+    if the batch is replayed), which keeps the sink exactly-once across restarts.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        numbered = number_lines(batch.drop("line_no")).select(*DUMP_LINE_SCHEMA.fieldNames())
+        rejected_lines(numbered).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
+
+    w = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
 def stream_rejected_lines(spark: SparkSession, source_dir: str, rejects_path: str,
                           checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
     """Append rejected lines of new dump files to their own sink and checkpoint."""
