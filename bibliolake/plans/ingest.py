@@ -44,6 +44,21 @@ def drop_frame_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_frame_line(drop_trailing_cr(F.col("value"))))
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a small batch of lines over the cores before the CPU-bound parse.
+
+    A small dump stored in one or two Parquet row groups would otherwise be parsed by one or
+    two tasks. Only inputs with fewer splits than a quarter of the cores are spread, so a large
+    input (which arrives in many splits) is never shuffled; streams are left alone.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < max(2, cores // 4):
+        return lines.repartition(cores)
+    return lines
+
+
 def _typed_lines(lines: DataFrame, lenient: bool, mask: bool) -> DataFrame:
     """Lines with ``_kind`` (frame, blank or null), ``_article`` and ``_ok``.
 
@@ -54,7 +69,7 @@ def _typed_lines(lines: DataFrame, lenient: bool, mask: bool) -> DataFrame:
     text = drop_trailing_cr(mask_non_ascii(raw) if mask else raw)
     body = strip_leading_commas(text)
     kind = F.when(is_frame_line(text), F.lit(FRAME)).when(is_blank_line(text), F.lit(BLANK))
-    staged = lines.select(
+    staged = spread_lines(lines).select(
         *lines.columns, kind.alias("_kind"), body.alias("_body"),
         parse_json_record(body, lenient=lenient).alias("_raw"),
     )
