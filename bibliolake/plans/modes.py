@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bibliolake.operators.authors import top_authors
+from bibliolake.operators.authors import articles_per_author, scalar_subquery_max
 from bibliolake.operators.counts import count_articles, count_distinct_author_entries
-from bibliolake.plans.sql import count_article_ids_sql, count_distinct_authors_sql, top_authors_sql
-from bibliolake.schema import AUTHORS_SCHEMA, ID_ONLY_SCHEMA
+from bibliolake.plans.sql import count_article_ids_sql, count_distinct_authors_sql, tied_authors_sql
+from bibliolake.schema import ID_ONLY_SCHEMA
 from bibliolake.sources.files import FORMATS, check_format, scan_store
 
 QUERIES = ("count", "distinct_authors", "most_articles")
@@ -43,8 +43,13 @@ def run_query(spark: SparkSession, path: str, fmt: str, query: str, mode: str) -
         out = count_distinct_author_entries(df) if mode == "api" else count_distinct_authors_sql(spark, df)
         return out.select(F.col("n_authors").alias("result"), F.lit(1).cast("long").alias("n_rows"))
     if query == "most_articles":
-        df = scan_store(spark, path, fmt, AUTHORS_SCHEMA)
-        winners = top_authors(df) if mode == "api" else top_authors_sql(spark, df)
+        # The answer is the winners' count and how many tie, so only author ids are read: on
+        # Parquet just the nested id column, on JSON one parse, whose count the maximum reuses.
+        df = scan_store(spark, path, fmt, _AUTHOR_IDS_ONLY)
+        if mode == "api":
+            winners = scalar_subquery_max(articles_per_author(df))
+        else:
+            winners = tied_authors_sql(spark, df)
         return winners.agg(
             F.max("n_articles").cast("long").alias("result"), F.count(F.lit(1)).alias("n_rows")
         )

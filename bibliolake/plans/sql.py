@@ -34,6 +34,28 @@ FROM {MENTIONS_VIEW} m JOIN winners w ON m.id = w.id
 GROUP BY m.id, w.n_articles
 """
 
+# The same winners reading the mentions once, for row stores where every read is a full parse.
+# The maximum is taken over a struct of all columns, so the subquery reuses the aggregation's
+# shuffle instead of being pruned to a count and re-reading the input.
+TOP_AUTHORS_SINGLE_SCAN_SPARK_SQL = f"""
+WITH agg AS (
+  SELECT id, MIN(name) AS name, MIN(org) AS org, COUNT(*) AS n_articles
+  FROM {MENTIONS_VIEW}
+  WHERE id IS NOT NULL
+  GROUP BY id
+)
+SELECT id, name, org, n_articles FROM agg
+WHERE n_articles = (SELECT MAX(STRUCT(n_articles, id, name, org)).n_articles FROM agg)
+"""
+
+# Author ids tied for the most mentions, with their count; reads only the nested ids.
+TIED_AUTHORS_SPARK_SQL = f"""
+WITH counts AS (
+  SELECT id, COUNT(*) AS n_articles FROM {MENTION_IDS_VIEW} WHERE id IS NOT NULL GROUP BY id
+)
+SELECT id, n_articles FROM counts WHERE n_articles = (SELECT MAX(n_articles) FROM counts)
+"""
+
 COUNT_IDS_SPARK_SQL = "SELECT COUNT(id) AS n_articles FROM article_ids"
 
 COUNT_DISTINCT_AUTHORS_SPARK_SQL = "SELECT COUNT(DISTINCT author_id) AS n_authors FROM author_ids"
@@ -56,10 +78,21 @@ def sql_over_views(spark: SparkSession, articles: DataFrame) -> DataFrame:
     return spark.sql(SELECT_MENTIONS)
 
 
-def top_authors_sql(spark: SparkSession, articles: DataFrame) -> DataFrame:
-    """The flagship in SQL: tied winners with independent minimum name and org."""
+def top_authors_sql(spark: SparkSession, articles: DataFrame, single_scan: bool = False) -> DataFrame:
+    """The flagship in SQL: tied winners with independent minimum name and org.
+
+    By default counting reads only the nested author ids and the strings are read for the
+    winners alone (best for Parquet). ``single_scan`` reads the mentions once (best for JSON,
+    where every read parses whole records).
+    """
     register_mentions(articles)
-    return spark.sql(TOP_AUTHORS_SPARK_SQL)
+    return spark.sql(TOP_AUTHORS_SINGLE_SCAN_SPARK_SQL if single_scan else TOP_AUTHORS_SPARK_SQL)
+
+
+def tied_authors_sql(spark: SparkSession, articles: DataFrame) -> DataFrame:
+    """``(id, n_articles)`` of the authors tied for the most mentions, in SQL."""
+    articles.select(F.explode("authors.id").alias("id")).createOrReplaceTempView(MENTION_IDS_VIEW)
+    return spark.sql(TIED_AUTHORS_SPARK_SQL)
 
 
 def count_article_ids_sql(spark: SparkSession, articles: DataFrame) -> DataFrame:

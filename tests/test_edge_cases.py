@@ -67,6 +67,9 @@ def test_ties_and_pair_choice(spark, ties):
     sql = {tuple(r) for r in SQ.top_authors_sql(spark, ties).collect()}
     assert sql == {(10, "Ann", "Alpha", 2), (20, "Bo", None, 2), (30, "Cy", "X", 2)}
     assert {tuple(r) for r in SQ.top_authors_sql(spark, ties).collect()} == sql
+    assert {tuple(r) for r in SQ.top_authors_sql(spark, ties, single_scan=True).collect()} == sql
+    assert {tuple(r) for r in AU.top_authors_single_scan(ties).collect()} == api
+    assert {tuple(r) for r in SQ.tied_authors_sql(spark, ties).collect()} == {(10, 2), (20, 2), (30, 2)}
 
 
 def test_distinct_articles_counts_each_article_once(ties):
