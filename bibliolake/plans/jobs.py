@@ -22,7 +22,7 @@ from bibliolake.operators import reshape as RS
 from bibliolake.plans import ingest as IN
 from bibliolake.plans import modes as MO
 from bibliolake.plans import sql as SQ
-from bibliolake.schema import ARTICLE_COLUMNS, ARTICLE_SCHEMA, AUTHOR_IDS_SCHEMA
+from bibliolake.schema import ARTICLE_SCHEMA, AUTHOR_IDS_SCHEMA
 from bibliolake.session import work_path
 from bibliolake.sources import files as FI
 from bibliolake.sources import sinks as SI

@@ -6,7 +6,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from bibliolake.plans import ingest as IN
 from bibliolake.plans import jobs
