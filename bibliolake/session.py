@@ -39,22 +39,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared work folder named by ``spark.checkpoint.dir``.
+    """The shared work folder: ``spark.checkpoint.dir``, or the context's checkpoint folder.
 
-    On a local master with no folder set, a fresh temporary folder is made and set; a cluster
-    session without the setting is an error, since a machine-local folder would not be shared.
+    On a local master with neither set, a fresh temporary folder becomes the checkpoint
+    folder; a cluster session without one is an error, since a machine-local folder would not
+    be shared by the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="bibliolake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bibliolake-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
 
-from bibliolake.session import build_session
+from bibliolake.session import build_session, checkpoint_root
 
 
 def data_root() -> str:
@@ -18,8 +17,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="bibliolake-test-"))
+    checkpoint_root(session)
     yield session
 
 
