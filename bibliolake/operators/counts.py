@@ -22,9 +22,13 @@ def count_distinct_author_entries(articles: DataFrame) -> DataFrame:
     A null entry and an entry with a null id are two further distinct values. Feed it a scan
     that declares ``authors`` as a list of id-only structs, so only the nested id is read.
     """
-    reduced = F.transform(
-        "authors", lambda a: F.when(a.isNotNull(), F.struct(a.getField("id").alias("id")))
-    )
+    entry_fields = articles.schema["authors"].dataType.elementType.fieldNames()
+    if entry_fields == ["id"]:
+        reduced = F.col("authors")
+    else:
+        reduced = F.transform(
+            "authors", lambda a: F.when(a.isNotNull(), F.struct(a.getField("id").alias("id")))
+        )
     entries = articles.select(F.explode(reduced).alias("entry"))
     return entries.distinct().agg(F.count(F.lit(1)).alias("n_authors"))
 
