@@ -96,27 +96,19 @@ def clean_author_table(articles: DataFrame) -> DataFrame:
     )
 
 
-def attach_pairs(articles: DataFrame, chosen: DataFrame, independent: bool = False) -> DataFrame:
+def attach_pairs(articles: DataFrame, chosen: DataFrame) -> DataFrame:
     """Add ``name`` and ``org`` to chosen author ids (unique in ``chosen``), reading the strings
     only for those ids.
 
     The join keeps only the chosen authors' mentions before any shuffle and carries the chosen
     columns along, so ``chosen`` is computed once. Adaptive execution broadcasts ``chosen`` when
     its measured size is small and splits a skewed id otherwise; the per-author minimum is then
-    aggregated partially before it shuffles. With ``independent`` the name and org are
-    separate minima, ignoring nulls.
+    aggregated partially before it shuffles.
     """
     rest = [c for c in chosen.columns if c != "id"]
     named = mentions(articles).join(chosen, "id")
-    if independent:
-        picked = named.groupBy("id", *rest).agg(
-            F.min("name").alias("name"), F.min("org").alias("org")
-        )
-    else:
-        picked = named.groupBy("id", *rest).agg(F.min(F.struct("name", "org")).alias("p")).select(
-            "id", *rest, F.col("p.name").alias("name"), F.col("p.org").alias("org")
-        )
-    return picked.select("id", "name", "org", *rest)
+    picked = named.groupBy("id", *rest).agg(F.min(F.struct("name", "org")).alias("p"))
+    return picked.select("id", F.col("p.name").alias("name"), F.col("p.org").alias("org"), *rest)
 
 
 def top_authors(articles: DataFrame) -> DataFrame:

@@ -58,8 +58,9 @@ def count_author_mentions(articles: DataFrame) -> DataFrame:
     is read.
     """
     ids = F.col("authors.id")
-    n_entries = F.coalesce(F.size(ids), F.lit(0))
-    n_mentions = F.coalesce(F.size(F.filter(ids, lambda x: x.isNotNull())), F.lit(0))
+    # A null list counts 0 entries whatever the session's sizeOfNull setting.
+    n_entries = F.when(ids.isNull(), F.lit(0)).otherwise(F.size(ids))
+    n_mentions = F.when(ids.isNull(), F.lit(0)).otherwise(F.size(F.filter(ids, lambda x: x.isNotNull())))
     no_authors = (ids.isNull() | (F.size(ids) == 0)).cast("long")
     return articles.agg(
         F.sum(n_entries).cast("long").alias("n_entries"),
