@@ -74,19 +74,27 @@ def scan_json_projected(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_json_array(spark: SparkSession, path: str) -> DataFrame:
+class BadJsonFileError(ValueError):
+    """Raised by a fail-fast scan when a file is not a JSON array of article objects."""
+
+
+def scan_json_array(spark: SparkSession, path: str, fail_fast: bool = False) -> DataFrame:
     """Files that each hold one JSON array: one row per element, ``file_name`` first.
 
     Each file is read and parsed whole by one task, so this suits many moderate files; a large
     dump written one record per line should go through the line path
     (:mod:`bibliolake.plans.ingest`), which splits a file across tasks. A file that is not a
     JSON array of objects of the article types (any syntax error or type mismatch) gives
-    exactly one all-null row.
+    exactly one all-null row; with ``fail_fast`` the scan raises instead, naming a bad file.
     """
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), parse_json_array_file(F.col("value")).alias("_raw")
     )
     articles, ok = typed_array(F.col("_raw"))
+    if fail_fast:
+        bad = files.where(~ok).select("file_name").limit(1).collect()
+        if bad:
+            raise BadJsonFileError(f"not a JSON array of article objects: {bad[0].file_name}")
     null_row = F.array(F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in ARTICLE_SCHEMA.fields]))
     rows = files.select("file_name", F.explode(F.when(ok, articles).otherwise(null_row)).alias("_r"))
     return rows.select("file_name", *[F.col("_r").getField(c).alias(c) for c in ARTICLE_COLUMNS])

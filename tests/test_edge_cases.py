@@ -228,6 +228,11 @@ def test_json_array_files_are_all_or_nothing(spark, tmp_path):
     for name, got in by_file.items():
         assert len(got) == 1 and all(got[0][c] is None for c in ARTICLE_COLUMNS), name
     assert set(by_file) == set(ARRAY_FILES) - {"clean.json"}
+    with pytest.raises(FI.BadJsonFileError):
+        FI.scan_json_array(spark, str(tmp_path), fail_fast=True)
+    (tmp_path / "only").mkdir()
+    (tmp_path / "only" / "clean.json").write_text(ARRAY_FILES["clean.json"], encoding="utf-8")
+    assert FI.scan_json_array(spark, str(tmp_path / "only"), fail_fast=True).count() == 2
 
 
 def test_json_lines_scan_is_strict(spark, tmp_path):
