@@ -16,8 +16,10 @@ Sinks:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bibliolake.operators.authors import scalar_subquery_max
@@ -65,12 +67,13 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool) -
 
 def ingest_incremental(spark: SparkSession, source_dir: str, store_path: str, rejects_path: str,
                        checkpoint_dir: str, max_files_per_trigger: int = 1, layout: str = "lines",
-                       available_now: bool = True) -> None:
+                       available_now: bool = True) -> list[StreamingQuery]:
     """Append accepted articles of new dump files to the Parquet store; rejects go elsewhere.
 
     Two streaming queries read the same source, each with its own checkpoint: one appends the
     accepted articles (missing numbers stay null), one appends rejected lines as stored. With
-    ``available_now`` the call processes every file present, in bounded batches, and returns.
+    ``available_now`` the call processes every file present, in bounded batches, and returns
+    when done; otherwise both queries keep running (one trigger a minute) and are returned.
     """
     stream = read_dump_stream(spark, source_dir, layout, max_files_per_trigger)
     lines = stream.select(*DUMP_LINE_SCHEMA.fieldNames())
@@ -82,6 +85,7 @@ def ingest_incremental(spark: SparkSession, source_dir: str, store_path: str, re
     if available_now:
         _run(q1)
         _run(q2)
+    return [q1, q2]
 
 
 def _numbered_rejects_sink(stream: DataFrame, rejects_path: str, checkpoint: str,
@@ -119,9 +123,18 @@ def _changelog_sink(agg: DataFrame, table_dir: str, checkpoint: str) -> Streamin
     )
 
 
-def read_latest(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
-    """The current aggregate table: for each key, its row from the latest micro-batch."""
-    log = spark.read.parquet(table_dir)
+def read_latest(spark: SparkSession, table_dir: str, keys: list[str],
+                schema: T.StructType | None = None) -> DataFrame:
+    """The current aggregate table: for each key, its row from the latest micro-batch.
+
+    Before any micro-batch has written (no input yet), the table is empty, with ``schema``.
+    """
+    try:
+        log = spark.read.option("basePath", table_dir).parquet(f"{table_dir}/batch_id=*")
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     row = F.struct(*values)
     if keys:
@@ -142,7 +155,7 @@ def stream_article_count(spark: SparkSession, source_dir: str, table_dir: str, c
         F.count(F.lit(1)).alias("n_articles")
     )
     _run(_changelog_sink(agg, table_dir, f"{checkpoint_dir}/count"))
-    return read_latest(spark, table_dir, [])
+    return read_latest(spark, table_dir, [], agg.schema)
 
 
 def _mentions_stream(spark, source_dir, max_files_per_trigger):
@@ -160,7 +173,7 @@ def stream_author_mention_counts(spark: SparkSession, source_dir: str, table_dir
         F.count(F.lit(1)).alias("n_articles")
     )
     _run(_changelog_sink(agg, table_dir, f"{checkpoint_dir}/mentions"))
-    return read_latest(spark, table_dir, ["id"])
+    return read_latest(spark, table_dir, ["id"], agg.schema)
 
 
 def stream_top_authors(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -174,7 +187,7 @@ def stream_top_authors(spark: SparkSession, source_dir: str, table_dir: str, che
         F.count(F.lit(1)).alias("n_articles"), F.min(F.struct("name", "org")).alias("pair")
     )
     _run(_changelog_sink(agg, table_dir, f"{checkpoint_dir}/authors"))
-    current = read_latest(spark, table_dir, ["id"])
+    current = read_latest(spark, table_dir, ["id"], agg.schema)
     flat = current.select(
         "id", F.col("pair.name").alias("name"), F.col("pair.org").alias("org"), "n_articles"
     )
