@@ -17,6 +17,7 @@ with no shuffle. Frame, blank, accepted and rejected lines partition the input.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +54,13 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     """
     if lines.isStreaming:
         return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < max(2, cores // 4):
+    try:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # Sessions without an RDD view (Spark Connect) keep the input's own splits.
+        return lines
+    if splits < max(2, cores // 4):
         return lines.repartition(cores)
     return lines
 
