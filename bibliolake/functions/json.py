@@ -9,8 +9,9 @@ types. Parsing is a single ``from_json`` pass with a corrupt-record field:
 * string fields (and the author ``org`` and ``name``) are read as variants, which keeps each
   value together with its JSON type, so a number, list or object in a string field is
   rejected rather than turned into text;
-* a record must end with its closing brace (JSON white space aside), so a trailing comma or
-  trailing text rejects it.
+* the text is parsed as the only element of a list (``{"a":[<text>]}``), so anything after the
+  object (a trailing comma, more text, a second object) is a syntax error, and the list must
+  hold exactly one object.
 
 Unknown fields are skipped by the parser and missing or JSON-null fields become null.
 """
@@ -31,8 +32,6 @@ STRING_FIELDS = tuple(
 _AUTHOR_STRINGS = ("org", "name")
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
-# The body of an accepted line ends with the object's closing brace, then JSON white space only.
-_ENDS_WITH_BRACE = r"\}[ \t\r\n]*$"
 # A JSON string holding an optionally signed decimal integer.
 _INT_TEXT = r"^[+-]?[0-9]+$"
 # The text of a whole-valued decimal number, such as 12 or 12.000.
@@ -67,6 +66,18 @@ _STRICT_SCHEMA = _parse_schema(lenient=False)
 _LENIENT_SCHEMA = _parse_schema(lenient=True)
 
 
+def _wrapped(schema: T.StructType) -> T.StructType:
+    """A one-field object holding a list of records, with the corrupt-record field outside."""
+    element = T.StructType([f for f in schema.fields if f.name != CORRUPT])
+    return T.StructType(
+        [T.StructField("a", T.ArrayType(element)), T.StructField(CORRUPT, T.StringType())]
+    )
+
+
+_STRICT_WRAPPED = _wrapped(_STRICT_SCHEMA)
+_LENIENT_WRAPPED = _wrapped(_LENIENT_SCHEMA)
+
+
 def _string_of(v: Column) -> tuple[Column, Column]:
     """``(text, bad)`` for a variant read from a string field: bad unless a string or null."""
     kind = F.schema_of_variant(v)
@@ -100,13 +111,15 @@ def _int_of(v: Column, target: str) -> tuple[Column, Column]:
 
 
 def parse_json_record(c, lenient: bool = False) -> Column:
-    """The raw parse of JSON text: a struct of the article fields as read, plus the
-    corrupt-record field. Feed it to :func:`typed_article`.
+    """The raw parse of one record's JSON text, as the only element of a list.
 
-    Keep the raw parse in a column of its own (select it, then derive from it in a later
-    ``select``), so Spark parses each line once instead of once per extracted field.
+    Returns a struct whose ``a`` holds the parsed values (fields as read) and whose
+    ``_corrupt_record`` is set on any syntax error or type mismatch. Feed it to
+    :func:`typed_article`. Keep the raw parse in a column of its own (select it, then derive
+    from it in a later ``select``), so Spark parses each line once instead of once per field.
     """
-    return F.from_json(_col(c), _LENIENT_SCHEMA if lenient else _STRICT_SCHEMA, _OPTIONS)
+    text = F.concat(F.lit('{"a":['), _col(c), F.lit("\n]}"))
+    return F.from_json(text, _LENIENT_WRAPPED if lenient else _STRICT_WRAPPED, _OPTIONS)
 
 
 def typed_fields(raw: Column, lenient: bool = False) -> tuple[Column, Column]:
@@ -151,14 +164,22 @@ def typed_fields(raw: Column, lenient: bool = False) -> tuple[Column, Column]:
     return article, bad
 
 
-def typed_article(raw: Column, text: Column, lenient: bool = False) -> tuple[Column, Column]:
-    """``(article struct, ok)`` from a raw parse and the text it came from.
+def typed_article(raw: Column, lenient: bool = False) -> tuple[Column, Column]:
+    """``(article struct, ok)`` from :func:`parse_json_record`.
 
-    ``ok`` is false for null text, syntax errors, non-object values, trailing content and type
-    mismatches; the struct's fields are meaningful only where ``ok`` is true.
+    ``ok`` is false for null text, syntax errors, anything but exactly one JSON object, and
+    type mismatches; the struct's fields are meaningful only where ``ok`` is true.
     """
-    article, bad = typed_fields(raw, lenient)
-    ok = raw.isNotNull() & raw.getField(CORRUPT).isNull() & _col(text).rlike(_ENDS_WITH_BRACE) & ~bad
+    records = raw.getField("a")
+    record = F.get(records, 0)
+    article, bad = typed_fields(record, lenient)
+    ok = (
+        raw.isNotNull()
+        & raw.getField(CORRUPT).isNull()
+        & (F.size(records) == 1)
+        & record.isNotNull()
+        & ~bad
+    )
     return article, ok
 
 
@@ -169,12 +190,8 @@ def parse_json_array_file(c) -> Column:
     (including text after the closing bracket) or a type mismatch at any depth sets the
     corrupt-record field. Feed it to :func:`typed_array`.
     """
-    element = T.StructType([f for f in _STRICT_SCHEMA.fields if f.name != CORRUPT])
-    schema = T.StructType(
-        [T.StructField("a", T.ArrayType(element)), T.StructField(CORRUPT, T.StringType())]
-    )
     wrapped = F.concat(F.lit('{"a":'), _col(c), F.lit("\n}"))
-    return F.from_json(wrapped, schema, _OPTIONS)
+    return F.from_json(wrapped, _STRICT_WRAPPED, _OPTIONS)
 
 
 def typed_array(raw: Column) -> tuple[Column, Column]:
@@ -196,7 +213,7 @@ def parse_article(c, lenient: bool = False) -> tuple[Column, Column]:
     Convenient for a single use; in a pipeline prefer :func:`parse_json_record` in one
     ``select`` and :func:`typed_article` in the next.
     """
-    return typed_article(parse_json_record(c, lenient), _col(c), lenient)
+    return typed_article(parse_json_record(c, lenient), lenient)
 
 
 def article_fields(parsed: Column, ok: Column | None = None) -> list[Column]:

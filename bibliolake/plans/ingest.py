@@ -76,10 +76,9 @@ def _typed_lines(lines: DataFrame, lenient: bool, mask: bool) -> DataFrame:
     body = strip_leading_commas(text)
     kind = F.when(is_frame_line(text), F.lit(FRAME)).when(is_blank_line(text), F.lit(BLANK))
     staged = spread_lines(lines).select(
-        *lines.columns, kind.alias("_kind"), body.alias("_body"),
-        parse_json_record(body, lenient=lenient).alias("_raw"),
+        *lines.columns, kind.alias("_kind"), parse_json_record(body, lenient=lenient).alias("_raw"),
     )
-    article, ok = typed_article(F.col("_raw"), F.col("_body"), lenient=lenient)
+    article, ok = typed_article(F.col("_raw"), lenient=lenient)
     return staged.select(*lines.columns, "_kind", article.alias("_article"), ok.alias("_ok"))
 
 

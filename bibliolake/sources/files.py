@@ -68,7 +68,7 @@ def scan_json_projected(spark: SparkSession, path: str) -> DataFrame:
     staged = lines.select(text.alias("_text")).where(~is_blank_line(F.col("_text"))).select(
         "_text", parse_json_record(F.col("_text")).alias("_raw")
     )
-    article, ok = typed_article(F.col("_raw"), F.col("_text"))
+    article, ok = typed_article(F.col("_raw"))
     return staged.select(article.alias("_a"), ok.alias("_ok")).select(
         *[F.when(F.col("_ok"), F.col("_a").getField(c)).alias(c) for c in ARTICLE_COLUMNS]
     )

@@ -161,6 +161,10 @@ SHAPES = [
     ('{"id":1,"authors":[null,{"id":2,"org":null,"name":"n"}]}', True),
     ('{"id":1},', False),
     ('{"id":1} x', False),
+    ('{"id":1} {"id":2}', False),
+    ('{"id":1}}', False),
+    ('{"id":1},{"id":2}', False),
+    ('{"id":1,"title":"a]}"}', True),
     ('{"id":"1"}', False),
     ('{"id":1,"year":2001.0}', False),
     ('{"id":1,"year":99999999999}', False),
