@@ -2,6 +2,7 @@
 
     python -m bibliolake top_authors /data/folder --local 8      # show the result
     python -m bibliolake author_table /data/folder --out /out/authors --format parquet
+    python -m bibliolake top_k_authors /data/folder --arg k=25
     spark-submit --py-files bibliolake.zip bibliolake/__main__.py top_k_authors /data/folder
 
 With ``--local N`` a local session with N cores is started; otherwise the session comes from
@@ -39,7 +40,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--mode", default="errorifexists", help="save mode for --out")
     parser.add_argument("--local", type=int, help="start a local session with this many cores")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
+    parser.add_argument("--arg", action="append", default=[], metavar="NAME=VALUE",
+                        help="a job parameter, such as k=25 for top_k_authors (integers)")
     args = parser.parse_args(argv)
+    params = {}
+    for item in args.arg:
+        name, _, value = item.partition("=")
+        params[name] = int(value)
 
     if args.local:
         from bibliolake.session import build_session
@@ -47,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         spark = build_session(f"local[{args.local}]", shuffle_partitions=args.local)
     else:
         spark = SparkSession.builder.appName(f"bibliolake-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    result = getattr(jobs, args.job)(spark, args.data_dir, **params)
     if args.out:
         result.write.mode(args.mode).format(args.format).save(args.out)
     else:

@@ -11,3 +11,9 @@ def test_cli_writes_job_result(spark, small_dir):
     out = work_path(spark, "cli")
     assert main(["count_articles", small_dir, "--out", out, "--local", "2"]) == 0
     assert spark.read.parquet(out).first().n_articles == spark.read.parquet(f"{small_dir}/articles.parquet").count()
+
+
+def test_cli_passes_job_parameters(spark, small_dir):
+    out = work_path(spark, "cli-k")
+    assert main(["top_k_authors", small_dir, "--out", out, "--arg", "k=3", "--local", "2"]) == 0
+    assert max(r["rank"] for r in spark.read.parquet(out).collect()) <= 3
