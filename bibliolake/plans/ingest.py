@@ -1,4 +1,4 @@
-"""Ingest of raw JSON-array dumps, one record per line, as a single parallel stage.
+"""Ingest of raw JSON-array dumps, one record per line, as one parallel map stage.
 
 A dump file is a JSON array written one record per line: ``[`` and ``]`` on their own lines,
 the first record bare and every later one led by a comma. Each line is repaired on its own:
@@ -10,8 +10,9 @@ the first record bare and every later one led by a comma. Each line is repaired
 4. the rest is accepted if it parses as one JSON object whose known fields have the article
    types, else rejected. Unknown fields are dropped, missing ones are null.
 
-No line depends on another, so the work is one map stage over any number of input splits,
-with no shuffle. Frame, blank, accepted and rejected lines partition the input.
+No line depends on another, so the work is one map stage over the input splits with no
+shuffle (only a small input arriving in very few splits is first spread over the cores).
+Frame, blank, accepted and rejected lines partition the input.
 """
 
 from __future__ import annotations
