@@ -11,7 +11,8 @@ Sinks:
 * running aggregates run in update mode and write each micro-batch's changed keys to their own
   folder ``batch_id=N`` (overwritten if the batch is replayed), so the change log is idempotent.
   The current table is the latest row per key, read with :func:`read_latest`. Only changed
-  keys are written per batch, never the whole table.
+  keys are written per batch, never the whole table; :func:`compact_changelog` snapshots the
+  log so reads stay bounded as a long-running stream ages.
 """
 
 from __future__ import annotations
@@ -123,25 +124,74 @@ def _changelog_sink(agg: DataFrame, table_dir: str, checkpoint: str) -> Streamin
     )
 
 
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    row = F.struct(*values)
+    if keys:
+        latest = log.groupBy(*keys).agg(F.max_by(row, "batch_id").alias("_r"))
+    else:
+        latest = log.agg(F.max_by(row, "batch_id").alias("_r"))
+    return latest.select(*keys, *[F.col("_r").getField(c).alias(c) for c in values])
+
+
+def _read_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.option("basePath", table_dir).parquet(f"{table_dir}/batch_id=*")
+
+
+def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> DataFrame | None:
+    """The newest snapshot as a change-log batch (``batch_id`` = the batch it covers), if any."""
+    if snapshot_dir is None:
+        return None
+    try:
+        snaps = spark.read.option("basePath", snapshot_dir).parquet(f"{snapshot_dir}/upto=*")
+    except AnalysisException:
+        return None
+    newest = snaps.agg(F.max("upto")).first()[0]
+    return snaps.where(F.col("upto") == newest).withColumnRenamed("upto", "batch_id")
+
+
+def _with_snapshot(spark: SparkSession, log: DataFrame, snapshot_dir: str | None) -> DataFrame:
+    """The change log with the newest snapshot standing in for the batches it covers."""
+    snapshot = _latest_snapshot(spark, snapshot_dir)
+    if snapshot is None:
+        return log
+    covered = snapshot.select(F.max("batch_id")).scalar()
+    return snapshot.unionByName(log.where(F.col("batch_id") > covered))
+
+
 def read_latest(spark: SparkSession, table_dir: str, keys: list[str],
-                schema: T.StructType | None = None) -> DataFrame:
+                schema: T.StructType | None = None, snapshot_dir: str | None = None) -> DataFrame:
     """The current aggregate table: for each key, its row from the latest micro-batch.
 
-    Before any micro-batch has written (no input yet), the table is empty, with ``schema``.
+    With ``snapshot_dir``, the newest snapshot from :func:`compact_changelog` stands for all
+    batches it covers, and only later batches are read on top of it. Before any micro-batch
+    has written (no input yet), the table is empty, with ``schema``.
     """
     try:
-        log = spark.read.option("basePath", table_dir).parquet(f"{table_dir}/batch_id=*")
+        log = _read_log(spark, table_dir)
     except AnalysisException:
+        snapshot = _latest_snapshot(spark, snapshot_dir)
+        if snapshot is not None:
+            return _latest(snapshot, keys)
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    row = F.struct(*values)
-    if keys:
-        latest = log.groupBy(*keys).agg(F.max_by(row, "batch_id").alias("_r"))
-    else:
-        latest = log.agg(F.max_by(row, "batch_id").alias("_r"))
-    return latest.select(*keys, *[F.col("_r").getField(c).alias(c) for c in values])
+    return _latest(_with_snapshot(spark, log, snapshot_dir), keys)
+
+
+def compact_changelog(spark: SparkSession, table_dir: str, snapshot_dir: str, keys: list[str]
+                      ) -> int:
+    """Write the latest row per key, up to the newest batch, as a new snapshot; return that
+    batch id.
+
+    Readers given ``snapshot_dir`` then skip every batch the snapshot covers, so reading the
+    table no longer grows with the stream's age. Batches written meanwhile stay on top.
+    """
+    log = _read_log(spark, table_dir)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    bounded = _with_snapshot(spark, log.where(F.col("batch_id") <= upto), snapshot_dir)
+    _latest(bounded, keys).write.mode("overwrite").parquet(f"{snapshot_dir}/upto={upto}")
+    return upto
 
 
 def _accepted_stream(spark, source_dir, max_files_per_trigger):
@@ -149,13 +199,13 @@ def _accepted_stream(spark, source_dir, max_files_per_trigger):
 
 
 def stream_article_count(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int = 1, snapshot_dir: str | None = None) -> DataFrame:
     """Keep a running count of accepted articles; returns the current count ``n_articles``."""
     agg = _accepted_stream(spark, source_dir, max_files_per_trigger).agg(
         F.count(F.lit(1)).alias("n_articles")
     )
     _run(_changelog_sink(agg, table_dir, f"{checkpoint_dir}/count"))
-    return read_latest(spark, table_dir, [], agg.schema)
+    return read_latest(spark, table_dir, [], agg.schema, snapshot_dir)
 
 
 def _mentions_stream(spark, source_dir, max_files_per_trigger):
@@ -167,17 +217,18 @@ def _mentions_stream(spark, source_dir, max_files_per_trigger):
 
 
 def stream_author_mention_counts(spark: SparkSession, source_dir: str, table_dir: str,
-                                 checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+                                 checkpoint_dir: str, max_files_per_trigger: int = 1,
+                                 snapshot_dir: str | None = None) -> DataFrame:
     """Maintain per-author mention counts; returns the current ``(id, n_articles)`` table."""
     agg = _mentions_stream(spark, source_dir, max_files_per_trigger).groupBy("id").agg(
         F.count(F.lit(1)).alias("n_articles")
     )
     _run(_changelog_sink(agg, table_dir, f"{checkpoint_dir}/mentions"))
-    return read_latest(spark, table_dir, ["id"], agg.schema)
+    return read_latest(spark, table_dir, ["id"], agg.schema, snapshot_dir)
 
 
 def stream_top_authors(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int = 1, snapshot_dir: str | None = None) -> DataFrame:
     """Authors tied for the most mentions so far, each with its smallest ``(name, org)`` pair.
 
     The stream keeps per-author state (count and smallest pair); the winners are a scalar
@@ -187,7 +238,7 @@ def stream_top_authors(spark: SparkSession, source_dir: str, table_dir: str, che
         F.count(F.lit(1)).alias("n_articles"), F.min(F.struct("name", "org")).alias("pair")
     )
     _run(_changelog_sink(agg, table_dir, f"{checkpoint_dir}/authors"))
-    current = read_latest(spark, table_dir, ["id"], agg.schema)
+    current = read_latest(spark, table_dir, ["id"], agg.schema, snapshot_dir)
     flat = current.select(
         "id", F.col("pair.name").alias("name"), F.col("pair.org").alias("org"), "n_articles"
     )

@@ -17,3 +17,18 @@ def test_no_batches_is_an_empty_table(spark):
     schema = spark.createDataFrame([], "id bigint, n bigint").schema
     empty = read_latest(spark, work_path(spark, "changelog-empty"), ["id"], schema)
     assert empty.count() == 0 and empty.columns == ["id", "n"]
+
+
+def test_snapshot_stands_for_covered_batches(spark):
+    from bibliolake.streaming.dump_stream import compact_changelog
+
+    d, snaps = work_path(spark, "changelog-c"), work_path(spark, "snapshots")
+    for batch, rows in ((0, [(1, 5), (2, 1)]), (1, [(1, 7)])):
+        spark.createDataFrame(rows, "id bigint, n bigint").write.parquet(f"{d}/batch_id={batch}")
+    assert compact_changelog(spark, d, snaps, ["id"]) == 1
+    spark.createDataFrame([(2, 4), (3, 1)], "id bigint, n bigint").write.parquet(f"{d}/batch_id=2")
+    want = [(1, 7), (2, 4), (3, 1)]
+    assert sorted(tuple(r) for r in read_latest(spark, d, ["id"], snapshot_dir=snaps).collect()) == want
+    assert compact_changelog(spark, d, snaps, ["id"]) == 2
+    assert sorted(tuple(r) for r in read_latest(spark, d, ["id"], snapshot_dir=snaps).collect()) == want
+    assert sorted(tuple(r) for r in read_latest(spark, d, ["id"]).collect()) == want
