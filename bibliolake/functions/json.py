@@ -32,10 +32,11 @@ STRING_FIELDS = tuple(
 _AUTHOR_STRINGS = ("org", "name")
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
-# A JSON string holding an optionally signed decimal integer.
-_INT_TEXT = r"^[+-]?[0-9]+$"
+# A JSON string holding an optionally signed decimal integer ("\z": the very end, so a
+# trailing line terminator does not slip through as Java's "$" would let it).
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 # The text of a whole-valued decimal number, such as 12 or 12.000.
-_WHOLE_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
+_WHOLE_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
 
 
 def _col(c) -> Column:

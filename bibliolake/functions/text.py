@@ -32,8 +32,12 @@ def is_frame_line(c) -> Column:
 
 
 def is_blank_line(c) -> Column:
-    """True for empty lines and lines of white space only."""
-    return _col(c).rlike(r"^\s*$")
+    """True for empty lines and lines made only of space, tab, LF, VT, FF or CR.
+
+    Anchored with ``\\z`` (the very end): Java's ``$`` would also match before a final line
+    terminator such as U+2028, counting that character as blank.
+    """
+    return _col(c).rlike(r"^[ \t\n\x0B\f\r]*\z")
 
 
 # Hash-delimited spans: a "#", then the fewest characters that are neither "#" nor a line

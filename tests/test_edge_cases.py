@@ -183,9 +183,9 @@ def test_record_shapes(spark, text, accepted):
 def test_lenient_coercion(spark):
     lines = dump_lines(spark, ['{"id":"7","year":"+2004","n_citation":12.0,"authors":[{"id":"5"}]}',
                                '{"id":1,"year":"20.5"}', '{"id":1,"n_citation":1.5}',
-                               '{"id":1,"title":3}'])
+                               '{"id":1,"title":3}', '{"id":"12\\n"}', '{"id":" 12"}'])
     rows = IN.parse_article_json(lines, lenient=True).orderBy("line_id").collect()
-    assert [r.ok for r in rows] == [True, False, False, False]
+    assert [r.ok for r in rows] == [True, False, False, False, False, False]
     assert (rows[0].id, rows[0].year, rows[0].n_citation, rows[0].authors[0].id) == (7, 2004, 12, 5)
 
 
