@@ -52,3 +52,28 @@ def test_text_functions_follow_their_rules(spark, values):
         assert row.v == value
         for i, (_, rule) in enumerate(CHECKS):
             assert row[f"c{i}"] == rule(value), (CHECKS[i][0].__name__, value)
+
+
+LINE = st.text(st.sampled_from(list('ab,{}"é😀 \r')), max_size=80)
+FILES = st.lists(st.lists(LINE, min_size=1, max_size=120), min_size=1, max_size=4)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(files=FILES, split_bytes=st.sampled_from([64, 300, 1024, 1 << 20]))
+def test_dump_line_numbers_follow_file_order(spark, tmp_path_factory, files, split_bytes):
+    from bibliolake.sources.files import scan_dump_lines
+
+    folder = tmp_path_factory.mktemp("dump")
+    expected = {}
+    for f, lines in enumerate(files):
+        lines = [ln.replace("\r", "") + ("\r" if i % 3 == 0 else "") for i, ln in enumerate(lines)]
+        (folder / f"d{f}.json").write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
+        for i, v in enumerate(lines):
+            expected[(f"d{f}.json", i + 1)] = drop_cr(v)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        got = {(r.file_name, r.line_no): r.value for r in scan_dump_lines(spark, str(folder)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == expected
