@@ -69,3 +69,43 @@ def test_parsing_follows_the_rules(spark, lines, lenient):
         assert row.kind == kind, (value, row.kind, kind)
         if kind == "accepted":
             assert normal(tuple(row[c] for c in B.COLUMNS)) == normal(rec), value
+
+
+ARRAY_DAMAGE = st.sampled_from(["", "", "tail", "element", "cut"])
+
+
+def _array_rule(text: str):
+    """Rows of one array file by the rules: its records, or one all-null row."""
+    try:
+        items = json.loads(text, parse_constant=B._no_constants)
+        if type(items) is not list or any(type(x) is not dict for x in items):
+            raise B.Reject("not an array of objects")
+        return [B.record(json.dumps(x)) for x in items]
+    except (ValueError, B.Reject):
+        return [(None,) * 13]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(files=st.lists(st.tuples(st.lists(RECORD, max_size=4), ARRAY_DAMAGE), min_size=1, max_size=4))
+def test_json_array_files_follow_the_rules(spark, tmp_path_factory, files):
+    from collections import Counter
+
+    from bibliolake.sources.files import scan_json_array
+
+    folder = tmp_path_factory.mktemp("arrays")
+    want = Counter()
+    for f, (records, damage) in enumerate(files):
+        text = "[\n" + "\n,".join(json.dumps(r, ensure_ascii=False) for r in records) + "\n]\n"
+        if damage == "tail":
+            text += "x\n"
+        elif damage == "element":
+            text = text.replace("[\n", "[\n3,\n", 1) if records else "[3]"
+        elif damage == "cut":
+            text = text[: len(text) // 2]
+        name = f"a{f}.json"
+        (folder / name).write_text(text, encoding="utf-8")
+        for rec in _array_rule(text):
+            want[(name,) + normal(rec)] += 1
+    got = Counter((r.file_name,) + normal(tuple(r[c] for c in B.COLUMNS))
+                  for r in scan_json_array(spark, str(folder)).collect())
+    assert got == want
