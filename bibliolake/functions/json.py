@@ -43,7 +43,8 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parse_schema(lenient: bool) -> T.StructType:
+def _record_schema(lenient: bool) -> T.StructType:
+    """How a record is read: string fields (and lenient integer fields) as variants."""
     variant = T.VariantType()
     author = T.StructType(
         [
@@ -60,23 +61,18 @@ def _parse_schema(lenient: bool) -> T.StructType:
             fields.append(T.StructField("authors", T.ArrayType(author)))
         else:
             fields.append(f)
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
+    return T.StructType(fields)
 
 
-_STRICT_SCHEMA = _parse_schema(lenient=False)
-_LENIENT_SCHEMA = _parse_schema(lenient=True)
-
-
-def _wrapped(schema: T.StructType) -> T.StructType:
-    """A one-field object holding a list of records, with the corrupt-record field outside."""
-    element = T.StructType([f for f in schema.fields if f.name != CORRUPT])
+def _wrapped(record: T.StructType) -> T.StructType:
+    """A one-field object holding a list of records, plus the corrupt-record field."""
     return T.StructType(
-        [T.StructField("a", T.ArrayType(element)), T.StructField(CORRUPT, T.StringType())]
+        [T.StructField("a", T.ArrayType(record)), T.StructField(CORRUPT, T.StringType())]
     )
 
 
-_STRICT_WRAPPED = _wrapped(_STRICT_SCHEMA)
-_LENIENT_WRAPPED = _wrapped(_LENIENT_SCHEMA)
+_STRICT_WRAPPED = _wrapped(_record_schema(lenient=False))
+_LENIENT_WRAPPED = _wrapped(_record_schema(lenient=True))
 
 
 def _string_of(v: Column) -> tuple[Column, Column]:
