@@ -46,12 +46,18 @@ def drop_frame_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_frame_line(drop_trailing_cr(F.col("value"))))
 
 
+# Inputs in at most this many splits (a few GB) may be spread before parsing; larger ones
+# already keep many cores busy, and shuffling them would cost more than it gains.
+SPREAD_MAX_SPLITS = 16
+
+
 def spread_lines(lines: DataFrame) -> DataFrame:
     """Spread a small batch of lines over the cores before the CPU-bound parse.
 
     A small dump stored in one or two Parquet row groups would otherwise be parsed by one or
-    two tasks. Only inputs with fewer splits than a quarter of the cores are spread, so a large
-    input (which arrives in many splits) is never shuffled; streams are left alone.
+    two tasks. Only an input in a handful of splits (at most ``SPREAD_MAX_SPLITS``, and fewer
+    than a quarter of the cores) is spread, so a large input is never shuffled; streams are
+    left alone.
     """
     if lines.isStreaming:
         return lines
@@ -61,7 +67,7 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     except PySparkNotImplementedError:
         # Sessions without an RDD view (Spark Connect) keep the input's own splits.
         return lines
-    if splits < max(2, cores // 4):
+    if splits <= SPREAD_MAX_SPLITS and splits < max(2, cores // 4):
         return lines.repartition(cores)
     return lines
 
