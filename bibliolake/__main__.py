@@ -3,6 +3,7 @@
     python -m bibliolake top_authors /data/folder --local 8      # show the result
     python -m bibliolake author_table /data/folder --out /out/authors --format parquet
     python -m bibliolake top_k_authors /data/folder --arg k=25
+    python -m bibliolake --list                                  # every job, one line each
     spark-submit --py-files bibliolake.zip bibliolake/__main__.py top_k_authors /data/folder
 
 With ``--local N`` a local session with N cores is started; otherwise the session comes from
@@ -33,6 +34,13 @@ def job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="bibliolake", description=__doc__.splitlines()[0])
+    if argv is None:
+        argv = sys.argv[1:]
+    if "--list" in argv:
+        for name in job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:36} {doc[0] if doc else ''}")
+        return 0
     parser.add_argument("job", choices=job_names())
     parser.add_argument("data_dir", help="folder holding articles, dump_lines, card_responses")
     parser.add_argument("--out", help="write the result here instead of showing it")

@@ -36,34 +36,42 @@ def _arts(spark, data_dir, schema=ARTICLE_SCHEMA) -> DataFrame:
 # --- reshaping and projection ---------------------------------------------------------------
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article id (as article_id), title and year of every row."""
     return RS.project_columns(_arts(spark, data_dir))
 
 
 def explode_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author entry as a struct, null entries kept."""
     return RS.explode_authors(_arts(spark, data_dir))
 
 
 def author_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author entry as id, name and org columns, repeats kept."""
     return RS.author_mentions(_arts(spark, data_dir))
 
 
 def explode_author_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id of every author entry, unnested."""
     return RS.explode_author_ids(_arts(spark, data_dir))
 
 
 def article_author_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article-author bridge table, one row per author entry."""
     return RS.article_author_edges(_arts(spark, data_dir))
 
 
 def article_reference_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citing-to-cited edges, flagged when the cited id is stored."""
     return RS.article_reference_edges(_arts(spark, data_dir))
 
 
 def normalize_article(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles with null id, year, n_citation and author ids set to 0."""
     return RS.normalize_article(_arts(spark, data_dir))
 
 
 def limit_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """A preview: ``n`` rows (id, title, year) in no defined order."""
     return RS.limit_rows(_arts(spark, data_dir), n)
 
 
@@ -76,54 +84,67 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- per-author counts and picks ------------------------------------------------------------
 
 def articles_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions per author id."""
     return AU.articles_per_author(_arts(spark, data_dir))
 
 
 def max_articles_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest per-author mention count."""
     return AU.max_articles_per_author(_arts(spark, data_dir))
 
 
 def scalar_subquery_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author ids whose mention count equals the global maximum."""
     return AU.scalar_subquery_max(AU.articles_per_author(_arts(spark, data_dir)))
 
 
 def having_article_count(spark: SparkSession, data_dir: str, t: int = 20) -> DataFrame:
+    """Author ids with at least ``t`` mentions."""
     return AU.having_article_count(_arts(spark, data_dir), t)
 
 
 def filter_equals(spark: SparkSession, data_dir: str, v: int = 2) -> DataFrame:
+    """Author ids with exactly ``v`` mentions."""
     return AU.filter_equals(_arts(spark, data_dir), v)
 
 
 def dedupe_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per author id with its smallest real (name, org) pair."""
     return AU.dedupe_authors(_arts(spark, data_dir))
 
 
 def author_min_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author id, the smallest name and smallest org, independently."""
     return AU.author_min_attributes(_arts(spark, data_dir))
 
 
 def author_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The author table: id, chosen name and org, mention count."""
     return AU.author_table(_arts(spark, data_dir))
 
 
 def clean_author_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The author table with scrubbed name and org."""
     return AU.clean_author_table(_arts(spark, data_dir))
 
 
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author tied for the most mentions, with a real name and org pair."""
     return AU.top_authors(_arts(spark, data_dir))
 
 
 def top_authors_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tied winners in Spark SQL, with independent minimum name and org."""
     return SQ.top_authors_sql(spark, _arts(spark, data_dir))
 
 
 def top_authors_by_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors tied for the most distinct article ids."""
     return AU.top_authors_by_distinct_articles(_arts(spark, data_dir))
 
 
 def top_k_authors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Authors ranked in the top ``k`` by mentions, ties at the boundary kept."""
     return AU.top_k_authors(_arts(spark, data_dir), k)
 
 
@@ -144,44 +165,54 @@ def filter_in_list(spark: SparkSession, data_dir: str, n_ids: int = 5) -> DataFr
 # --- counts ---------------------------------------------------------------------------------
 
 def count_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of article rows."""
     return CO.count_articles(_arts(spark, data_dir))
 
 
 def count_article_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of rows with a non-null article id."""
     return CO.count_article_ids(_arts(spark, data_dir))
 
 
 def count_distinct_author_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct author entries by id, a null entry and a null id each counting once."""
     return CO.count_distinct_author_entries(_arts(spark, data_dir, AUTHOR_IDS_SCHEMA))
 
 
 def count_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct non-null author ids."""
     return CO.count_distinct_authors(_arts(spark, data_dir))
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct author ids."""
     return CO.approx_distinct_authors(_arts(spark, data_dir))
 
 
 def count_author_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author entries, mentions and articles without authors."""
     return CO.count_author_mentions(_arts(spark, data_dir))
 
 
 # --- articles as a keyed table --------------------------------------------------------------
 
 def dedupe_articles_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One whole row per non-null article id."""
     return AR.dedupe_articles_by_id(_arts(spark, data_dir))
 
 
 def find_duplicate_article_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article ids stored more than once, with row and version counts."""
     return AR.find_duplicate_article_ids(_arts(spark, data_dir))
 
 
 def articles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article rows per publication year."""
     return AR.articles_per_year(_arts(spark, data_dir))
 
 
 def most_referenced_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored articles tied for the most incoming references."""
     return AR.most_referenced_articles(_arts(spark, data_dir))
 
 
@@ -212,22 +243,27 @@ def split_articles_to_tables(spark: SparkSession, data_dir: str, out_dir: str |
 # --- cards ----------------------------------------------------------------------------------
 
 def clean_author_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct author name with its scrubbed form."""
     return CA.clean_author_names(_arts(spark, data_dir))
 
 
 def clean_author_org(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct organisation with its scrubbed form."""
     return CA.clean_author_orgs(_arts(spark, data_dir))
 
 
 def author_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A card with numArticles 1 for each distinct (name, org) pair."""
     return CA.author_cards(_arts(spark, data_dir))
 
 
 def author_card_with_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One card per author id with its mention count."""
     return CA.author_cards_with_counts(_arts(spark, data_dir))
 
 
 def author_card_or_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's stored response, or a card with count 0."""
     return CA.author_cards_or_responses(_arts(spark, data_dir), read_card_responses(spark, data_dir))
 
 
@@ -250,6 +286,7 @@ def export_author_cards_with_responses(spark: SparkSession, data_dir: str, out_p
 
 
 def article_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article as a JSON object without its null fields."""
     arts = _arts(spark, data_dir)
     return arts.select("id", _to_json().alias("json"))
 
@@ -257,26 +294,32 @@ def article_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- dump lines and ingest ------------------------------------------------------------------
 
 def drop_frame_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump lines without the array bracket lines."""
     return IN.drop_frame_lines(read_dump_lines(spark, data_dir))
 
 
 def strip_leading_commas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump lines with their leading commas removed."""
     return read_dump_lines(spark, data_dir).select("line_id", _strip(F.col("value")).alias("value"))
 
 
 def mask_non_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump lines with each non-ASCII character replaced by a question mark."""
     return read_dump_lines(spark, data_dir).select("line_id", _mask(F.col("value")).alias("value"))
 
 
 def parse_article_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict parse of every non-frame, non-blank dump line, with an ok flag."""
     return IN.parse_article_json(read_dump_lines(spark, data_dir))
 
 
 def parse_article_json_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lenient parse of every non-frame, non-blank dump line, with an ok flag."""
     return IN.parse_article_json(read_dump_lines(spark, data_dir), lenient=True)
 
 
 def parse_dump_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled articles parsed after masking raw non-ASCII characters."""
     return IN.parse_dump_ascii(read_dump_lines(spark, data_dir))
 
 
@@ -314,10 +357,12 @@ def top_authors_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- stores and surfaces --------------------------------------------------------------------
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Parquet article store with its stored schema."""
     return FI.scan_parquet(spark, table_path(data_dir, "articles"))
 
 
 def scan_parquet_projected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article id and author ids only, read from the nested column."""
     return FI.scan_parquet_projected(spark, table_path(data_dir, "articles"))
 
 

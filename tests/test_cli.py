@@ -17,3 +17,10 @@ def test_cli_passes_job_parameters(spark, small_dir):
     out = work_path(spark, "cli-k")
     assert main(["top_k_authors", small_dir, "--out", out, "--arg", "k=3", "--local", "2"]) == 0
     assert max(r["rank"] for r in spark.read.parquet(out).collect()) <= 3
+
+
+def test_cli_lists_jobs(capsys):
+    assert main(["--list"]) == 0
+    out = capsys.readouterr().out
+    assert all(name in out for name in job_names())
+    assert "Every author tied for the most mentions" in out
