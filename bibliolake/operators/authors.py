@@ -100,15 +100,16 @@ def attach_pairs(articles: DataFrame, chosen: DataFrame) -> DataFrame:
     """Add ``name`` and ``org`` to chosen author ids (unique in ``chosen``), reading the strings
     only for those ids.
 
-    The join keeps only the chosen authors' mentions before any shuffle and carries the chosen
-    columns along, so ``chosen`` is computed once. Adaptive execution broadcasts ``chosen`` when
-    its measured size is small and splits a skewed id otherwise; the per-author minimum is then
-    aggregated partially before it shuffles.
+    A left semi-join keeps only the chosen authors' mentions before any shuffle; its build
+    side can only be the chosen ids (never the mentions), which adaptive execution broadcasts
+    when their measured size is small and otherwise shuffles, splitting a skewed id. The
+    per-author minimum is aggregated partially before it shuffles, and the chosen columns are
+    joined back onto that small result (the chosen subtree is computed once and reused).
     """
+    named = mentions(articles).join(chosen.select("id"), "id", "left_semi")
+    picked = _pick_pairs(named)
     rest = [c for c in chosen.columns if c != "id"]
-    named = mentions(articles).join(chosen, "id")
-    picked = named.groupBy("id", *rest).agg(F.min(F.struct("name", "org")).alias("p"))
-    return picked.select("id", F.col("p.name").alias("name"), F.col("p.org").alias("org"), *rest)
+    return picked.join(chosen, "id").select("id", "name", "org", *rest)
 
 
 def top_authors(articles: DataFrame) -> DataFrame:
@@ -145,6 +146,9 @@ def top_k_authors(articles: DataFrame, k: int = 10) -> DataFrame:
 
     Ranks are computed on the histogram of count values, which has at most one row per
     distinct count (far fewer than authors), so the global ordering never sees the authors.
+    The chosen authors are those at or above the smallest ranked count (a scalar subquery),
+    so they are a filtered aggregate like the flagship's winners, which the join to the
+    mentions keeps on its small side; ranks are joined on last, by count value.
     """
     counts = articles_per_author(articles)
     hist = counts.groupBy("n_articles").agg(F.count(F.lit(1)).alias("n_ids"))
@@ -154,8 +158,9 @@ def top_k_authors(articles: DataFrame, k: int = 10) -> DataFrame:
     ranked = hist.select(
         "n_articles", (F.coalesce(F.sum("n_ids").over(above), F.lit(0)) + 1).cast("int").alias("rank")
     ).where(F.col("rank") <= k)
-    chosen = counts.join(ranked, "n_articles").select("id", "n_articles", "rank")
-    return attach_pairs(articles, chosen)
+    lowest = ranked.select(F.min("n_articles")).scalar()
+    chosen = attach_pairs(articles, counts.where(F.col("n_articles") >= lowest))
+    return chosen.join(ranked, "n_articles").select("id", "name", "org", "n_articles", "rank")
 
 
 def semi_join_ids(articles: DataFrame, ids: DataFrame, id_col: str = "author_id") -> DataFrame:
