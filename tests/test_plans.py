@@ -69,3 +69,11 @@ def test_dump_lines_are_parsed_once(spark, sf_dir):
         text = plan_text(df, mode="extended")
         optimized = text.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
         assert optimized.count("from_json") == 1
+
+
+@pytest.mark.parametrize("job", [jobs.top_authors, jobs.top_k_authors,
+                                 jobs.top_authors_by_distinct_articles])
+def test_only_chosen_authors_are_broadcast(spark, sf_dir, job):
+    text = plan_text(job(spark, sf_dir), executed=True)
+    rows = [float(n) for n in re.findall(r"BroadcastQueryStage \(\d+\), Statistics\([^)]*rowCount=([\d.E+]+)", text)]
+    assert rows and max(rows) <= 50, rows
