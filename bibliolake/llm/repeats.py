@@ -1,22 +1,22 @@
 """Removal of long byte strings that occur more than once, by a depth-limited radix sort.
 
-Every string of ``LENGTH`` bytes contains a 40-byte anchor that depends on its content alone: the
-one with the smallest hash. The sort's first digit is that anchor, so only a few positions of each
-text take part. Later digits halve the range of strings around an anchor: all strings of a range
-share their common part (the digit) and lie in their joint extent. Where a digit is unique, none of
-the strings repeats, and the range is dropped. Where a whole extent recurs, all of them repeat. Only
-ranges between the two go on to the next pass, down to single strings of full length: the equal
-groups are then exactly the repeated strings.
+Every string of 200 bytes contains a 40-byte anchor that depends on its content alone: the one with
+the smallest hash. The sort's first digit is that anchor, so only a few positions of each text take
+part, each for the strings that share its anchor. Where the digit is unique, none of them repeats.
+Where their joint extent recurs, all of them do. The rest is settled with the bytes around the anchor:
+small groups by comparing their members, as radix sorts finish small buckets, and large ones by
+further digits. Each digit halves the range of strings and holds the part that they share, down to
+single strings of full length: the equal groups are then exactly the repeated strings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -25,7 +25,9 @@ from bibliolake.llm.corpus import read_table, written
 LENGTH, ANCHOR = 200, 40
 BLOCK = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
-SORTED = "text_id long, at int, n_bytes int, low int, high int, digit long, extent long, salt int"
+SMALL, FRAME = 32, 10_000
+SORTED = "text_id long, place long, digit long, extent long"
+WITH_BYTES = f"{SORTED}, first int, last int, around binary"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -47,14 +49,14 @@ def anchor_hashes(data: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all strings of ``length`` bytes in ``text``."""
-    data, places, hashes = np.frombuffer(text, np.uint8), [], []
-    for start in range(0, max(1, len(data) - length + 1), BLOCK):
-        block = data[start:start + BLOCK + length - 1]
-        if len(block) < length:
-            break
-        hashed = anchor_hashes(block)
+def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """Anchors of the strings of ``length`` bytes in ``text``: position, hash, least and most offset.
+
+    The offsets say how far before the anchor the strings begin that have it.
+    """
+    data, found = np.frombuffer(text, np.uint8), []
+    for start in range(0, len(data) - length + 1, BLOCK):
+        hashed = anchor_hashes(data[start:start + BLOCK + length - 1])
         # The leftmost of the smallest: the position breaks ties in the low half of the number.
         least = hashed & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashed), dtype=np.uint64)
         width, span = length - ANCHOR + 1, 1
@@ -62,116 +64,158 @@ def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
             least, span = np.minimum(least[:-span], least[span:]), 2 * span
         if span < width:
             least = np.minimum(least[:span - width], least[width - span:])
-        at = (least[np.flatnonzero(np.diff(least, prepend=~least[:1]))] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        places.append(at + start)
-        hashes.append(hashed[at])
-    if not places:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    at, first = np.unique(np.concatenate(places), return_index=True)
-    return at, np.concatenate(hashes)[first]
+        begins = np.flatnonzero(np.diff(least, prepend=~least[:1]))
+        ends = np.append(begins[1:], len(least)) - 1
+        at = (least[begins] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        found.append(np.stack([at + start, hashed[at].view(np.int64), at - ends, at - begins]))
+    if not found:
+        return (np.zeros(0, np.int64),) * 4
+    at, hashes, low, high = np.concatenate(found, axis=1)
+    new = np.flatnonzero(np.diff(at, prepend=-1))  # two blocks may share an anchor
+    return at[new], hashes[new], np.minimum.reduceat(low, new), np.maximum.reduceat(high, new)
 
 
-def first_digits(texts: DataFrame, length: int) -> DataFrame:
-    """One row for each anchor of ``texts (text_id, text, salt)``: its hash and its whole extent's."""
-    reach = length - ANCHOR
+def unpacked(place):
+    """Position, least and most offset of the number that holds them and, last, 12 bits of salt."""
+    return place >> 32, place >> 22 & 1023, place >> 12 & 1023
 
+
+def _unpacked(place: str) -> tuple[Column, ...]:
+    bits = lambda n: F.shiftright(place, n).bitwiseAND(F.lit(1023)).cast("int")
+    return F.shiftright(place, 32).cast("int"), bits(22), bits(12)
+
+
+def first_digits(texts: DataFrame, length: int) -> DataFrame:
+    """One row for each anchor of ``texts (text_id, text, salt)``: its hash and its extent's."""
     def digits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for text_id, text, salt in zip(batch.text_id, batch.text, batch.salt):
                 data = text.encode()
-                at, hashes = anchors(data, length)
-                starts, ends = np.maximum(0, at - reach), np.minimum(len(data), at + length)
-                extents = [xxh3_64_intdigest(data[s:e], seed=a - s)
-                           for s, e, a in zip(starts.tolist(), ends.tolist(), at.tolist())]
-                out.append(pd.DataFrame({
-                    "text_id": text_id, "at": at, "n_bytes": len(data), "low": 0, "high": reach,
-                    "digit": hashes.view(np.int64), "extent": np.array(extents, np.uint64).view(np.int64),
-                    "salt": salt}))
-                if len(out) == 1000:
-                    yield pd.concat(out)
-                    out = []
+                at, hashes, low, high = anchors(data, length)
+                extents = [xxh3_64_intdigest(data[s:e], seed=h) for s, e, h in zip(
+                    (at - high).tolist(), (at - low + length).tolist(), high.tolist())]
+                out.append((np.full(len(at), text_id), at << 32 | low << 22 | high << 12 | salt, hashes,
+                            np.array(extents, np.uint64).view(np.int64)))
             if out:
-                yield pd.concat(out)
+                yield pd.DataFrame(dict(zip(("text_id", "place", "digit", "extent"), map(np.concatenate, zip(*out)))))
 
     return texts.mapInPandas(digits, SORTED)
 
 
-def sifted(rows: DataFrame, extra: str = "") -> DataFrame:
-    """Sort rows by digit and extent, and mark what equals its neighbours.
+def by_digit(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, bool, bool]]:
+    """Frames of sorted rows, and whether their first and last digit may have more rows elsewhere.
 
-    Adds ``repeats`` (the extent recurs), ``goes_on`` (the digit recurs with another extent) and
-    ``edge`` (first or last of its sorted part, where one neighbour can't be seen). The parts are
-    ranges, so even a very common digit or extent spreads over several tasks.
+    Frames end where a digit ends, but for digits of many rows and for the sorted part's own ends.
+    """
+    held, begun = None, True
+    for batch in batches:
+        if not len(batch):
+            continue
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        digit = held.digit.to_numpy()
+        whole = int(np.searchsorted(digit, digit[-1]))
+        if whole or len(held) > FRAME:
+            cut = not whole
+            whole = whole or len(held)
+            yield held.iloc[:whole].reset_index(drop=True), begun, cut
+            held, begun = (None if cut else held.iloc[whole:]), cut
+    if held is not None and len(held):
+        yield held.reset_index(drop=True), begun, True
+
+
+def compared(frame: pd.DataFrame, begun: bool, cut: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row: the extent recurs; the digit recurs with another extent; a neighbour is unseen."""
+    digit, extent = frame.digit.to_numpy(), frame.extent.to_numpy()
+    same_digit = digit[1:] == digit[:-1]
+    same = same_digit & (extent[1:] == extent[:-1])
+    either = lambda x: np.append(False, x) | np.append(x, False)
+    edge = np.zeros(len(frame), bool)
+    edge[:1], edge[-1:] = begun, edge[-1:] | cut
+    return either(same), either(same_digit & ~same), edge
+
+
+def in_order(rows: DataFrame) -> DataFrame:
+    """Rows sorted in ranges, so that even a very common digit or extent spreads over several tasks."""
+    return rows.repartitionByRange("digit", "extent", "place").sortWithinPartitions("digit", "extent", "place")
+
+
+def settle(group: list, length: int) -> Iterator[tuple[int, int, int]]:
+    """``(text_id, start, end)`` of what the rows of one digit share pairwise, in whole strings."""
+    reach = length - ANCHOR
+    sides = []
+    for r in group:
+        at, low, high = unpacked(r.place)
+        before, after = r.around[:high], r.around[high:]
+        sides.append((at, max(low, r.first), min(high, r.last), len(before), len(after),
+                      int.from_bytes(before, "little") << 8 * (reach - len(before)),
+                      int.from_bytes(after, "big") << 8 * (length - len(after))))
+    for i, x in enumerate(sides):
+        for j in range(i):
+            y = sides[j]
+            before = min(x[3], y[3], reach - ((x[5] ^ y[5]).bit_length() + 7) // 8)
+            after = min(x[4], y[4], length - ((x[6] ^ y[6]).bit_length() + 7) // 8)
+            for row, (at, low, high, *_) in ((group[i], x), (group[j], y)):
+                least, most = max(low, length - after), min(high, before)
+                if least <= most:
+                    yield row.text_id, at - most, at - least + length
+
+
+def halves(row, length: int) -> Iterator[tuple]:
+    """The row's next digits, one for each half of its range that has strings of the row."""
+    at, low, high = unpacked(row.place)
+    middle = (row.first + row.last) // 2
+    for first, last in ((row.first, middle), (middle + 1, row.last)):
+        least, most = max(first, low), min(last, high)
+        if first <= last and least <= most:
+            shared = row.around[high - first:high - last + length] if first <= high else b""
+            extent = row.around[high - most:high - least + length]
+            yield (row.text_id, row.place, xxh3_64_intdigest(shared, seed=first),
+                   xxh3_64_intdigest(extent, seed=most), first, last, row.around)
+
+
+def sifted(rows: DataFrame, length: int) -> DataFrame:
+    """One pass over rows with the bytes around them.
+
+    Returns repeated spans (``start`` and ``end`` are set) and rows for the next pass. Single strings
+    at the end of a frame come back as they are, to be matched across frames.
     """
-    def mark(frame: pd.DataFrame, first: bool, last: bool) -> pd.DataFrame:
-        digit, extent = frame.digit.to_numpy(), frame.extent.to_numpy()
-        same_digit = digit[1:] == digit[:-1]
-        same = same_digit & (extent[1:] == extent[:-1])
-        differs = same_digit & ~same
-        pad = lambda x: (np.append(False, x), np.append(x, False))
-        before, after = pad(same)
-        other_before, other_after = pad(differs)
-        edge = np.zeros(len(frame), bool)
-        edge[:1], edge[-1:] = first, edge[-1:] | last
-        out = frame.assign(repeats=before | after, goes_on=other_before | other_after | edge, edge=edge)
-        out = out.iloc[0 if first else 1:len(out) if last else -1]
-        return out[out.repeats | out.goes_on]
-
     def sift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, first = None, True
-        for batch in batches:
-            if not len(batch):
-                continue
-            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            if len(held) > 2:
-                yield mark(held, first, False)
-                held, first = held.iloc[-2:], False
-        if held is not None:
-            yield mark(held, first, True)
-
-    return rows.repartitionByRange("digit", "extent", "salt").sortWithinPartitions(
-        "digit", "extent", "salt").mapInPandas(sift, f"{SORTED}{extra}, repeats boolean, goes_on boolean, edge boolean")
-
-
-def covered(marked: DataFrame, length: int) -> DataFrame:
-    """``text_id, start, end`` of the repeated extents."""
-    edges = marked.where("edge and not repeats").groupBy("digit", "extent").agg(
-        F.count("*").alias("n"), F.collect_list(F.struct("text_id", "at", "n_bytes", "low", "high")).alias("rows"))
-    met = edges.where("n > 1").select(F.explode("rows").alias("r")).select("r.*")
-    # An extent that recurs within one part may have one more copy at the edge of the next.
-    alone = marked.where("edge and not repeats").join(
-        marked.where("edge and repeats").select("digit", "extent").distinct(), ["digit", "extent"], "left_semi")
-    columns = ["text_id", "at", "n_bytes", "low", "high"]
-    found = marked.where("repeats").select(*columns).union(met.select(*columns)).union(alone.select(*columns))
-    return found.select(
-        "text_id", F.greatest(F.lit(0), F.col("at") - F.col("high")).alias("start"),
-        F.least("n_bytes", F.col("at") - F.col("low") + length).alias("end")).distinct()
-
-
-def _halved(length: int) -> Callable:
-    """The next digits of each row, for both halves of its range; rows carry the bytes around them."""
-    def halve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for r in batch.itertuples(index=False):
-                middle = (r.low + r.high) // 2
-                for low, high in ((r.low, middle), (middle + 1, r.high)):
-                    # Strings that would begin before the text or end after it don't exist.
-                    if low > high or max(low, r.at + length - r.n_bytes) > min(high, r.at):
-                        continue
-                    start, end = max(0, r.at - high), min(r.n_bytes, r.at - low + length)
-                    shared = r.around[r.at - low - r.offset:r.at - high + length - r.offset]
-                    extent = r.around[start - r.offset:end - r.offset]
-                    out.append((r.text_id, r.at, r.n_bytes, low, high, xxh3_64_intdigest(shared, seed=low),
-                                xxh3_64_intdigest(extent, seed=r.at - start), r.salt, start, extent))
-            frame = pd.DataFrame(out, columns=["text_id", "at", "n_bytes", "low", "high", "digit", "extent", "salt",
-                                               "offset", "around"])
+        for frame, begun, cut in by_digit(batches):
+            spans, following = [], []
+            repeats, goes_on, edge = compared(frame, begun, cut)
+            members = list(frame.itertuples(index=False))
+            starts = np.flatnonzero(np.diff(frame.digit.to_numpy(), prepend=~frame.digit.to_numpy()[:1])).tolist()
+            for a, b in zip(starts, [*starts[1:], len(frame)]):
+                whole = not (edge[a] or edge[b - 1])
+                if whole and b - a <= SMALL:
+                    spans += settle(members[a:b], length)
+                    continue
+                for i in range(a, b):
+                    row = members[i]
+                    at, low, high = unpacked(row.place)
+                    if repeats[i]:
+                        spans.append((row.text_id, at - min(high, row.last), at - max(low, row.first) + length))
+                    if row.first < row.last and (goes_on[i] or not whole):
+                        following += halves(row, length)
+                    elif row.first == row.last and edge[i]:
+                        following.append(tuple(row))
+            out = pd.DataFrame(following, columns=["text_id", "place", "digit", "extent", "first", "last", "around"])
             for c in ("digit", "extent"):
-                frame[c] = frame[c].to_numpy(np.uint64).view(np.int64)
-            yield frame
+                out[c] = np.array([x & (1 << 64) - 1 for x in out[c]], np.uint64).view(np.int64)
+            yield out.assign(start=-1, end=-1)
+            spans = sorted(set(spans))
+            yield pd.DataFrame({
+                "text_id": [x[0] for x in spans], "place": 0, "digit": 0, "extent": 0, "first": 0, "last": 0,
+                "around": None, "start": [x[1] for x in spans], "end": [x[2] for x in spans]})
+
+    return in_order(rows).mapInPandas(sift, f"{WITH_BYTES}, start int, end int")
 
-    return halve
+
+def met(edges: DataFrame) -> DataFrame:
+    """Rows at the ends of frames whose digit and extent also stand at the end of another."""
+    return edges.groupBy("digit", "extent").agg(F.collect_list(F.struct("text_id", "place")).alias("rows")).where(
+        F.size("rows") > 1).select(F.explode("rows").alias("r")).select("r.*")
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -180,26 +224,44 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``docs`` has ``text_id`` (a hash of the text), ``text`` and ``salt``, one row per document. Spans
     may overlap; texts without any have no row.
     """
+    if not 2 * ANCHOR <= length < ANCHOR + 1024:
+        raise ValueError(f"length must be from {2 * ANCHOR} to {ANCHOR + 1023}")
     long = docs.where(F.octet_length("text") >= length)
-    marked = written(sifted(written(first_digits(long, length), "anchors")), "digits-0")
-    found = [covered(marked, length)]
-    around = marked.where("goes_on").dropDuplicates(["text_id", "at"])
-    places = around.groupBy("text_id").agg(F.collect_list(F.struct(
-        "at", "n_bytes", "low", "high", "salt")).alias("places"))
-    texts = long.select("text_id", F.encode("text", "UTF-8").alias("data")).dropDuplicates(["text_id"])
-    offset = F.greatest(F.lit(0), F.col("at") - F.col("high"))
-    rows = texts.join(places, "text_id").select("text_id", "data", F.explode("places").alias("p")).select(
+
+    def first_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, begun, cut in by_digit(batches):
+            repeats, goes_on, edge = compared(frame, begun, cut)
+            keep = repeats | goes_on | edge
+            yield frame.assign(repeats=repeats, goes_on=goes_on | edge, edge=edge)[keep]
+
+    marked = written(in_order(written(first_digits(long, length), "anchors")).mapInPandas(
+        first_pass, f"{SORTED}, repeats boolean, goes_on boolean, edge boolean"), "repeated-anchors")
+    at, low, high = _unpacked("place")
+    extent = [(at - high).alias("start"), (at - low + length).alias("end")]
+    found = [marked.where("repeats").select("text_id", *extent),
+             met(marked.where("edge")).select("text_id", *extent)]
+
+    going = marked.where("goes_on").select("text_id", "digit", "extent", F.shiftleft(
+        F.shiftright("place", 12), 12).alias("place")).distinct()
+    places = going.groupBy("text_id").agg(F.collect_list(F.struct("place", "digit", "extent")).alias("places"))
+    texts = long.select("text_id", "text").dropDuplicates(["text_id"])
+    rows = texts.join(places, "text_id").select(
+        "text_id", F.encode("text", "UTF-8").alias("data"), F.explode("places").alias("p")).select(
         "text_id", "data", "p.*").select(
-        "text_id", "at", "n_bytes", "low", "high", "salt", offset.alias("offset"),
-        F.substring("data", offset + 1, F.lit(2 * length)).alias("around"))
-    rows = written(rows, "around")
-    carried = ", offset int, around binary"
-    for level in range(1, (length - ANCHOR).bit_length() + 1):
+        "text_id", "place", "digit", "extent", F.lit(0).alias("first"), F.lit(length - ANCHOR).alias("last"),
+        F.substring("data", at - high + 1, high - low + length).alias("around"))
+    for _ in range((length - ANCHOR).bit_length() + 1):
+        passed = written(sifted(rows, length), "digits")
+        found.append(passed.where("start >= 0").select("text_id", "start", "end"))
+        single = passed.where("start < 0 and first = last")
+        # A single string begins as far before its anchor as its range says.
+        alone = single.groupBy("digit", "extent").agg(
+            F.collect_set(F.struct("text_id", (at - F.col("first")).alias("start"))).alias("rows"))
+        found.append(alone.where(F.size("rows") > 1).select(F.explode("rows").alias("r")).select(
+            "r.text_id", "r.start", (F.col("r.start") + length).alias("end")))
+        rows = passed.where("start < 0 and first < last").drop("start", "end")
         if rows.isEmpty():
             break
-        marked = written(sifted(rows.mapInPandas(_halved(length), SORTED + carried), carried), f"digits-{level}")
-        found.append(covered(marked, length))
-        rows = marked.where("goes_on and low < high").drop("repeats", "goes_on", "edge")
     spans = found[0]
     for more in found[1:]:
         spans = spans.union(more)
@@ -225,7 +287,7 @@ def kept(data: bytes, removed: list[tuple[int, int]]) -> bytes:
 def _with_spans(docs: DataFrame, length: int) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     keyed = docs.withColumn("text_id", F.xxhash64(text))
-    salt = F.pmod(F.xxhash64("doc_id"), F.lit(1024)).cast("int")
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(4096)).cast("int")
     spans = repeated_spans(keyed.select("text_id", text.alias("text"), salt.alias("salt")), length)
     return keyed.join(written(spans, "spans"), "text_id", "left")
 
