@@ -174,6 +174,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: flo
     return out
 
 
+def clean(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` that contain no item of ``benchmark``. A null id is judged like any other."""
+    leaking = find_leaks(docs, benchmark, width, least).select(F.col("doc_id").alias("leaking")).distinct()
+    return docs.join(leaking, docs.doc_id.eqNullSafe(leaking.leaking), "left_anti")
+
+
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``benchmark`` items that the ``documents`` contain."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

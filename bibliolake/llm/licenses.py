@@ -9,8 +9,11 @@ chance of 0.81 to the power of 32, about one in 850; a complete one with less th
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from bibliolake.llm.corpus import read_table
 
@@ -33,20 +36,25 @@ NOTICES = [
 ]
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` where ``use`` refers to ``value`` many times, also from within other lambdas."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def shingles(text: Column) -> Column:
     """Hashes of the runs of five words, in order; words are letters and digits in lower case."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    return F.transform(
-        F.when(F.size(words) >= SHINGLE, F.sequence(F.lit(0), F.size(words) - SHINGLE)),
-        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)]))
+    return computed_once(words, lambda known: F.transform(
+        F.when(F.size(known) >= SHINGLE, F.sequence(F.lit(0), F.size(known) - SHINGLE)),
+        lambda i: F.xxhash64(*[F.get(known, i + k) for k in range(SHINGLE)])))
 
 
 def bands(hashes: Column) -> Column:
     """The smallest of the hashes under each of the band's orders, as structs ``(band, least)``."""
-    return F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.array_min(F.transform(hashes, lambda h, b=b: F.xxhash64(h, F.lit(b)))).alias("least"))
-        for b in range(BANDS)])
+    def least(band: int) -> Column:
+        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(band))))
+
+    return F.array(*[F.struct(F.lit(b).alias("band"), least(b).alias("least")) for b in range(BANDS)])
 
 
 def scan_notices(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> DataFrame:
@@ -54,7 +62,8 @@ def scan_notices(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Dat
 
     ``notices`` has ``license`` and ``notice``. Returns ``doc_id, license, containment, first_word``:
     the largest share of a notice's shingles found in one window, at least ``least``, and the first
-    word of the earliest such window. Notices and texts of fewer than five words match nothing, nor do
+    word of the earliest such window. Where notices differ in few words, as those of two versions of a
+    license do, only the one that fits best in its place counts. Notices and texts of fewer than five words match nothing, nor do
     nulls. Rows that share an id are reported together; a null id is one of them.
 
     Only windows that share a shingle with some notice can have a band in common with it, so the
@@ -75,8 +84,8 @@ def scan_notices(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Dat
 
     hashed = docs.select("doc_id", shingles(F.col("text")).alias("found")).where(
         F.arrays_overlap("found", wanted))
-    at = F.filter(F.sequence(F.lit(0), F.size("found") - 1),
-                  lambda i: F.array_contains(wanted, F.get(F.col("found"), i)))
+    at = computed_once(F.col("found"), lambda found: F.filter(
+        F.sequence(F.lit(0), F.size(found) - 1), lambda i: F.array_contains(wanted, F.get(found, i))))
     placed = hashed.select("doc_id", "found", at.alias("at")).select(
         "doc_id", "found", "at", F.explode(widths).alias("width"))
     half = (F.col("width") / 2).cast("int")
@@ -89,8 +98,12 @@ def scan_notices(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Dat
     templates = known.select("*", F.explode(bands(F.col("wanted"))).alias("key"))
     retrieved = keys.join(templates, ["width", "key"])
     share = F.size(F.array_intersect("wanted", "window")) / F.size("wanted")
-    return retrieved.withColumn("containment", share).where(F.col("containment") >= least).groupBy(
+    found = retrieved.withColumn("containment", share).where(F.col("containment") >= least).groupBy(
         "doc_id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
+    # One row for each notice at most, so these groups are small.
+    reach = max(r.width for r in rows)
+    near = Window.partitionBy("doc_id").orderBy("first_word").rangeBetween(-reach, reach)
+    return found.withColumn("best", F.max("containment").over(near)).where("containment = best").drop("best")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

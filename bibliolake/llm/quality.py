@@ -176,6 +176,17 @@ def score_quality(docs: DataFrame, model: Model) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def accepted(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs`` that score at least 0.5, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.map(shared.value.score).astype("float64")
+
+    return docs.where(score(F.coalesce("text", F.lit(""))) >= 0.5)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for each of the ``documents``, learned from ``labels``."""
     docs = read_table(spark, data_dir, "documents")

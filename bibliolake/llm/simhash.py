@@ -202,6 +202,17 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataF
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_of_each(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
+    """The row of ``docs`` with the smallest ``doc_id`` of each group of near duplicates.
+
+    Of several rows with that id, one stays. Rows with a null id all stay, as no group can name one.
+    """
+    groups = near_duplicates(docs.where("doc_id is not null"), words, distance)
+    chosen = groups.where("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(docs.where("doc_id is null")).select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of each of the ``documents``."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
