@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliolake.llm import decontamination, packing, quality, simhash
+from bibliolake.llm import decontamination, packing, quality, repeats, simhash
 from bibliolake.llm.corpus import read_table, written
 
 
@@ -24,6 +24,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return simhash.one_of_each(docs)
 
 
+def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Every document, without the passages of 200 bytes or more that occur elsewhere too."""
+    return repeats.without_repeats(docs)
+
+
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, nor one with other values in its template."""
     return decontamination.clean(docs, read_table(spark, data_dir, "benchmark"))
@@ -37,6 +42,7 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("quality classifier", drop_low_quality),
     ("SimHash near-dedup", drop_near_duplicates),
+    ("suffix-array dedup", cut_repeats),
     ("benchmark decontamination", drop_leaks),
     ("best-fit packing", pack),
 ]
