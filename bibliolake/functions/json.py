@@ -30,7 +30,10 @@ STRING_FIELDS = tuple(
     f.name for f in ARTICLE_SCHEMA.fields if isinstance(f.dataType, T.StringType)
 )
 _AUTHOR_STRINGS = ("org", "name")
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
 
 # A JSON string holding an optionally signed decimal integer ("\z": the very end, so a
 # trailing line terminator does not slip through as Java's "$" would let it).
@@ -71,6 +74,12 @@ def _wrapped(record: T.StructType) -> T.StructType:
     )
 
 
+# Reads any value that is an object, or a list of objects, for its syntax alone: no record has the field.
+_NO_FIELD = T.StructType([T.StructField("no such field", T.StringType())])
+_OBJECT = T.StructType([T.StructField("o", _NO_FIELD), T.StructField(CORRUPT, T.StringType())])
+_LISTED = T.StructType(
+    [T.StructField("o", T.ArrayType(T.ArrayType(_NO_FIELD))), T.StructField(CORRUPT, T.StringType())]
+)
 _STRICT_WRAPPED = _wrapped(_record_schema(lenient=False))
 _LENIENT_WRAPPED = _wrapped(_record_schema(lenient=True))
 
@@ -116,7 +125,17 @@ def parse_json_record(c, lenient: bool = False) -> Column:
     from it in a later ``select``), so Spark parses each line once instead of once per field.
     """
     text = F.concat(F.lit('{"a":['), _col(c), F.lit("\n]}"))
-    return F.from_json(text, _LENIENT_WRAPPED if lenient else _STRICT_WRAPPED, _OPTIONS)
+    parsed = F.from_json(text, _LENIENT_WRAPPED if lenient else _STRICT_WRAPPED, _OPTIONS)
+    return _if_well_formed(F.concat(F.lit('{"o":'), _col(c), F.lit("\n}")), _OBJECT, parsed)
+
+
+def _if_well_formed(text: Column, schema: T.StructType, parsed: Column) -> Column:
+    """``parsed``, or null if ``text`` (the same value in another wrapper) has a syntax error.
+
+    A value that closes its wrapper early would hide what follows it, since the parser stops at
+    the wrapper's end. It can't close a list and an object alike, so one of the two parses fails.
+    """
+    return F.when(F.from_json(text, schema, _OPTIONS).getField(CORRUPT).isNull(), parsed)
 
 
 def typed_fields(raw: Column, lenient: bool = False) -> tuple[Column, Column]:
@@ -188,7 +207,8 @@ def parse_json_array_file(c) -> Column:
     corrupt-record field. Feed it to :func:`typed_array`.
     """
     wrapped = F.concat(F.lit('{"a":'), _col(c), F.lit("\n}"))
-    return F.from_json(wrapped, _STRICT_WRAPPED, _OPTIONS)
+    listed = F.concat(F.lit('{"o":['), _col(c), F.lit("\n]}"))
+    return _if_well_formed(listed, _LISTED, F.from_json(wrapped, _STRICT_WRAPPED, _OPTIONS))
 
 
 def typed_array(raw: Column) -> tuple[Column, Column]:
@@ -204,15 +224,6 @@ def typed_array(raw: Column) -> tuple[Column, Column]:
     return articles, ok
 
 
-def parse_article(c, lenient: bool = False) -> tuple[Column, Column]:
-    """``(article struct, ok)`` for a column of JSON text, in one expression.
-
-    Convenient for a single use; in a pipeline prefer :func:`parse_json_record` in one
-    ``select`` and :func:`typed_article` in the next.
-    """
-    return typed_article(parse_json_record(c, lenient), lenient)
-
-
 def article_fields(parsed: Column, ok: Column | None = None) -> list[Column]:
     """The thirteen article columns from a parsed struct; all null where ``ok`` is false."""
     cols = []

@@ -23,7 +23,7 @@ def strip_leading_commas(c) -> Column:
 
 def mask_non_ascii(c) -> Column:
     """Replace each code point above U+007F with one question mark."""
-    return F.regexp_replace(_col(c), r"[^\x{0}-\x{7F}]", "?")
+    return F.regexp_replace(_col(c), r"[^\x00-\x7F]", "?")
 
 
 def is_frame_line(c) -> Column:

@@ -20,27 +20,23 @@ def dedupe_articles_by_id(articles: DataFrame) -> DataFrame:
 def find_duplicate_article_ids(articles: DataFrame) -> DataFrame:
     """``(id, n_rows, n_versions)`` for ids stored in two or more rows.
 
-    Only the id column shuffles to find repeated ids; whole rows are then read for those ids
-    alone (a semi-join, broadcast when the repeated ids are few) and their distinct versions
-    counted, comparing all thirteen columns including nested lists.
+    Versions are told apart by a digest of all thirteen columns, nested lists and nulls included, so
+    only ids and digests are shuffled, never whole rows.
     """
-    ids = articles.where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
-    repeated = ids.where(F.col("n_rows") >= 2)
-    rows = articles.join(repeated.select("id"), "id", "left_semi")
-    versions = rows.groupBy("id").agg(
-        F.count_distinct(F.struct(*[c for c in ARTICLE_COLUMNS if c != "id"])).alias("n_versions")
-    )
-    return repeated.join(versions, "id").select("id", "n_rows", "n_versions")
+    row = F.to_json(F.struct(*ARTICLE_COLUMNS), {"ignoreNullFields": "false"})
+    digests = articles.where(F.col("id").isNotNull()).select("id", F.sha2(row, 256).alias("digest"))
+    counts = digests.groupBy("id", "digest").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("id").agg(
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")).where(F.col("n_rows") >= 2)
 
 
 def merge_by_id(store: DataFrame, updates: DataFrame, order_cols: list[str]) -> DataFrame:
     """Upsert ``updates`` into ``store`` by id: one row per distinct non-null id.
 
     An id with any update takes the update that is greatest by ``order_cols``, whole; other ids
-    keep one of their stored rows. Both inputs are unioned and reduced in one aggregation with
-    ``max_by`` on a priority key, so the store shuffles once and no join is needed.
+    keep the greatest of their stored rows. Both inputs are unioned and reduced in one aggregation
+    on a priority key and then the row itself, so the store shuffles once, no join is needed and
+    the order in which rows arrive doesn't matter.
     """
     store_key = F.struct(
         F.lit(0).alias("_src"), *[F.lit(None).cast(updates.schema[c].dataType).alias(c) for c in order_cols]
@@ -51,7 +47,7 @@ def merge_by_id(store: DataFrame, updates: DataFrame, order_cols: list[str]) ->
         .unionByName(
             updates.where(F.col("id").isNotNull()).select("id", update_key.alias("_key"), row.alias("_row"))
         )
-    merged = both.groupBy("id").agg(F.max_by("_row", "_key").alias("_row"))
+    merged = both.groupBy("id").agg(F.max(F.struct("_key", "_row")).getField("_row").alias("_row"))
     return merged.select(*[F.col("_row").getField(c).alias(c) for c in ARTICLE_COLUMNS])
 
 

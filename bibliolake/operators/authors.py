@@ -96,34 +96,12 @@ def clean_author_table(articles: DataFrame) -> DataFrame:
     )
 
 
-def attach_pairs(articles: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Add ``name`` and ``org`` to chosen author ids (unique in ``chosen``), reading the strings
-    only for those ids.
-
-    A left semi-join keeps only the chosen authors' mentions before any shuffle; its build
-    side can only be the chosen ids (never the mentions), which adaptive execution broadcasts
-    when their measured size is small and otherwise shuffles, splitting a skewed id. The
-    per-author minimum is aggregated partially before it shuffles, and the chosen columns are
-    joined back onto that small result (the chosen subtree is computed once and reused).
-    """
-    named = mentions(articles).join(chosen.select("id"), "id", "left_semi")
-    picked = _pick_pairs(named)
-    rest = [c for c in chosen.columns if c != "id"]
-    return picked.join(chosen, "id").select("id", "name", "org", *rest)
-
-
 def top_authors(articles: DataFrame) -> DataFrame:
-    """Every author tied for the most mentions, with a real name and org pair and the count."""
-    winners = scalar_subquery_max(articles_per_author(articles))
-    return attach_pairs(articles, winners)
-
-
-def top_authors_single_scan(articles: DataFrame) -> DataFrame:
-    """:func:`top_authors` reading its input once: for inputs that are costly to produce.
+    """Every author tied for the most mentions, with a real name and org pair and the count.
 
-    When the articles come from parsing raw text, a second read would parse everything again.
-    Here one aggregation computes every author's count and smallest pair, and the scalar
-    maximum reuses that aggregation's shuffle, so the input is read and parsed once.
+    One aggregation finds every author's count and smallest pair. It collapses an author's mentions
+    within each task, so what is shuffled has one row for each author and task, however frequent the
+    author. The scalar maximum reuses that shuffle, so the input is read once.
     """
     return scalar_subquery_max(author_table(articles), share_input=True)
 
@@ -132,13 +110,15 @@ def top_authors_by_distinct_articles(articles: DataFrame) -> DataFrame:
     """Authors tied for the most distinct article ids, whatever the repeats in their lists.
 
     The distinct step groups by ``(author, article)``, which spreads a frequent author over
-    many tasks; the count per author then aggregates partially before its shuffle.
+    many tasks; the count per author then aggregates partially before its shuffle. Names come
+    from the author table, which has one row for each author.
     """
     pairs = articles.select(
         F.col("id").alias("article_id"), F.explode("authors.id").alias("id")
     ).where(F.col("id").isNotNull() & F.col("article_id").isNotNull())
     counts = pairs.distinct().groupBy("id").agg(F.count(F.lit(1)).alias("n_articles"))
-    return attach_pairs(articles, scalar_subquery_max(counts))
+    names = author_table(articles).select("id", "name", "org")
+    return scalar_subquery_max(counts).join(names, "id").select("id", "name", "org", "n_articles")
 
 
 def top_k_authors(articles: DataFrame, k: int = 10) -> DataFrame:
@@ -146,9 +126,8 @@ def top_k_authors(articles: DataFrame, k: int = 10) -> DataFrame:
 
     Ranks are computed on the histogram of count values, which has at most one row per
     distinct count (far fewer than authors), so the global ordering never sees the authors.
-    The chosen authors are those at or above the smallest ranked count (a scalar subquery),
-    so they are a filtered aggregate like the flagship's winners, which the join to the
-    mentions keeps on its small side; ranks are joined on last, by count value.
+    The chosen authors are the rows of the author table at or above the smallest ranked count (a
+    scalar subquery); ranks are joined on last, by count value.
     """
     counts = articles_per_author(articles)
     hist = counts.groupBy("n_articles").agg(F.count(F.lit(1)).alias("n_ids"))
@@ -159,7 +138,7 @@ def top_k_authors(articles: DataFrame, k: int = 10) -> DataFrame:
         "n_articles", (F.coalesce(F.sum("n_ids").over(above), F.lit(0)) + 1).cast("int").alias("rank")
     ).where(F.col("rank") <= k)
     lowest = ranked.select(F.min("n_articles")).scalar()
-    chosen = attach_pairs(articles, counts.where(F.col("n_articles") >= lowest))
+    chosen = author_table(articles).where(F.col("n_articles") >= lowest)
     return chosen.join(ranked, "n_articles").select("id", "name", "org", "n_articles", "rank")
 
 

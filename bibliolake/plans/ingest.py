@@ -11,14 +11,12 @@ the first record bare and every later one led by a comma. Each line is repaired
    types, else rejected. Unknown fields are dropped, missing ones are null.
 
 No line depends on another, so the work is one map stage over the input splits with no
-shuffle (only a small input arriving in very few splits is first spread over the cores).
+shuffle.
 Frame, blank, accepted and rejected lines partition the input.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +30,7 @@ from bibliolake.functions.text import (
 )
 from bibliolake.operators.reshape import normalize_article
 from bibliolake.schema import ARTICLE_COLUMNS
+from bibliolake.session import written_once
 from bibliolake.sources.sinks import write_jsonl, write_parquet
 
 FRAME, BLANK, ACCEPTED, REJECTED = "frame", "blank", "accepted", "rejected"
@@ -46,32 +45,6 @@ def drop_frame_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_frame_line(drop_trailing_cr(F.col("value"))))
 
 
-# Inputs in at most this many splits (a few GB) may be spread before parsing; larger ones
-# already keep many cores busy, and shuffling them would cost more than it gains.
-SPREAD_MAX_SPLITS = 16
-
-
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread a small batch of lines over the cores before the CPU-bound parse.
-
-    A small dump stored in one or two Parquet row groups would otherwise be parsed by one or
-    two tasks. Only an input in a handful of splits (at most ``SPREAD_MAX_SPLITS``, and fewer
-    than a quarter of the cores) is spread, so a large input is never shuffled; streams are
-    left alone.
-    """
-    if lines.isStreaming:
-        return lines
-    try:
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        splits = lines.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        # Sessions without an RDD view (Spark Connect) keep the input's own splits.
-        return lines
-    if splits <= SPREAD_MAX_SPLITS and splits < max(2, cores // 4):
-        return lines.repartition(cores)
-    return lines
-
-
 def _typed_lines(lines: DataFrame, lenient: bool, mask: bool) -> DataFrame:
     """Lines with ``_kind`` (frame, blank or null), ``_article`` and ``_ok``.
 
@@ -82,7 +55,7 @@ def _typed_lines(lines: DataFrame, lenient: bool, mask: bool) -> DataFrame:
     text = drop_trailing_cr(mask_non_ascii(raw) if mask else raw)
     body = strip_leading_commas(text)
     kind = F.when(is_frame_line(text), F.lit(FRAME)).when(is_blank_line(text), F.lit(BLANK))
-    staged = spread_lines(lines).select(
+    staged = lines.select(
         *lines.columns, kind.alias("_kind"), parse_json_record(body, lenient=lenient).alias("_raw"),
     )
     article, ok = typed_article(F.col("_raw"), lenient=lenient)
@@ -158,30 +131,24 @@ def _ingest(lines: DataFrame, write, out_path: str, rejects_path: str | None, mo
             fail_fast: bool, zero_fill: bool, mask: bool = False) -> None:
     """Parse once and feed both sinks.
 
-    The parsed lines are persisted (memory, then local disk) with the raw text kept only for
-    rejected lines, so the large raw records are parsed once and never stored twice; a lost
-    executor's blocks are recomputed from the input.
+    The parsed lines are written once to the shared work folder, with the raw text kept only for
+    rejected lines, and both sinks read them from there.
     """
     classified = classify_lines(lines, mask=mask)
     keep = [
         F.when(F.col("kind") == REJECTED, F.col(c)).alias(c) if c == "value" else F.col(c)
         for c in lines.columns
     ]
-    # Persisted before any filter on ``kind``, so the filters below read the cached parse.
-    slim = classified.select(*keep, "kind", *ARTICLE_COLUMNS)
-    slim.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if fail_fast:
-            _fail_fast(slim)
-        articles = slim.where(F.col("kind") == ACCEPTED).select(*ARTICLE_COLUMNS)
-        if zero_fill:
-            articles = normalize_article(articles)
-        write(articles, out_path, mode)
-        if rejects_path is not None:
-            rejects = slim.where(F.col("kind") == REJECTED).select(*lines.columns)
-            write_parquet(rejects, rejects_path, mode)
-    finally:
-        slim.unpersist()
+    slim = written_once(classified.select(*keep, "kind", *ARTICLE_COLUMNS), "parsed-lines")
+    if fail_fast:
+        _fail_fast(slim)
+    articles = slim.where(F.col("kind") == ACCEPTED).select(*ARTICLE_COLUMNS)
+    if zero_fill:
+        articles = normalize_article(articles)
+    write(articles, out_path, mode)
+    if rejects_path is not None:
+        rejects = slim.where(F.col("kind") == REJECTED).select(*lines.columns)
+        write_parquet(rejects, rejects_path, mode)
 
 
 def repair_dump_to_jsonl(lines: DataFrame, out_path: str, rejects_path: str | None = None,

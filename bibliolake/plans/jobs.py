@@ -23,7 +23,7 @@ from bibliolake.plans import ingest as IN
 from bibliolake.plans import modes as MO
 from bibliolake.plans import sql as SQ
 from bibliolake.schema import ARTICLE_SCHEMA, AUTHOR_IDS_SCHEMA
-from bibliolake.session import work_path
+from bibliolake.session import work_path, written_once
 from bibliolake.sources import files as FI
 from bibliolake.sources import sinks as SI
 from bibliolake.sources.tables import read_articles, read_card_responses, read_dump_lines, table_path
@@ -271,6 +271,7 @@ def export_author_cards(spark: SparkSession, data_dir: str, out_path: str | None
                         mode: str = "overwrite") -> DataFrame:
     """Write one card per author id as UTF-8 text, one per line; return the ``(id, card)`` rows."""
     cards = CA.author_cards_with_counts(_arts(spark, data_dir))
+    cards = written_once(cards, "author-cards-rows")
     out_path = out_path or work_path(spark, "author-cards")
     SI.write_text(cards, "card", out_path, mode)
     return cards
@@ -280,6 +281,7 @@ def export_author_cards_with_responses(spark: SparkSession, data_dir: str, out_p
                                        mode: str = "overwrite") -> DataFrame:
     """Write each author's stored response or zero-count card, one per line; return the rows."""
     cards = CA.author_cards_or_responses(_arts(spark, data_dir), read_card_responses(spark, data_dir))
+    cards = written_once(cards, "author-cards-or-responses-rows")
     out_path = out_path or work_path(spark, "author-cards-or-responses")
     SI.write_text(cards, "card", out_path, mode)
     return cards
@@ -351,7 +353,7 @@ def convert_dump_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | N
 def top_authors_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors tied for the most mentions among the dump's accepted records (parsed once)."""
     accepted = IN.accepted_articles(read_dump_lines(spark, data_dir)).select("authors")
-    return AU.top_authors_single_scan(accepted)
+    return AU.top_authors(accepted)
 
 
 # --- stores and surfaces --------------------------------------------------------------------

@@ -16,28 +16,9 @@ MENTION_IDS_VIEW = "author_mention_ids"
 SELECT_MENTIONS = f"SELECT id, name, org FROM {MENTIONS_VIEW}"
 
 # Authors tied for the most mentions, with the smallest name and the smallest org taken
-# independently; the maximum is an uncorrelated scalar subquery over the same counts. Counting
-# uses the id-only view, so the store reads only the nested author id for it.
-TOP_AUTHORS_SPARK_SQL = f"""
-WITH counts AS (
-  SELECT id, COUNT(*) AS n_articles
-  FROM {MENTION_IDS_VIEW}
-  WHERE id IS NOT NULL
-  GROUP BY id
-),
-winners AS (
-  SELECT id, n_articles FROM counts
-  WHERE n_articles = (SELECT MAX(n_articles) FROM counts)
-)
-SELECT m.id, MIN(m.name) AS name, MIN(m.org) AS org, w.n_articles
-FROM {MENTIONS_VIEW} m JOIN winners w ON m.id = w.id
-GROUP BY m.id, w.n_articles
-"""
-
-# The same winners reading the mentions once, for row stores where every read is a full parse.
-# The maximum is taken over a struct of all columns, so the subquery reuses the aggregation's
+# independently, in one pass over the mentions. The maximum is taken over a struct of all columns, so the subquery reuses the aggregation's
 # shuffle instead of being pruned to a count and re-reading the input.
-TOP_AUTHORS_SINGLE_SCAN_SPARK_SQL = f"""
+TOP_AUTHORS_SPARK_SQL = f"""
 WITH agg AS (
   SELECT id, MIN(name) AS name, MIN(org) AS org, COUNT(*) AS n_articles
   FROM {MENTIONS_VIEW}
@@ -78,15 +59,10 @@ def sql_over_views(spark: SparkSession, articles: DataFrame) -> DataFrame:
     return spark.sql(SELECT_MENTIONS)
 
 
-def top_authors_sql(spark: SparkSession, articles: DataFrame, single_scan: bool = False) -> DataFrame:
-    """The flagship in SQL: tied winners with independent minimum name and org.
-
-    By default counting reads only the nested author ids and the strings are read for the
-    winners alone (best for Parquet). ``single_scan`` reads the mentions once (best for JSON,
-    where every read parses whole records).
-    """
+def top_authors_sql(spark: SparkSession, articles: DataFrame) -> DataFrame:
+    """The most mentioned authors in SQL: tied winners with independent minimum name and org."""
     register_mentions(articles)
-    return spark.sql(TOP_AUTHORS_SINGLE_SCAN_SPARK_SQL if single_scan else TOP_AUTHORS_SPARK_SQL)
+    return spark.sql(TOP_AUTHORS_SPARK_SQL)
 
 
 def tied_authors_sql(spark: SparkSession, articles: DataFrame) -> DataFrame:

@@ -49,7 +49,6 @@ AUTHOR_IDS_SCHEMA = T.StructType(
         ),
     ]
 )
-AUTHORS_SCHEMA = T.StructType([T.StructField("authors", T.ArrayType(AUTHOR_TYPE))])
 
 # One raw line of a dump file, as delivered.
 DUMP_LINE_SCHEMA = T.StructType(
@@ -64,8 +63,3 @@ DUMP_LINE_SCHEMA = T.StructType(
 CARD_RESPONSE_SCHEMA = T.StructType(
     [T.StructField("author_id", T.LongType()), T.StructField("response", T.StringType())]
 )
-
-
-def select_articles(df):
-    """Project a DataFrame onto the article columns, in schema order."""
-    return df.select(*ARTICLE_COLUMNS)

@@ -118,7 +118,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     still reads its splits in order. Within a split, a line's position is its offset from the
     split's first row id; across splits, a small table with one row per split gives each
     split's first line number by a running sum, and is joined back on the split. No task ever
-    holds a whole file, and the split table is small enough to broadcast at run time.
+    holds a whole file. The split table has one row per split, so it is broadcast and the text
+    itself is never shuffled.
     """
     pos = lines.withColumn("_pos", F.monotonically_increasing_id())
     splits = pos.groupBy("_file_path", "_block_start").agg(
@@ -131,7 +132,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         "_file_path", "_block_start", "_first_pos",
         F.coalesce(F.sum("_n_lines").over(earlier), F.lit(0)).alias("_lines_before"),
     )
-    numbered = pos.join(splits, ["_file_path", "_block_start"])
+    numbered = pos.join(F.broadcast(splits), ["_file_path", "_block_start"])
     line_no = (F.col("_lines_before") + (F.col("_pos") - F.col("_first_pos")) + 1).cast("int")
     out = [c for c in lines.columns if not c.startswith("_")]
     return numbered.select(*out, line_no.alias("line_no"))

@@ -106,14 +106,6 @@ def _numbered_rejects_sink(stream: DataFrame, rejects_path: str, checkpoint: str
     return w.start()
 
 
-def stream_rejected_lines(spark: SparkSession, source_dir: str, rejects_path: str,
-                          checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
-    """Append rejected lines of new dump files to their own sink and checkpoint."""
-    lines = read_dump_stream(spark, source_dir, "lines", max_files_per_trigger)
-    rejected = rejected_lines(lines)
-    _run(_file_sink(rejected, rejects_path, f"{checkpoint_dir}/rejects", True))
-
-
 def _changelog_sink(agg: DataFrame, table_dir: str, checkpoint: str) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
@@ -205,7 +197,9 @@ def stream_article_count(spark: SparkSession, source_dir: str, table_dir: str, c
         F.count(F.lit(1)).alias("n_articles")
     )
     _run(_changelog_sink(agg, table_dir, f"{checkpoint_dir}/count"))
-    return read_latest(spark, table_dir, [], agg.schema, snapshot_dir)
+    # Before any batch has been written there is no row to read, and nothing has been counted.
+    return read_latest(spark, table_dir, [], agg.schema, snapshot_dir).agg(
+        F.coalesce(F.max("n_articles"), F.lit(0)).alias("n_articles"))
 
 
 def _mentions_stream(spark, source_dir, max_files_per_trigger):

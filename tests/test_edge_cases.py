@@ -16,6 +16,7 @@ from bibliolake.plans import ingest as IN
 from bibliolake.plans import sql as SQ
 from bibliolake.schema import ARTICLE_COLUMNS, ARTICLE_SCHEMA, DUMP_LINE_SCHEMA
 from bibliolake.sources import files as FI
+from bibliolake.sources.tables import read_articles
 
 
 def articles(spark, rows):
@@ -65,8 +66,6 @@ def test_ties_and_pair_choice(spark, ties):
     sql = {tuple(r) for r in SQ.top_authors_sql(spark, ties).collect()}
     assert sql == {(10, "Ann", "Alpha", 2), (20, "Bo", None, 2), (30, "Cy", "X", 2)}
     assert {tuple(r) for r in SQ.top_authors_sql(spark, ties).collect()} == sql
-    assert {tuple(r) for r in SQ.top_authors_sql(spark, ties, single_scan=True).collect()} == sql
-    assert {tuple(r) for r in AU.top_authors_single_scan(ties).collect()} == api
     assert {tuple(r) for r in SQ.tied_authors_sql(spark, ties).collect()} == {(10, 2), (20, 2), (30, 2)}
 
 
@@ -300,3 +299,30 @@ def test_cards(spark):
         FC.author_card(F.col("n"), F.lit(None)).alias("c")
     ).first().c
     assert "\n" not in ctrl and json.loads(ctrl)["name"] == "a\nb\x01"
+
+
+# Made-up damaged records: text that closes its own wrapper, and JSON dialects.
+NOT_ONE_OBJECT = [
+    '{"id":2,"title":"x"}]}', '{"id":3,"title":"x"}]} trailing garbage', '{"id":5}],"b":[1',
+    '{"id":7}],"a":[{"id":8}', "{'id':4,'title':'x'}", '{"id":6,"x":NaN}', '{"id":9}}', '{"id":9}},"b":{"c":1',
+]
+
+
+def test_only_one_whole_object_is_a_record(spark, tmp_path):
+    lines = spark.createDataFrame(
+        [(i, "f", i, t) for i, t in enumerate([*NOT_ONE_OBJECT, '{"id":1,"title":"kept"}'])],
+        "line_id long, file_name string, line_no int, value string")
+    for lenient in (False, True):
+        assert [r.title for r in IN.accepted_articles(lines, lenient=lenient).collect()] == ["kept"]
+    for i, text in enumerate(['[{"id":1}]} junk', "[{'id':2}]", '[{"id":3}]}, "b":[1', '[{"id":4}]']):
+        (tmp_path / f"{i}.json").write_text(text)
+    assert sorted((r.file_name, r.id) for r in FI.scan_json_array(spark, str(tmp_path)).collect()) == [
+        ("0.json", None), ("1.json", None), ("2.json", None), ("3.json", 4)]
+
+
+def test_merge_does_not_depend_on_the_order_of_rows(spark, odd_dir):
+    store = read_articles(spark, odd_dir)
+    updates = store.where("false").withColumn("line_id", F.lit(1))
+    merged = [sorted(map(repr, AR.merge_by_id(s, updates, ["line_id"]).collect()))
+              for s in (store.repartition(5), store.orderBy(F.desc("title")))]
+    assert merged[0] == merged[1]

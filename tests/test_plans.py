@@ -11,6 +11,7 @@ import pytest
 
 from bibliolake.plans import ingest as IN
 from bibliolake.plans import jobs
+from bibliolake.sources.files import scan_dump_lines
 from bibliolake.sources.tables import read_dump_lines
 
 ID_ONLY = "struct<authors:array<struct<id:bigint>>>"
@@ -37,12 +38,29 @@ def test_counting_reads_only_nested_ids(spark, sf_dir, job):
     assert schemas and all(s == ID_ONLY for s in schemas), schemas
 
 
-def test_flagship_counts_ids_and_reuses_the_count(spark, sf_dir):
-    for job in (jobs.top_authors, jobs.top_authors_sql):
-        text = plan_text(job(spark, sf_dir), executed=True)
-        schemas = read_schemas(text)
-        assert ID_ONLY in schemas
-        assert "ReusedExchange" in text
+@pytest.mark.parametrize("job", [jobs.top_authors, jobs.top_authors_sql, jobs.top_k_authors,
+                                 jobs.top_authors_by_distinct_articles])
+def test_names_are_aggregated_before_they_are_shuffled(spark, sf_dir, job):
+    """With joins that can't be broadcast when planned, no mention is shuffled with its strings."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    try:
+        text = plan_text(job(spark, sf_dir), mode="simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = text.splitlines()
+    for line, below in zip(lines, lines[1:]):
+        assert not ("Exchange hashpartitioning(id#" in line and re.search("Generate|Project", below)), line
+
+
+def test_building_an_ingest_plan_runs_no_job(spark, tmp_path):
+    (tmp_path / "dump.json").write_text('[\n{"id":1}\n,{"id":2}\n]\n')
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "only plans")
+    IN.accepted_articles(scan_dump_lines(spark, str(tmp_path)))
+    started = tracker.getJobIdsForGroup("planning")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not list(started)
 
 
 def _batch_jobs():
@@ -68,12 +86,4 @@ def test_dump_lines_are_parsed_once(spark, sf_dir):
                IN.parse_article_json(lines), IN.parse_article_json(lines, lenient=True)):
         text = plan_text(df, mode="extended")
         optimized = text.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
-        assert optimized.count("from_json") == 1
-
-
-@pytest.mark.parametrize("job", [jobs.top_authors, jobs.top_k_authors,
-                                 jobs.top_authors_by_distinct_articles])
-def test_only_chosen_authors_are_broadcast(spark, sf_dir, job):
-    text = plan_text(job(spark, sf_dir), executed=True)
-    rows = [float(n) for n in re.findall(r"BroadcastQueryStage \(\d+\), Statistics\([^)]*rowCount=([\d.E+]+)", text)]
-    assert rows and max(rows) <= 50, rows
+        assert optimized.count("from_json") == 2  # the record, and its syntax
