@@ -115,7 +115,7 @@ class Shard:
         return [(-score, row) for score, _, row in found]
 
 
-def search(docs: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 32_768, block: int = 16,
+def search(docs: DataFrame, queries: DataFrame, k: int = 10, shard_postings: int = 2_000_000, block: int = 16,
            query_block: int = 8192) -> DataFrame:
     """The ``k`` best rows of ``docs (doc_id, text)`` for each row of ``queries (query_id, text)``.
 
@@ -123,10 +123,11 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 3
     query counts once. Only rows that share a term with the query are returned, so null and empty
     texts neither find nor are found. Rows without an id are left out. Scores are rounded to six digits.
 
-    Queries visit the shards in blocks of ``query_block``, which bounds what each task holds.
+    Shards hold about ``shard_postings`` distinct terms of documents, and queries visit them in blocks of
+    ``query_block``, which bounds what each task holds.
     """
     index = written(counted(docs.where("doc_id is not null")), "terms")
-    n, mean = index.agg(F.count("*"), F.avg("length")).first()
+    n, mean, postings = index.agg(F.count("*"), F.avg("length"), F.sum(F.size("terms"))).first()
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -142,7 +143,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 3
         F.sort_array(F.collect_list(F.struct("term", idf.cast("float").alias("idf")))).alias("q")).select(
         "query_id", F.col("q.term").alias("terms"), F.col("q.idf").alias("idf")), "weighted-queries")
 
-    shards = max(1, -(-n // shard_rows))
+    shards = max(1, -(-(postings or 0) // shard_postings))
     dealt = written(index.repartition(shards), "shards")
     parts = max(1, -(-weighted.count() // query_block))
     best = None

@@ -101,12 +101,13 @@ def test_token_counts_equal_the_library(spark, docs, empty):
     # Made-up strings that mix scripts, white space and special strings.
     parts = [*"abtheing 'sST\n\t.,!<|>09éßİΣςΑ中字😀\u0085\x1c​_٣", "<|endoftext|>", "'ll", " the"]
     texts = ["".join(pick.choices(parts, k=pick.randrange(15))) for _ in range(400)]
-    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").union(docs.select("doc_id", "text"))
-    assert all(r.n_tokens == count(r.text or "") for r in prefix_tokens.count_tokens(made, definition).join(
-        made, "doc_id").where("doc_id < 0 or text is not null").dropDuplicates(["doc_id"]).collect() if r.doc_id and r.doc_id > 40)
+    made = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.n_tokens for r in prefix_tokens.count_tokens(made, definition).collect()}
+    assert got == {1000 + i: count(t) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.n_tokens for r in prefix_tokens.count_tokens(docs, definition).collect()} == {
+        r.doc_id: count(r.text or "") for r in docs.collect()}
     assert prefix_tokens.count_tokens(empty, definition).count() == 0
-    for text, cut in zip(texts, prefix_tokens.truncated(made.where("doc_id > 40"), definition, 3).collect()):
-        assert count(cut.text) <= 3
+    assert all(count(r.text) <= 3 for r in prefix_tokens.truncated(made, definition, 3).collect())
 
 
 def test_prefix_tables_answer_budgets():
@@ -243,7 +244,7 @@ def test_search_equals_scoring_every_row(spark, docs, empty, rows):
     table = docs.select("doc_id", "text").where("doc_id is not null").dropDuplicates(["doc_id"])
     queries = table.where("doc_id % 4 = 1").withColumnRenamed("doc_id", "query_id")
     got: dict[int, list] = {}
-    for r in search.search(table, queries, k=3, shard_rows=10, block=2).orderBy("query_id", "rank").collect():
+    for r in search.search(table, queries, k=3, shard_postings=300, block=2).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((round(r.score, 3), r.doc_id))
     texts = {r[0]: Counter((r[1] or "").lower().split()) for r in rows if r[0] is not None}
     frequency, log = Counter(t for c in texts.values() for t in c), search.np.log
