@@ -3,6 +3,7 @@
     python -m bibliolake top_authors /data/folder --local 8      # show the result
     python -m bibliolake author_table /data/folder --out /out/authors --format parquet
     python -m bibliolake top_k_authors /data/folder --arg k=25
+    python -m bibliolake load_dump_files /landing/dumps --arg out_dir=/store   # raw files to a store
     python -m bibliolake --list                                  # every job, one line each
     spark-submit --py-files bibliolake.zip bibliolake/__main__.py top_k_authors /data/folder
 
@@ -42,19 +43,19 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:36} {doc[0] if doc else ''}")
         return 0
     parser.add_argument("job", choices=job_names())
-    parser.add_argument("data_dir", help="folder holding articles, dump_lines, card_responses")
+    parser.add_argument("data_dir", help="folder of the tables, or of raw dump files for load_dump_files")
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", choices=("parquet", "json"), default="parquet")
     parser.add_argument("--mode", default="errorifexists", help="save mode for --out")
     parser.add_argument("--local", type=int, help="start a local session with this many cores")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
     parser.add_argument("--arg", action="append", default=[], metavar="NAME=VALUE",
-                        help="a job parameter, such as k=25 for top_k_authors (integers)")
+                        help="a job parameter, such as k=25 for top_k_authors or out_dir=/store")
     args = parser.parse_args(argv)
     params = {}
     for item in args.arg:
         name, _, value = item.partition("=")
-        params[name] = int(value)
+        params[name] = int(value) if value.lstrip("-").isdigit() else value
 
     if args.local:
         from bibliolake.session import build_session

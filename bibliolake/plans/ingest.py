@@ -28,8 +28,9 @@ from bibliolake.functions.text import (
     mask_non_ascii,
     strip_leading_commas,
 )
-from bibliolake.operators.reshape import normalize_article
-from bibliolake.schema import ARTICLE_COLUMNS
+from bibliolake.operators.authors import dedupe_authors
+from bibliolake.operators.reshape import article_author_edges, normalize_article
+from bibliolake.schema import ARTICLE_COLUMNS, ARTICLE_SCHEMA
 from bibliolake.session import written_once
 from bibliolake.sources.sinks import write_jsonl, write_parquet
 
@@ -168,6 +169,28 @@ def convert_dump_to_parquet(lines: DataFrame, out_path: str, rejects_path: str |
     _ingest(lines, write_parquet, out_path, rejects_path, mode, fail_fast, zero_fill=False)
 
 
+def build_store(lines: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+    """Fill a whole store from dump lines with ``file_name`` and ``line_no``, as four Parquet tables.
+
+    ``articles`` has one row for each id: the record of its last line, by file name and then line.
+    ``article_authors`` (article_id, author_id) and ``authors`` (id, name, org) are those of the stored
+    articles. ``rejects`` has every line that is no valid record or has no id. The same files give the
+    same tables again. Tables that exist stay unless ``mode`` says otherwise.
+    """
+    classified = classify_lines(lines)
+    usable = (F.col("kind") == ACCEPTED) & F.col("id").isNotNull()
+    record = F.when(usable, F.struct(*ARTICLE_COLUMNS))
+    parsed = written_once(classified.where(F.col("kind").isin(ACCEPTED, REJECTED)).select(
+        "file_name", "line_no", F.when(~usable, F.col("value")).alias("value"), record.alias("record")), "parsed-lines")
+    last = parsed.where("record is not null").groupBy("record.id").agg(
+        F.max_by("record", F.struct("file_name", "line_no")).alias("record"))
+    write_parquet(last.select("record.*"), f"{out_dir}/articles", mode)
+    articles = lines.sparkSession.read.schema(ARTICLE_SCHEMA).parquet(f"{out_dir}/articles")
+    write_parquet(article_author_edges(articles), f"{out_dir}/article_authors", mode)
+    write_parquet(dedupe_authors(articles), f"{out_dir}/authors", mode)
+    write_parquet(parsed.where("record is null").select("file_name", "line_no", "value"), f"{out_dir}/rejects", mode)
+
+
 def parse_dump_ascii(lines: DataFrame) -> DataFrame:
     """Zero-filled articles parsed after masking every raw non-ASCII character as ``?``."""
     return normalize_article(accepted_articles(lines, mask=True))

@@ -18,6 +18,7 @@ from bibliolake.operators import articles as AR
 from bibliolake.operators import authors as AU
 from bibliolake.operators import cards as CA
 from bibliolake.operators import counts as CO
+from bibliolake.operators import networks as NE
 from bibliolake.operators import reshape as RS
 from bibliolake.plans import ingest as IN
 from bibliolake.plans import modes as MO
@@ -240,6 +241,28 @@ def split_articles_to_tables(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(f"{out_dir}/article_authors")
 
 
+# --- networks -------------------------------------------------------------------------------
+
+def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct articles, citations, h-index and active years of every author."""
+    return NE.author_profiles(_arts(spark, data_dir))
+
+
+def coauthor_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which authors have written together, and on how many articles."""
+    return NE.coauthor_network(_arts(spark, data_dir))
+
+
+def related_articles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The articles most often cited together with each stored article."""
+    return NE.related_articles(_arts(spark, data_dir), k)
+
+
+def rank_articles_by_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored article's standing in the citation network (PageRank)."""
+    return NE.rank_articles_by_influence(_arts(spark, data_dir))
+
+
 # --- cards ----------------------------------------------------------------------------------
 
 def clean_author_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,6 +373,13 @@ def convert_dump_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | N
     return FI.scan_store(spark, f"{out_dir}/articles", "parquet")
 
 
+def load_dump_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fill a store (articles, authors, edges, rejects) from a folder of raw dump files; return its articles."""
+    out_dir = out_dir or work_path(spark, "store")
+    IN.build_store(FI.scan_dump_lines(spark, data_dir), out_dir)
+    return FI.scan_store(spark, f"{out_dir}/articles", "parquet")
+
+
 def top_authors_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors tied for the most mentions among the dump's accepted records (parsed once)."""
     accepted = IN.accepted_articles(read_dump_lines(spark, data_dir)).select("authors")
@@ -393,11 +423,21 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return SQ.sql_over_views(spark, arts)
 
 
-def query_by_format_and_mode(spark: SparkSession, data_dir: str, out_dir: str | None = None
-                             ) -> DataFrame:
-    """Write the articles once as JSON Lines and once as Parquet, then run all twelve variants."""
+def _both_stores(spark, data_dir, out_dir) -> tuple[str, str]:
     out_dir = out_dir or work_path(spark, "stores")
     arts = _arts(spark, data_dir)
     SI.write_parquet(arts, f"{out_dir}/parquet", mode="overwrite")
     SI.write_jsonl(arts, f"{out_dir}/json", mode="overwrite")
-    return MO.query_by_format_and_mode(spark, f"{out_dir}/parquet", f"{out_dir}/json")
+    return f"{out_dir}/parquet", f"{out_dir}/json"
+
+
+def query_by_format_and_mode(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                             ) -> DataFrame:
+    """Write the articles once as JSON Lines and once as Parquet, then run all twelve variants."""
+    return MO.query_by_format_and_mode(spark, *_both_stores(spark, data_dir, out_dir))
+
+
+def top_authors_by_format_and_mode(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                                   ) -> DataFrame:
+    """Write both stores, then find the authors with most articles in each, through either surface."""
+    return MO.top_authors_by_format_and_mode(spark, *_both_stores(spark, data_dir, out_dir))

@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bibliolake.operators.authors import articles_per_author, scalar_subquery_max
+from bibliolake.operators.authors import MENTION_CTES_SQL, articles_per_author, scalar_subquery_max, top_authors
 from bibliolake.operators.counts import count_articles, count_distinct_author_entries
-from bibliolake.plans.sql import count_article_ids_sql, count_distinct_authors_sql, tied_authors_sql
-from bibliolake.schema import ID_ONLY_SCHEMA
+from bibliolake.plans.sql import (
+    count_article_ids_sql,
+    count_distinct_authors_sql,
+    tied_authors_sql,
+    top_authors_sql,
+)
+from bibliolake.schema import AUTHOR_TYPE, ID_ONLY_SCHEMA
 from bibliolake.sources.files import FORMATS, check_format, scan_store
 
 QUERIES = ("count", "distinct_authors", "most_articles")
@@ -24,6 +29,36 @@ _AUTHOR_IDS_ONLY = T.StructType(
     [T.StructField("authors", T.ArrayType(T.StructType([T.StructField("id", T.LongType())])))]
 )
 
+_AUTHORS_ONLY = T.StructType([T.StructField("authors", T.ArrayType(AUTHOR_TYPE))])
+
+
+def _check_mode(mode: str) -> None:
+    if mode not in MODES:
+        raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
+
+
+def authors_with_most_articles(spark: SparkSession, path: str, fmt: str, mode: str) -> DataFrame:
+    """The authors tied for the most mentions, ``id, name, org, n_articles``, from either store.
+
+    Mode ``api`` gives the smallest name and organisation that occur together, ``sql`` the smallest
+    of each. Unknown formats or modes raise ``ValueError``.
+    """
+    check_format(fmt)
+    _check_mode(mode)
+    df = scan_store(spark, path, fmt, _AUTHORS_ONLY)
+    return top_authors(df) if mode == "api" else top_authors_sql(spark, df)
+
+
+def top_authors_by_format_and_mode(spark: SparkSession, parquet_path: str, json_path: str) -> DataFrame:
+    """The winning authors of all four variants, with ``read_format`` and ``mode``."""
+    paths, out = {"parquet": parquet_path, "json": json_path}, None
+    for fmt in FORMATS:
+        for mode in MODES:
+            part = authors_with_most_articles(spark, paths[fmt], fmt, mode).select(
+                F.lit(fmt).alias("read_format"), F.lit(mode).alias("mode"), "id", "name", "org", "n_articles")
+            out = part if out is None else out.union(part)
+    return out
+
 
 def run_query(spark: SparkSession, path: str, fmt: str, query: str, mode: str) -> DataFrame:
     """One variant as a one-row DataFrame ``(result, n_rows)``.
@@ -32,8 +67,7 @@ def run_query(spark: SparkSession, path: str, fmt: str, query: str, mode: str) -
     Unknown formats, queries or modes raise ``ValueError``.
     """
     check_format(fmt)
-    if mode not in MODES:
-        raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
+    _check_mode(mode)
     if query == "count":
         df = scan_store(spark, path, fmt, ID_ONLY_SCHEMA)
         out = count_articles(df) if mode == "api" else count_article_ids_sql(spark, df)
@@ -100,3 +134,11 @@ results AS (
 SELECT query, f.read_format, mode, CAST(result AS BIGINT) AS result, CAST(n_rows AS BIGINT) AS n_rows
 FROM results, (VALUES ('json'), ('parquet')) f(read_format)
 """
+
+TOP_AUTHORS_BY_FORMAT_AND_MODE_SQL = MENTION_CTES_SQL + """,
+least AS (SELECT id, MIN(name) AS name, MIN(org) AS org FROM mentions GROUP BY id),
+winners AS (SELECT id, n_articles FROM counts WHERE n_articles = (SELECT MAX(n_articles) FROM counts))
+SELECT read_format, mode, id, name, org, n_articles
+FROM (SELECT 'api' AS mode, * FROM pairs UNION ALL SELECT 'sql', * FROM least) JOIN winners USING (id),
+     (VALUES ('json'), ('parquet')) f(read_format)
+"""

@@ -19,12 +19,9 @@ def _mode(mode: str) -> str:
     return mode
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "append", max_records_per_file: int | None = None
-                  ) -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append (or write with ``mode``) rows to a Parquet folder."""
     w = df.write.mode(_mode(mode))
-    if max_records_per_file:
-        w = w.option("maxRecordsPerFile", max_records_per_file)
     w.parquet(path)
 
 

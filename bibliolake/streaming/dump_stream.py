@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from bibliolake.functions.text import drop_trailing_cr
 from bibliolake.operators.authors import scalar_subquery_max
 from bibliolake.plans.ingest import accepted_articles, rejected_lines
-from bibliolake.schema import DUMP_LINE_SCHEMA
+from bibliolake.schema import ARTICLE_SCHEMA, DUMP_LINE_SCHEMA
 from bibliolake.sources.files import number_lines, with_file_position
 
 LAYOUTS = ("lines", "text")
@@ -89,6 +90,27 @@ def ingest_incremental(spark: SparkSession, source_dir: str, store_path: str, re
     return [q1, q2]
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:  # no file has arrived yet
+        return spark.createDataFrame([], schema)
+
+
+def ingest_text_files(spark: SparkSession, source_dir: str, store_path: str, rejects_path: str,
+                      checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Ingest the raw text files that have landed in ``source_dir``; return all that is stored so far.
+
+    One row for each accepted article, with null ``file_name, line_no, value``, and one for each
+    rejected line, with its place, its text without the line ending and null article columns.
+    """
+    ingest_incremental(spark, source_dir, store_path, rejects_path, checkpoint_dir, max_files_per_trigger, "text")
+    rejects = _read_or_empty(spark, rejects_path, DUMP_LINE_SCHEMA).select(
+        "file_name", "line_no", drop_trailing_cr(F.col("value")).alias("value"))
+    articles = _read_or_empty(spark, store_path, ARTICLE_SCHEMA)
+    return rejects.unionByName(articles, allowMissingColumns=True)
+
+
 def _numbered_rejects_sink(stream: DataFrame, rejects_path: str, checkpoint: str,
                            available_now: bool) -> StreamingQuery:
     """Rejected lines of raw text files, with line numbers found per micro-batch.

@@ -8,6 +8,7 @@ from bibliolake.operators import articles as AR
 from bibliolake.operators import authors as AU
 from bibliolake.operators import cards as CA
 from bibliolake.operators import counts as CO
+from bibliolake.operators import networks as NE
 from bibliolake.operators import reshape as RS
 from bibliolake.plans import ingest as IN
 from bibliolake.plans import jobs
@@ -65,6 +66,10 @@ CASES = [
     (jobs.sink_parquet_append, SI.TWICE_APPENDED_SQL),
     (jobs.sink_jsonl_append, SI.TWICE_APPENDED_SQL),
     (jobs.query_by_format_and_mode, MO.QUERY_BY_FORMAT_AND_MODE_SQL),
+    (jobs.top_authors_by_format_and_mode, MO.TOP_AUTHORS_BY_FORMAT_AND_MODE_SQL),
+    (jobs.author_profiles, NE.AUTHOR_PROFILES_SQL),
+    (jobs.coauthor_network, NE.COAUTHOR_NETWORK_SQL),
+    (jobs.related_articles, NE.RELATED_ARTICLES_SQL),
 ]
 
 
