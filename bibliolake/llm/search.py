@@ -1,10 +1,11 @@
 """Exact BM25 top-k search over an inverted index with block-max pruning.
 
 Documents are dealt into shards. Each shard keeps, for every term, its postings and the largest impact
-in each block of documents. For a query, the sum of these maxima bounds every score in a block; blocks
-are scored from the highest bound down, until no bound exceeds the k-th best score. Impacts use the
-document frequencies and the mean length of the whole collection, so merging the shards' best rows gives
-exactly the best rows overall.
+in each block of documents. For a query, the documents with its rarest terms give a threshold. As in
+WAND, the postings of common terms that can't reach it together are never read; their block maxima
+bound what they add to a document. Documents are then scored from the highest bound down, until no bound
+reaches the k-th best score. Impacts use the document frequencies and the mean length of the whole
+collection, so merging the shards' best rows gives exactly the best rows overall.
 """
 
 from __future__ import annotations
@@ -57,28 +58,56 @@ def counted(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", count(F.coalesce("text", F.lit(""))).alias("c")).select("doc_id", "c.*")
 
 
+def ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``size`` of them, in one array."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 class Shard:
-    """Postings of a shard's documents, sorted by term and document, with block maxima."""
+    """The postings of a shard's documents, by term and by document, with block maxima."""
 
     def __init__(self, ids: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], mean: float, block: int):
-        # Long texts stand together, so blocks of short ones have low bounds.
+        # Texts of like length stand together, so the impacts in a block are alike.
         order = np.argsort([len(t) for t in terms], kind="stable")
         self.ids, self.block = ids[order], block
-        sizes = np.array([len(terms[i]) for i in order])
+        self.size = np.array([len(terms[i]) for i in order], np.int64)
+        self.start = np.cumsum(self.size) - self.size
         lengths = np.array([counts[i].sum() for i in order])
-        doc = np.repeat(np.arange(len(order), dtype=np.int32), sizes)
+        doc = np.repeat(np.arange(len(order), dtype=np.int32), self.size)
         term = np.concatenate([terms[i] for i in order]) if len(order) else np.zeros(0, np.int64)
         count = np.concatenate([counts[i] for i in order]) if len(order) else np.zeros(0, np.int64)
-        weight = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / max(mean, 1)))
+        self.impact = (count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / max(mean, 1)))).astype(np.float32)
         by_term = np.argsort(term, kind="stable")
-        self.doc, self.weight, term = doc[by_term], weight[by_term].astype(np.float32), term[by_term]
-        self.first = np.flatnonzero(np.diff(term, prepend=-1))
-        self.terms = term[self.first]
+        self.doc, self.weight, term = doc[by_term], self.impact[by_term], term[by_term]
+        first = np.flatnonzero(np.diff(term, prepend=-1))
+        self.terms, self.first = term[first], np.append(first, len(term))
+        self.term = np.empty(len(term), np.int32)
+        self.term[by_term] = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(self.first))
         new = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(self.doc // block, prepend=-1))
-        self.block_of = self.doc[new] // block if len(new) else np.zeros(0, np.int32)
+        self.block_of = self.doc[new] // block
         self.most = np.maximum.reduceat(self.weight, new) if len(new) else np.zeros(0, np.float32)
-        self.posting = np.append(new, len(term))
-        self.block_first = np.append(np.searchsorted(new, self.first), len(new))
+        self.block_first = np.append(np.searchsorted(new, first), len(new))
+        self.peak = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0, np.float32)
+        self.idf = np.zeros(len(first))
+
+    def sums(self, at: np.ndarray, idf: np.ndarray) -> np.ndarray:
+        """Each document's score from the terms ``at``."""
+        size = self.first[at + 1] - self.first[at]
+        p = ranges(self.first[at], size)
+        return np.bincount(self.doc[p], self.weight[p] * np.repeat(idf, size), len(self.ids))
+
+    def bounds(self, at: np.ndarray, idf: np.ndarray) -> np.ndarray:
+        """The most that the terms ``at`` can add to a document, by its block."""
+        size = self.block_first[at + 1] - self.block_first[at]
+        e = ranges(self.block_first[at], size)
+        by_block = np.bincount(self.block_of[e], self.most[e] * np.repeat(idf, size), len(self.ids) // self.block + 1)
+        return np.repeat(by_block, self.block)[:len(self.ids)]
+
+    def scores(self, docs: np.ndarray) -> np.ndarray:
+        """The scores of ``docs`` from all terms of the query. Equal texts get equal sums."""
+        size = self.size[docs]
+        p = ranges(self.start[docs], size)
+        return np.bincount(np.repeat(np.arange(len(docs)), size), self.impact[p] * self.idf[self.term[p]], len(docs))
 
     def best(self, terms: np.ndarray, idf: np.ndarray, k: int) -> list[tuple[float, int]]:
         """The ``k`` highest ``(score, row)`` of a query, ties in favour of the smaller id."""
@@ -86,36 +115,37 @@ class Shard:
             return []
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         here = self.terms[at] == terms
-        at, idf = at[here], idf[here]
+        at, idf = at[here], idf[here].astype(np.float64)
         if not len(at):
             return []
-        size = self.block_first[at + 1] - self.block_first[at]
-        entry = np.repeat(self.block_first[at] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        weight = np.repeat(idf, size)
-        block = self.block_of[entry]
-        bound = np.bincount(block, self.most[entry] * weight, len(self.ids) // self.block + 1)
-        by_block = np.argsort(block, kind="stable")
-        entry, weight, ends = entry[by_block], weight[by_block], np.cumsum(np.bincount(block, minlength=len(bound)))
-        ranked, found, floor, step, done = np.argsort(-bound, kind="stable"), [], 0.0, 4, 0
-        while done < len(ranked) and bound[ranked[done]] > 0 and bound[ranked[done]] >= floor * (1 - 1e-5):
-            chosen = ranked[done:done + step]
-            chosen = chosen[(bound[chosen] > 0) & (bound[chosen] >= floor * (1 - 1e-5))]
-            part = np.concatenate([np.arange(ends[b - 1] if b else 0, ends[b]) for b in chosen.tolist()])
-            e = entry[part]
-            many = self.posting[e + 1] - self.posting[e]
-            p = np.repeat(self.posting[e] - np.cumsum(many) + many, many) + np.arange(many.sum())
-            # Terms come in the order of their hashes, so equal texts get equal sums.
-            docs, row = np.unique(self.doc[p], return_inverse=True)
-            scores = np.bincount(row, self.weight[p].astype(np.float64) * np.repeat(weight[part], many))
-            found += zip((-np.round(scores, 6)).tolist(), self.ids[docs].tolist(), docs.tolist())
+        postings = self.first[at + 1] - self.first[at]
+        rare_first = np.argsort(postings, kind="stable")
+        at, idf, postings = at[rare_first], idf[rare_first], np.cumsum(postings[rare_first])
+        self.idf[at] = idf
+        # The documents that the rarest terms favour give a first threshold.
+        rare = 1 + int(np.searchsorted(postings, postings[-1] / 16))
+        known = self.sums(at[:rare], idf[:rare])
+        k = min(k, len(known))
+        floor = self.scores(np.argpartition(known, -k)[-k:]).min() * (1 - 1e-5)
+        # The commonest terms can't lift a document halfway to it by themselves. Their postings stay unread.
+        reach = np.cumsum((self.peak[at] * idf)[::-1])[::-1]
+        rest = max(rare, int(np.count_nonzero(reach >= floor / 2)))
+        bound = known + self.sums(at[rare:rest], idf[rare:rest]) + self.bounds(at[rest:], idf[rest:])
+        likely = np.flatnonzero((bound > 0) & (bound >= floor))
+        likely = likely[np.argsort(-bound[likely], kind="stable")]
+        found, done, step = [], 0, k
+        while done < len(likely) and bound[likely[done]] >= floor:
+            docs = likely[done:done + step]
+            found += zip((-np.round(self.scores(docs), 6)).tolist(), self.ids[docs].tolist(), docs.tolist())
             found = sorted(found)[:k]
             if len(found) == k:
-                floor = -found[-1][0]
+                floor = max(floor, -found[-1][0] * (1 - 1e-5))
             done, step = done + step, step * 2
+        self.idf[at] = 0
         return [(-score, row) for score, _, row in found]
 
 
-def search(docs: DataFrame, queries: DataFrame, k: int = 10, shard_postings: int = 2_000_000, block: int = 16,
+def search(docs: DataFrame, queries: DataFrame, k: int = 10, shard_postings: int = 4_000_000, block: int = 32,
            query_block: int = 8192) -> DataFrame:
     """The ``k`` best rows of ``docs (doc_id, text)`` for each row of ``queries (query_id, text)``.
 
