@@ -174,6 +174,17 @@ def halves(row, length: int) -> Iterator[tuple]:
                    xxh3_64_intdigest(extent, seed=most), first, last, row.around)
 
 
+def joined(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """``(text_id, start, end)`` with the overlapping and touching spans of each text made one."""
+    out: list[tuple[int, int, int]] = []
+    for text_id, start, end in sorted(set(spans)):
+        if out and out[-1][0] == text_id and start <= out[-1][2]:
+            out[-1] = (text_id, out[-1][1], max(end, out[-1][2]))
+        else:
+            out.append((text_id, start, end))
+    return out
+
+
 def sifted(rows: DataFrame, length: int) -> DataFrame:
     """One pass over rows with the bytes around them.
 
@@ -204,7 +215,7 @@ def sifted(rows: DataFrame, length: int) -> DataFrame:
             for c in ("digit", "extent"):
                 out[c] = np.array([x & (1 << 64) - 1 for x in out[c]], np.uint64).view(np.int64)
             yield out.assign(start=-1, end=-1)
-            spans = sorted(set(spans))
+            spans = joined(spans)
             yield pd.DataFrame({
                 "text_id": [x[0] for x in spans], "place": 0, "digit": 0, "extent": 0, "first": 0, "last": 0,
                 "around": None, "start": [x[1] for x in spans], "end": [x[2] for x in spans]})
