@@ -125,14 +125,20 @@ def by_digit(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, bo
 
 
 def compared(frame: pd.DataFrame, begun: bool, cut: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each row: the extent recurs; the digit recurs with another extent; a neighbour is unseen."""
+    """For each row: the extent recurs; the row goes on to the next digit; a neighbour is unseen.
+
+    One row of each extent goes on if its digit has, or may have, other extents too. It stands for
+    its equals, which all repeat.
+    """
     digit, extent = frame.digit.to_numpy(), frame.extent.to_numpy()
-    same_digit = digit[1:] == digit[:-1]
-    same = same_digit & (extent[1:] == extent[:-1])
-    either = lambda x: np.append(False, x) | np.append(x, False)
+    new_digit = np.append(True, digit[1:] != digit[:-1])
+    new = new_digit | np.append(True, extent[1:] != extent[:-1])
     edge = np.zeros(len(frame), bool)
     edge[:1], edge[-1:] = begun, edge[-1:] | cut
-    return either(same), either(same_digit & ~same), edge
+    first = np.flatnonzero(new_digit)
+    several = (np.add.reduceat(new.astype(int), first) > 1) | np.logical_or.reduceat(edge, first)
+    goes_on = new & np.repeat(several, np.diff(first, append=len(frame)))
+    return ~new | ~np.append(new[1:], True), goes_on, edge
 
 
 def in_order(rows: DataFrame) -> DataFrame:
@@ -207,7 +213,7 @@ def sifted(rows: DataFrame, length: int) -> DataFrame:
                     at, low, high = unpacked(row.place)
                     if repeats[i]:
                         spans.append((row.text_id, at - min(high, row.last), at - max(low, row.first) + length))
-                    if row.first < row.last and (goes_on[i] or not whole):
+                    if row.first < row.last and goes_on[i]:
                         following += halves(row, length)
                     elif row.first == row.last and edge[i]:
                         following.append(tuple(row))
@@ -242,8 +248,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def first_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, begun, cut in by_digit(batches):
             repeats, goes_on, edge = compared(frame, begun, cut)
-            keep = repeats | goes_on | edge
-            yield frame.assign(repeats=repeats, goes_on=goes_on | edge, edge=edge)[keep]
+            yield frame.assign(repeats=repeats, goes_on=goes_on, edge=edge)[repeats | goes_on | edge]
 
     marked = written(in_order(written(first_digits(long, length), "anchors")).mapInPandas(
         first_pass, f"{SORTED}, repeats boolean, goes_on boolean, edge boolean"), "repeated-anchors")
