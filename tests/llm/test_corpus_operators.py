@@ -186,6 +186,29 @@ def test_leaks_include_other_values_in_the_same_template(spark, empty):
     assert decontamination.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_leaks_survive_added_and_missing_words(spark):
+    # Invented questions.
+    words = prose(7, 55).split()
+    item = ("Then Anna walks 5km from her house to the old mill near Paris and buys some bread there before "
+            "she walks 5km back along the river with her dog and sleeps")
+    other = item.replace("Anna", "Mary Ann").replace("Paris", "New York").replace("5km", "7km")
+    texts = {
+        1: " ".join([*words[:27], "well", *words[27:]]),
+        2: " ".join(words[:27] + words[28:]),
+        3: other,
+        4: other.replace("7km", "9 km", 1),  # one value in two roles
+        5: " ".join([*words[:27], prose(8, 300), *words[27:]]),
+        6: "1 2 3 4 5 6",
+        7: "We heard that " + item.replace("5km", "5 km"),
+        8: "Well: who married Anna Maria Smith in Paris?",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = [(1, " ".join(words)), (2, item), (3, " ".join(map(str, range(30)))), (4, "Who married Anna Maria Smith in Paris?")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert got == {(1, 1), (2, 1), (3, 2), (7, 2), (8, 4)}
+
+
 def test_quality_separates_held_out_texts(spark, empty):
     good = [(i, prose(i, 60), 1) for i in range(150)]
     bad = [(i, " ".join(w.upper() + "!!" for w in prose(i, 60).split()), 0) for i in range(150, 300)]
