@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.llm.corpus import read_table, written
+from bibliolake.llm.prefix_tokens import token_count, tokenizer_file
 
 RESULT = ("doc_id long, piece int, sequence long, position int, start_token long, n_tokens int, "
           "source string, cluster long")
@@ -146,12 +147,15 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, block_rows: int = 1638
     return slim.repartition(blocks).mapInPandas(pack, RESULT)
 
 
-def sized(docs: DataFrame) -> DataFrame:
-    """``doc_id, source, cluster, n_tokens`` of documents: equal texts form a cluster."""
-    return docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"),
-                       F.regexp_count("text", F.lit(r"\S+")).alias("n_tokens"))
+def sized(docs: DataFrame, definition: str | None = None) -> DataFrame:
+    """``doc_id, source, cluster, n_tokens`` of documents: equal texts form a cluster.
+
+    Tokens are those of the tokenizer ``definition``, by default the one in ``TOKENIZER_DIR``.
+    """
+    tokens = token_count(docs.sparkSession, definition or tokenizer_file(), F.col("text"))
+    return docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"), tokens.alias("n_tokens"))
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ``documents`` in sequences of at most 2,048 words."""
+    """All ``documents`` in sequences of at most 2,048 tokens."""
     return pack_sequences(sized(read_table(spark, data_dir, "documents")))

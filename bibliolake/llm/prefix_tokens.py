@@ -19,7 +19,7 @@ from itertools import accumulate
 
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -178,21 +178,26 @@ def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -
         return file.read()
 
 
+def token_count(spark: SparkSession, definition: str, text: Column) -> Column:
+    """The number of tokens of ``text``; a null has none."""
+    shared = spark.sparkContext.broadcast(definition)
+
+    @F.pandas_udf("long")
+    def tokens(texts: pd.Series) -> pd.Series:
+        return texts.map(counter(shared.value).count).astype("int64")
+
+    return tokens(F.coalesce(text, F.lit("")))
+
+
 def count_tokens(docs: DataFrame, definition: str, limit: int = 2048) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` of every row of ``docs (doc_id, text)``.
 
     Counts are those of the tokenizer's own library without added special tokens; special strings
     inside a text are one token each. A null text counts as empty. Repeated rows stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-
-    @F.pandas_udf("long")
-    def tokens(texts: pd.Series) -> pd.Series:
-        return texts.map(counter(shared.value).count).astype("int64")
-
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
-                       tokens(text).alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > limit)
+                       token_count(docs.sparkSession, definition, text).alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def prefix_tables(docs: DataFrame, definition: str) -> DataFrame:

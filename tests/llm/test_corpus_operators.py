@@ -83,6 +83,16 @@ def test_sequences_respect_capacity_and_conflicts(docs, empty):
     assert packing.pack_sequences(packing.sized(empty)).count() == 0
 
 
+def test_sequences_hold_tokens_not_words(spark):
+    library = Tokenizer.from_str(prefix_tokens.tokenizer_file())
+    texts = {1: prose(1, 40), 2: "unbelievable" * 300, 3: None}
+    docs = spark.createDataFrame([(i, t, "web") for i, t in texts.items()], "doc_id long, text string, source string")
+    got = packing.pack_sequences(packing.sized(docs), capacity=100).collect()
+    for i, text in texts.items():
+        sizes = [r.n_tokens for r in got if r.doc_id == i]
+        assert sum(sizes) == len(library.encode(text or "", add_special_tokens=False)) and max(sizes) <= 100
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     bins = packing.OpenBins(room=1)
     for residual, number, source in ((10, 0, 1), (20, 1, 2), (30, 2, 1)):
