@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bibliolake.llm.corpus import read_table, written
 from bibliolake.llm.prefix_tokens import token_count, tokenizer_file
+from bibliolake.llm.simhash import near_duplicates
 
 RESULT = ("doc_id long, piece int, sequence long, position int, start_token long, n_tokens int, "
           "source string, cluster long")
@@ -148,12 +149,16 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, block_rows: int = 1638
 
 
 def sized(docs: DataFrame, definition: str | None = None) -> DataFrame:
-    """``doc_id, source, cluster, n_tokens`` of documents: equal texts form a cluster.
+    """``doc_id, source, cluster, n_tokens`` of documents: near duplicates form a cluster.
 
+    A cluster is named by the hash of one of its texts, so documents without an id have one too.
     Tokens are those of the tokenizer ``definition``, by default the one in ``TOKENIZER_DIR``.
     """
     tokens = token_count(docs.sparkSession, definition or tokenizer_file(), F.col("text"))
-    return docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"), tokens.alias("n_tokens"))
+    also = (F.col("id"), F.col("source"), tokens.alias("n_tokens"))
+    hashed = docs.select(F.xxhash64("text").alias("doc_id"), "text", F.col("doc_id").alias("id"), "source")
+    return near_duplicates(hashed, also=also).select(
+        F.col("id").alias("doc_id"), "source", F.col("component_id").alias("cluster"), "n_tokens")
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,13 +41,13 @@ def fingerprint(text: str | None, words: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``doc_id, code`` of every row of ``docs (doc_id, text)``."""
+def fingerprints(docs: DataFrame, words: int = 3, also: tuple[Column, ...] = ()) -> DataFrame:
+    """``doc_id, code`` of every row of ``docs (doc_id, text)``, and the columns ``also``."""
     @F.pandas_udf("long")
     def code(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", code("text").alias("code"))
+    return docs.select("doc_id", code("text").alias("code"), *also)
 
 
 def joint_bits(codes: DataFrame) -> tuple[int, np.ndarray]:
@@ -183,15 +183,15 @@ def links(codes: DataFrame, distance: int = 2, full: int = 64) -> DataFrame:
     return verified.union(starred).distinct()
 
 
-def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` of every row of ``docs (doc_id, text)``.
+def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2, also: tuple[Column, ...] = ()) -> DataFrame:
+    """``doc_id, fingerprint, component_id`` of every row of ``docs (doc_id, text)``, and the columns ``also``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links of at most ``distance``
     differing bits, the document itself included. Null and blank texts have fingerprint zero and
     link like any other. Repeated rows stay; a null ``doc_id`` names no component unless all ids
     of the component are null.
     """
-    marked = written(fingerprints(docs, words), "fingerprints")
+    marked = written(fingerprints(docs, words, also), "fingerprints")
     codes = written(marked.groupBy("code").agg(F.min("doc_id").alias("first")), "codes")
     member = components(links(codes.select("code"), distance))
     joined = codes.join(member, codes.code == member.node)
@@ -199,7 +199,8 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataF
     linked = joined.join(least, "root").select("code", "least")
     named = codes.join(linked, "code", "left").select("code", F.coalesce("least", "first").alias("component_id"))
     return marked.join(named, "code").select(
-        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id",
+        *marked.columns[2:])
 
 
 def one_of_each(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:

@@ -93,6 +93,17 @@ def test_sequences_hold_tokens_not_words(spark):
         assert sum(sizes) == len(library.encode(text or "", add_special_tokens=False)) and max(sizes) <= 100
 
 
+def test_near_copies_are_kept_apart(spark):
+    text = prose(1, 400)
+    texts = [text, text + " oak", text, prose(2, 400)]
+    assert simhash.fingerprint(texts[0]) != simhash.fingerprint(texts[3])
+    docs = spark.createDataFrame([(None, t, None) for t in texts], "doc_id long, text string, source string")
+    sized = packing.sized(docs)
+    assert sorted(Counter(r.cluster for r in sized.collect()).values()) == [1, 3]
+    got = packing.pack_sequences(sized, capacity=100_000).collect()
+    assert len({r.sequence for r in got}) == 3
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     bins = packing.OpenBins(room=1)
     for residual, number, source in ((10, 0, 1), (20, 1, 2), (30, 2, 1)):
