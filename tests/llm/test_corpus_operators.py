@@ -284,6 +284,16 @@ def test_license_notices_are_found_whole(spark, empty):
     assert licenses.scan_notices(empty, notices).count() == 0
 
 
+def test_full_license_texts_and_headers_are_found(spark):
+    full = licenses.license_texts()
+    texts = {i: f"{prose(i, 30)} {text} {prose(i + 1, 30)}" for i, (_, text) in enumerate(full)}
+    texts[50] = "This program is licensed under the GNU General Public License, version 3."
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    notices = spark.createDataFrame(licenses.NOTICES + full, "license string, notice string")
+    got = {(r.doc_id, r.license) for r in licenses.scan_notices(docs, notices).collect()}
+    assert got == {(i, name) for i, (name, _) in enumerate(full)} | {(50, "GPL-3.0")}
+
+
 def test_search_equals_scoring_every_row(spark, docs, empty, rows):
     table = docs.select("doc_id", "text").where("doc_id is not null").dropDuplicates(["doc_id"])
     queries = table.where("doc_id % 4 = 1").withColumnRenamed("doc_id", "query_id")
