@@ -294,6 +294,13 @@ def test_full_license_texts_and_headers_are_found(spark):
     assert got == {(i, name) for i, (name, _) in enumerate(full)} | {(50, "GPL-3.0")}
 
 
+def test_notices_side_by_side_all_count(spark):
+    text = "Released under the MIT License. The work is licensed under the GNU General Public License, version 3."
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    notices = spark.createDataFrame(licenses.NOTICES[:12], "license string, notice string")
+    assert {r.license for r in licenses.scan_notices(docs, notices).collect()} == {"MIT", "GPL-3.0"}
+
+
 def test_search_equals_scoring_every_row(spark, docs, empty, rows):
     table = docs.select("doc_id", "text").where("doc_id is not null").dropDuplicates(["doc_id"])
     queries = table.where("doc_id % 4 = 1").withColumnRenamed("doc_id", "query_id")
