@@ -294,9 +294,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: flo
 
 
 def clean(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that contain no item of ``benchmark``. A null id is judged like any other."""
-    leaking = find_leaks(docs, benchmark, width, least).select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(leaking, docs.doc_id.eqNullSafe(leaking.leaking), "left_anti")
+    """The rows of ``docs`` that contain no item of ``benchmark``. Each row is judged by its own text."""
+    key = F.xxhash64("text")
+    leaking = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, width, least)
+    return docs.join(leaking.select(F.col("doc_id").alias("leaking")).distinct(), key == F.col("leaking"), "left_anti")
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

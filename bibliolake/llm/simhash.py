@@ -206,12 +206,17 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2, also: tu
 def one_of_each(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
     """The row of ``docs`` with the smallest ``doc_id`` of each group of near duplicates.
 
-    Of several rows with that id, one stays. Rows with a null id all stay, as no group can name one.
+    Rows are told apart by their texts, so different texts under one id each stay in their own group.
+    A row with a null id stays only if its group has no other.
     """
-    groups = near_duplicates(docs.where("doc_id is not null"), words, distance)
-    chosen = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id is null")).select(*docs.columns)
+    key = F.xxhash64("text")
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text", F.col("doc_id").alias("id")), words, distance,
+                             also=(F.col("id"),))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", F.col("doc_id").alias("text_key")))
+    chosen = groups.groupBy("component_id").agg(first.alias("first")).select("first.id", "first.text_key")
+    keyed = docs.withColumn("text_key", key)
+    same = (keyed.text_key == chosen.text_key) & keyed.doc_id.eqNullSafe(chosen.id)
+    return keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -230,6 +230,14 @@ def test_leaks_survive_added_and_missing_words(spark):
     assert got == {(1, 1), (2, 1), (3, 2), (7, 2), (8, 4)}
 
 
+def test_rows_are_dropped_by_their_own_text(spark):
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
+    docs = spark.createDataFrame([(None, a), (None, b), (None, b), (7, a), (7, c)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, a)], "item_id long, text string")
+    assert Counter(map(tuple, decontamination.clean(docs, benchmark).collect())) == {(None, b): 2, (7, c): 1}
+    assert Counter(map(tuple, simhash.one_of_each(docs).collect())) == {(7, a): 1, (7, c): 1, (None, b): 1}
+
+
 def test_quality_separates_held_out_texts(spark, empty):
     good = [(i, prose(i, 60), 1) for i in range(150)]
     bad = [(i, " ".join(w.upper() + "!!" for w in prose(i, 60).split()), 0) for i in range(150, 300)]
