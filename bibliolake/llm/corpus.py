@@ -28,6 +28,25 @@ def in_training_part(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 3 != 1
 
 
+def in_order(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` with a column ``position``: 0, 1, 2 ... in the order of the columns ``order``.
+
+    Rows are ranged into partitions and sorted there; a partition's first position is the number of
+    rows before it. Only these numbers, one for each partition, reach the driver. Rows that are equal
+    in ``order`` share a partition, so ``order`` should end with a column that tells them apart.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = written(ranged.withColumn("position", F.monotonically_increasing_id()), "in-order")
+    part, within = F.shiftright("position", 33), F.col("position").bitwiseAND((1 << 33) - 1)
+    firsts, before = [], 0
+    for r in rows.groupBy(part.alias("part")).agg(F.count("*").alias("n")).orderBy("part").collect():
+        firsts.append((r.part, before))
+        before += r.n
+    starts = df.sparkSession.createDataFrame(firsts, "part long, before long")
+    return rows.join(F.broadcast(starts), part == F.col("part")).withColumn(
+        "position", F.col("before") + within).drop("part", "before")
+
+
 def components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """``node, root`` for every node of the undirected ``edges (a, b)``; root is its smallest node.
 
