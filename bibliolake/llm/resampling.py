@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliolake.llm.corpus import in_order, read_table
+from bibliolake.llm.corpus import in_order, read_table, written
 
 #: The lower-case form of every byte of a word; 0 for a byte that ends one. Bytes of non-ASCII characters belong to words.
 WORD_BYTES = np.zeros(256, np.uint8)
@@ -181,7 +181,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, min_words: in
     texts, all buckets are judged by the corpus alone. Other columns are ignored.
     """
     gain = gains(bucket_counts(docs, buckets, longest), bucket_counts(target, buckets, longest))
-    scored = weighted(docs, gain, longest).withColumn("score", F.col("weight") + noise(F.col("doc_id"), seed))
+    scored = written(weighted(docs, gain, longest), "weights").withColumn(
+        "score", F.col("weight") + noise(F.col("doc_id"), seed))
     enough = F.col("n_words") >= min_words
     ordered = in_order(scored.withColumn("enough", enough), F.desc("enough"), F.desc("score"), F.asc("doc_id"))
     drawn = ordered.where("enough").count() * percent // 100
