@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 from bibliolake.functions.json import parse_json_array_file, parse_json_record, typed_article, typed_array
 from bibliolake.functions.text import drop_trailing_cr, is_blank_line
 from bibliolake.schema import ARTICLE_COLUMNS, ARTICLE_SCHEMA, AUTHOR_IDS_SCHEMA
+from bibliolake.session import written_once
+from bibliolake.sources.json_arrays import array_pieces, joined_ends
 
 FORMATS = ("parquet", "json")
 
@@ -81,23 +83,42 @@ class BadJsonFileError(ValueError):
 def scan_json_array(spark: SparkSession, path: str, fail_fast: bool = False) -> DataFrame:
     """Files that each hold one JSON array: one row per element, ``file_name`` first.
 
-    Each file is read and parsed whole by one task, so this suits many moderate files; a large
-    dump written one record per line should go through the line path
-    (:mod:`bibliolake.plans.ingest`), which splits a file across tasks. A file that is not a
-    JSON array of objects of the article types (any syntax error or type mismatch) gives
+    Files are read in parallel splits and cut into records, whatever their layout (see
+    :mod:`bibliolake.sources.json_arrays`); only a single line must fit into one task. A file that is
+    not a JSON array of objects of the article types (any syntax error or type mismatch) gives
     exactly one all-null row; with ``fail_fast`` the scan raises instead, naming a bad file.
+    Spark's scans skip files without a single byte.
+
+    Whether a file is good shows only when all of it is parsed, so the parsed records are written to
+    the shared work folder before any is returned.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), parse_json_array_file(F.col("value")).alias("_raw")
-    )
-    articles, ok = typed_array(F.col("_raw"))
-    if fail_fast:
-        bad = files.where(~ok).select("file_name").limit(1).collect()
-        if bad:
-            raise BadJsonFileError(f"not a JSON array of article objects: {bad[0].file_name}")
-    null_row = F.array(F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in ARTICLE_SCHEMA.fields]))
-    rows = files.select("file_name", F.explode(F.when(ok, articles).otherwise(null_row)).alias("_r"))
-    return rows.select("file_name", *[F.col("_r").getField(c).alias(c) for c in ARTICLE_COLUMNS])
+    pieces = array_pieces(spark, path)
+    whole = (F.col("n") > 0) & ~F.col("last")
+    parsed = written_once(_parsed_array(pieces.select(
+        "file_path", "file_name", "block", "n", F.lit(False).alias("only"), F.when(~whole, F.col("text")).alias("end"),
+        F.when(whole, F.concat(F.lit("["), "text", F.lit("]"))).alias("text"))), "parsed-array-records")
+    ends = parsed.where("end IS NOT NULL").select("file_path", "file_name", "block", "n", F.col("end").alias("text"))
+    columns = ["file_path", "file_name", "good", "records"]
+    every = parsed.where("end IS NULL").select(*columns).union(
+        written_once(_parsed_array(joined_ends(ends)).select(*columns), "parsed-array-ends"))
+    bad = every.where(~F.col("good")).select("file_path", "file_name").distinct()
+    if fail_fast and (found := bad.limit(1).collect()):
+        raise BadJsonFileError(f"not a JSON array of article objects: {found[0].file_name}")
+    rows = every.join(bad, "file_path", "left_anti").select("file_name", F.explode("records").alias("_r")).select(
+        "file_name", *[F.col("_r").getField(c).alias(c) for c in ARTICLE_COLUMNS])
+    return rows.union(bad.select("file_name", *[
+        F.lit(None).cast(f.dataType).alias(f.name) for f in ARTICLE_SCHEMA.fields]))
+
+
+def _parsed_array(texts: DataFrame) -> DataFrame:
+    """``texts (only, text)`` with the ``records`` of each array, and whether it is ``good``.
+
+    An array cut out of a file must have an element: there was a comma beside it.
+    """
+    raw = texts.withColumn("_raw", parse_json_array_file(F.col("text")))
+    records, ok = typed_array(F.col("_raw"))
+    return raw.select(*texts.columns, records.alias("records"), ok.alias("_ok")).withColumn(
+        "good", F.coalesce(F.col("_ok") & (F.col("only") | (F.size("records") > 0)), F.lit(False))).drop("_ok", "text")
 
 
 def with_file_position(raw: DataFrame) -> DataFrame:
