@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 
 def count_articles(articles: DataFrame) -> DataFrame:
@@ -75,6 +76,29 @@ def count_author_mentions(articles: DataFrame) -> DataFrame:
     )
 
 
+def authors_by_year(articles: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``(year, authors)``: a sketch of the distinct author ids of each known year.
+
+    A sketch takes at most ``2 ** lg_k`` bytes, however many authors it has seen. Sketches of several
+    years merge into the sketch of their union, so authors active in more than one count once.
+    """
+    ids = articles.where("year IS NOT NULL AND year <> 0").select("year", F.explode("authors.id").alias("id"))
+    return ids.where("id IS NOT NULL").groupBy("year").agg(F.hll_sketch_agg("id", F.lit(lg_k)).alias("authors"))
+
+
+def distinct_authors_by_period(sketches: DataFrame) -> DataFrame:
+    """``(first_year, last_year, n_authors_estimate)`` for every span of the years in ``sketches``.
+
+    Reads the yearly sketches of :func:`authors_by_year` alone. With their default size the standard error
+    is below 1%.
+    """
+    spans = sketches.select("year", "authors").join(sketches.select(F.col("year").alias("first_year")),
+                                                    F.col("first_year") <= F.col("year"))
+    so_far = F.hll_union_agg("authors").over(Window.partitionBy("first_year").orderBy("year"))
+    return spans.select("first_year", F.col("year").alias("last_year"),
+                        F.hll_sketch_estimate(so_far).cast("double").alias("n_authors_estimate"))
+
+
 # Reference SQL (DuckDB) over a table ``articles``.
 COUNT_ARTICLES_SQL = "SELECT COUNT(*) AS n_articles FROM articles"
 

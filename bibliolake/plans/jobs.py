@@ -17,17 +17,28 @@ from bibliolake.functions.text import strip_leading_commas as _strip
 from bibliolake.operators import articles as AR
 from bibliolake.operators import authors as AU
 from bibliolake.operators import cards as CA
+from bibliolake.operators import citations as CI
 from bibliolake.operators import counts as CO
 from bibliolake.operators import networks as NE
+from bibliolake.operators import people as PE
 from bibliolake.operators import reshape as RS
+from bibliolake.operators import titles as TI
+from bibliolake.operators import versions as VE
 from bibliolake.plans import ingest as IN
 from bibliolake.plans import modes as MO
 from bibliolake.plans import sql as SQ
-from bibliolake.schema import ARTICLE_SCHEMA, AUTHOR_IDS_SCHEMA
+from bibliolake.schema import ARTICLE_COLUMNS, ARTICLE_SCHEMA, AUTHOR_IDS_SCHEMA
 from bibliolake.session import work_path, written_once
 from bibliolake.sources import files as FI
 from bibliolake.sources import sinks as SI
-from bibliolake.sources.tables import read_articles, read_card_responses, read_dump_lines, table_path
+from bibliolake.sources.tables import (
+    read_articles,
+    read_card_responses,
+    read_dump_lines,
+    read_preprints,
+    read_works,
+    table_path,
+)
 
 
 def _arts(spark, data_dir, schema=ARTICLE_SCHEMA) -> DataFrame:
@@ -231,6 +242,33 @@ def merge_dump_into_articles(spark: SparkSession, data_dir: str, out_path: str |
     return spark.read.schema(ARTICLE_SCHEMA).parquet(out_path)
 
 
+def update_keyed_store(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """The articles as a store keyed by id, updated in place with the dump's accepted records.
+
+    A store that is already at ``store_path`` is updated; otherwise one is made of the articles first.
+    """
+    if store_path is None:
+        store_path = work_path(spark, "keyed-store")
+        VE.create_keyed_store(_arts(spark, data_dir), store_path)
+    updates = IN.accepted_articles(read_dump_lines(spark, data_dir), keep=("file_name", "line_no"))
+    VE.merge_into_keyed_store(updates, store_path, ["file_name", "line_no"])
+    return spark.read.parquet(store_path).select(*ARTICLE_COLUMNS)
+
+
+def article_history(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write every version of every article in the dump files as a table; returned, read back."""
+    records = IN.accepted_articles(read_dump_lines(spark, data_dir), keep=("file_name", "line_no"))
+    out_path = out_path or work_path(spark, "article-history")
+    SI.write_parquet(VE.article_history(records), out_path, mode="overwrite")
+    return spark.read.parquet(out_path)
+
+
+def distinct_authors_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many authors published in each span of years, from one written sketch per year."""
+    sketches = written_once(CO.authors_by_year(_arts(spark, data_dir)), "authors-by-year")
+    return CO.distinct_authors_by_period(sketches)
+
+
 def split_articles_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
                              ) -> DataFrame:
     """Write the article-author edge table and the author table; return the edges, read back."""
@@ -258,6 +296,41 @@ def related_articles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     return NE.related_articles(_arts(spark, data_dir), k)
 
 
+def citation_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many citations lead from each work to one of the most cited works."""
+    return CI.citation_distance(read_works(spark, data_dir))
+
+
+def citation_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of works that cite each other in a circle."""
+    return CI.citation_cycles(read_works(spark, data_dir))
+
+
+def citation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of preprints that mostly cite each other."""
+    return CI.citation_communities(read_preprints(spark, data_dir))
+
+
+def coauthor_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each author's co-authors work together."""
+    return PE.coauthor_clustering(_arts(spark, data_dir))
+
+
+def same_person_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each author id of the articles and preprints."""
+    return PE.same_person_authors(read_works(spark, data_dir))
+
+
+def suggest_reviewers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Up to ``k`` reviewers for every preprint, from the works it cites."""
+    return PE.suggest_reviewers(read_preprints(spark, data_dir), _arts(spark, data_dir), k)
+
+
+def similar_article_titles(spark: SparkSession, data_dir: str, least: float = 0.8) -> DataFrame:
+    """Articles and preprints with a common author and nearly the same title."""
+    return TI.similar_titles(read_works(spark, data_dir), least)
+
+
 def rank_articles_by_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored article's standing in the citation network (PageRank)."""
     return NE.rank_articles_by_influence(_arts(spark, data_dir))

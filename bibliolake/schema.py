@@ -63,3 +63,6 @@ DUMP_LINE_SCHEMA = T.StructType(
 CARD_RESPONSE_SCHEMA = T.StructType(
     [T.StructField("author_id", T.LongType()), T.StructField("response", T.StringType())]
 )
+
+#: What preprints and articles have in common.
+PREPRINT_SCHEMA = T.StructType([ARTICLE_SCHEMA[c] for c in ("id", "title", "year", "references", "authors")])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibliolake.schema import ARTICLE_SCHEMA, CARD_RESPONSE_SCHEMA, DUMP_LINE_SCHEMA
+from bibliolake.schema import ARTICLE_SCHEMA, CARD_RESPONSE_SCHEMA, DUMP_LINE_SCHEMA, PREPRINT_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,3 +24,13 @@ def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_card_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored author cards: ``author_id, response``."""
     return spark.read.schema(CARD_RESPONSE_SCHEMA).parquet(table_path(data_dir, "card_responses"))
+
+
+def read_preprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preprints: ``id, title, year, references, authors``, with the types of the article store."""
+    return spark.read.schema(PREPRINT_SCHEMA).parquet(table_path(data_dir, "preprints"))
+
+
+def read_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles and preprints together, in the columns of the latter."""
+    return read_articles(spark, data_dir, PREPRINT_SCHEMA).unionByName(read_preprints(spark, data_dir))
