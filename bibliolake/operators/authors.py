@@ -1,8 +1,8 @@
 """Per-author counting and the author queries built on it.
 
-Counting reads only ``authors.id``; the name and organisation strings are read once more and
-only for the authors that survive the count filter, so the large shuffle carries
-``(id, count)`` pairs and never the strings. All ties are kept. The "smallest pair" of an
+Counting alone reads only ``authors.id``. Where names and organisations are asked for too, the same
+aggregation finds them with the count, and each task reduces an author's mentions to one row before
+the shuffle. All ties are kept. The "smallest pair" of an
 author is ``min(struct(name, org))``: by name, then org, null before any string, strings
 compared by code point. Picking it this way keeps a pair that occurred together.
 """
