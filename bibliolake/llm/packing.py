@@ -9,7 +9,7 @@ successors until one is compatible.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.llm.corpus import read_table, written
-from bibliolake.llm.prefix_tokens import token_count, tokenizer_file
+from bibliolake.llm.prefix_tokens import tokenizer_file
 from bibliolake.llm.simhash import near_duplicates
+from bibliolake.llm.word_tokens import text_tokens
 
 RESULT = ("doc_id long, piece int, sequence long, position int, start_token long, n_tokens int, "
           "source string, cluster long")
+# The commonest values of a block have one of the lower bits each; the rest share the upper ones.
+OWN_BITS = 32
+OWN = np.uint64((1 << OWN_BITS) - 1)
 
 
 class OpenBins:
@@ -36,15 +40,19 @@ class OpenBins:
     def columns(self) -> list[np.ndarray]:
         return [self.residual, self.bin, self.sources, self.clusters]
 
-    def tightest(self, size: int, source: np.uint64, cluster: np.uint64) -> int:
-        """The place of the first compatible bin from the tightest that has room; -1 if none."""
+    def tightest(self, size: int, source: np.uint64, cluster: np.uint64,
+                 compatible: Callable[[int], bool] = lambda number: False) -> int:
+        """The place of the first compatible bin from the tightest that has room; -1 if none.
+
+        Where only shared bits meet, ``compatible`` decides by the bin's number.
+        """
         at, step = int(np.searchsorted(self.residual[:self.n], size)), 32
         while at < self.n:
             end = min(self.n, at + step)
-            free = ((self.sources[at:end] & source) | (self.clusters[at:end] & cluster)) == 0
-            first = int(free.argmax())
-            if free[first]:
-                return at + first
+            taken = (self.sources[at:end] & source) | (self.clusters[at:end] & cluster)
+            for k in np.flatnonzero(taken & OWN == 0).tolist():
+                if not taken[k] or compatible(int(self.bin[at + k])):
+                    return at + k
             at, step = end, step * 4
         return -1
 
@@ -66,29 +74,44 @@ class OpenBins:
         self.n += 1
 
 
+def bitmaps(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bit of each value, and whether other values share it.
+
+    A missing value (-1) has no bit, nor has one that occurs once: neither can conflict.
+    """
+    counts = np.bincount(values[values >= 0], minlength=1)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    place, matters = rank[values], (values >= 0) & (counts[values] > 1)
+    bit = np.where(place < OWN_BITS, place, OWN_BITS + place % (64 - OWN_BITS)).astype(np.uint64)
+    return np.where(matters, np.left_shift(np.uint64(1), bit), np.uint64(0)), matters & (place >= OWN_BITS)
+
+
 def pack_block(sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray,
                capacity: int) -> np.ndarray:
-    """The bin of each item, largest items first. A zero bitmap never conflicts."""
-    bins, made = OpenBins(), 0
+    """The bin of each item, largest items first.
+
+    Items with equal numbers in ``sources`` or in ``clusters`` never share a bin; -1 conflicts with
+    nothing.
+    """
+    (source, shared_sources), (cluster, shared_clusters) = bitmaps(sources), bitmaps(clusters)
+    kinds = ("source", sources, shared_sources), ("cluster", clusters, shared_clusters)
+    bins, held = OpenBins(), []  # what each bin holds of the values that share a bit
     out = np.empty(len(sizes), np.int64)
-    for i in np.argsort(-sizes, kind="stable"):
-        at = bins.tightest(sizes[i], sources[i], clusters[i])
+    for i in np.argsort(-sizes, kind="stable").tolist():
+        mine = [(kind, values[i]) for kind, values, shared in kinds if shared[i]]
+        at = bins.tightest(sizes[i], source[i], cluster[i], lambda number: held[number].isdisjoint(mine))
         if at < 0:
-            row, made = (capacity, made, np.uint64(0), np.uint64(0)), made + 1
+            row = (capacity, len(held), np.uint64(0), np.uint64(0))
+            held.append(set())
         else:
             row = bins.take(at)
         out[i] = row[1]
-        bins.put((row[0] - sizes[i], row[1], row[2] | sources[i], row[3] | clusters[i]))
+        held[row[1]].update(mine)
+        bins.put((row[0] - sizes[i], row[1], row[2] | source[i], row[3] | cluster[i]))
     return out
 
 
-def _bits(values: pd.Series) -> np.ndarray:
-    """One of 64 bits for each hash; none for a missing one."""
-    known = values.notna().to_numpy()
-    which = (values.fillna(0).astype("int64").to_numpy() & 63).astype(np.uint64)
-    return np.where(known, np.left_shift(np.uint64(1), which), np.uint64(0))
-
-
 def pack_sequences(docs: DataFrame, capacity: int = 2048, block_rows: int = 16384) -> DataFrame:
     """Pack ``docs (doc_id, source, cluster, n_tokens)`` into sequences.
 
@@ -96,8 +119,7 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, block_rows: int = 1638
     ``start_token`` (within the document), ``n_tokens, source, cluster``. A document longer than
     ``capacity`` is cut into full pieces, each a sequence of its own, and a rest that is packed
     with others. A document without tokens gets one row with a null sequence. A null source or
-    cluster conflicts with nothing. Sources and clusters are told apart by 64 bits each, so two of
-    them may be kept apart without need, but never together against the rule.
+    cluster conflicts with nothing.
 
     A source with many documents gets several lanes, and a sequence takes one document of each
     lane at most. Only sources with more than half as many documents as there must be sequences
@@ -129,10 +151,10 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, block_rows: int = 1638
         piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         start = piece * capacity
         size = np.minimum(tokens[row] - start, capacity)
-        rest = np.flatnonzero(size > 0)
+        rest, full = np.flatnonzero(size > 0), size == capacity  # a full piece shares its sequence with none
+        sources, clusters = (np.where(full, -1, pd.factorize(c)[0][row]) for c in (rows.source_hash, rows.cluster_hash))
         local = np.full(len(row), -1, np.int64)
-        local[rest] = pack_block(size[rest], _bits(rows.source_hash)[row][rest],
-                                 _bits(rows.cluster_hash)[row][rest], capacity)
+        local[rest] = pack_block(size[rest], sources[rest], clusters[rest], capacity)
         out = pd.DataFrame({
             "doc_id": rows.doc_id.to_numpy()[row], "piece": piece, "sequence": local,
             "start_token": start, "n_tokens": size, "source": rows.source.to_numpy()[row],
@@ -154,7 +176,7 @@ def sized(docs: DataFrame, definition: str | None = None) -> DataFrame:
     A cluster is named by the hash of one of its texts, so documents without an id have one too.
     Tokens are those of the tokenizer ``definition``, by default the one in ``TOKENIZER_DIR``.
     """
-    tokens = token_count(docs.sparkSession, definition or tokenizer_file(), F.col("text"))
+    tokens = text_tokens(docs.sparkSession, definition or tokenizer_file(), F.col("text"))
     also = (F.col("id"), F.col("source"), tokens.alias("n_tokens"))
     hashed = docs.select(F.xxhash64("text").alias("doc_id"), "text", F.col("doc_id").alias("id"), "source")
     return near_duplicates(hashed, also=also).select(

@@ -21,6 +21,7 @@ from bibliolake.llm import (
     search,
     sharding,
     simhash,
+    word_tokens,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -70,6 +71,50 @@ def test_a_large_group_is_split(spark):
     assert len(counts) == 4 and max(counts.values()) < 1.5 * min(counts.values())
 
 
+def test_equal_texts_share_a_shard(spark):
+    texts = [prose(i // 2, 3 + i // 2 % 7 * 20) for i in range(800)] + ["half a shard of equal texts " * 15] * 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sharding.pack_into_shards(docs, shards=4).collect()
+    shards = {}
+    for r in got:
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert len(got) == len(texts) and all(len(s) == 1 for s in shards.values())
+    sizes = Counter()
+    for r in got:
+        sizes[r.shard] += r.size
+    assert max(sizes.values()) < 1.1 * min(sizes.values())
+
+
+def test_short_documents_fill_their_sequences(spark):
+    docs = spark.range(16_000).selectExpr("id AS doc_id", "concat('source', id % 5) AS source", "id AS cluster",
+                                          "10L AS n_tokens")
+    got = packing.pack_sequences(docs).groupBy("sequence").sum("n_tokens").collect()
+    assert sum(r[1] for r in got) == 160_000 and max(r[1] for r in got) <= 2048
+    assert len(got) <= 90  # 79 would be full to the last token
+
+
+@pytest.mark.parametrize("values", [3, 40, 500])
+def test_packing_is_as_tight_as_trying_every_bin(values):
+    pick = random.Random(values)
+    sizes, sources, clusters = (packing.np.array([pick.randrange(low, high) for _ in range(600)])
+                                for low, high in ((1, 90), (-1, values), (-1, 200)))
+    bins = []  # of each: the room left, its sources and its clusters
+    for i in packing.np.argsort(-sizes, kind="stable").tolist():
+        fits = [b for b in bins if b[0] >= sizes[i] and sources[i] not in b[1] and clusters[i] not in b[2]]
+        if not fits:
+            bins.append([100, set(), set()])
+        best = min(fits, key=lambda b: b[0]) if fits else bins[-1]
+        best[0] -= sizes[i]
+        best[1].update({sources[i]} - {-1})
+        best[2].update({clusters[i]} - {-1})
+    got = packing.pack_block(sizes, sources, clusters, 100)
+    filled = packing.np.bincount(got, sizes)
+    assert filled.max() <= 100 and abs(len(filled) - len(bins)) <= 0.02 * len(bins)  # equal bins may be chosen otherwise
+    for kind in (sources, clusters):
+        pairs = [(b, v) for b, v in zip(got.tolist(), kind.tolist()) if v >= 0]
+        assert len(pairs) == len(set(pairs))
+
+
 def test_sequences_respect_capacity_and_conflicts(docs, empty):
     got = packing.pack_sequences(packing.sized(docs), capacity=100).collect()
     packed = [r for r in got if r.sequence is not None]
@@ -125,6 +170,8 @@ def test_token_counts_equal_the_library(spark, docs, empty):
     made = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: r.n_tokens for r in prefix_tokens.count_tokens(made, definition).collect()}
     assert got == {1000 + i: count(t) for i, t in enumerate(texts)}
+    few = word_tokens.WordCounter(definition, most=20)
+    assert [few.count(t) for t in texts] == list(map(count, texts)) and few.count(None) == 0
     assert {r.doc_id: r.n_tokens for r in prefix_tokens.count_tokens(docs, definition).collect()} == {
         r.doc_id: count(r.text or "") for r in docs.collect()}
     assert prefix_tokens.count_tokens(empty, definition).count() == 0
