@@ -22,6 +22,7 @@ from pyspark.sql import Window
 from bibliolake.llm.corpus import read_table, written
 
 K1, B = 1.2, 0.75
+KEPT_WORDS = 100_000  # words whose hashes a process remembers
 EDGES = "\"'()[]{}<>.,;:!?*_`|#$%&“”‘’«»…"
 
 
@@ -29,7 +30,7 @@ class Terms(dict):
     """The hash of each word without marks at its ends, in lower case; 0 if nothing remains."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) >= KEPT_WORDS:
             self.clear()
         term = word.strip(EDGES).lower()
         code = self[word] = xxhash.xxh3_64_intdigest(term) >> 1 if term else 0
@@ -84,7 +85,7 @@ class Shard:
         self.term = np.empty(len(term), np.int32)
         self.term[by_term] = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(self.first))
         new = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(self.doc // block, prepend=-1))
-        self.block_of = self.doc[new] // block
+        self.block_of = (self.doc[new] // block).astype(np.int32)
         self.most = np.maximum.reduceat(self.weight, new) if len(new) else np.zeros(0, np.float32)
         self.block_first = np.append(np.searchsorted(new, first), len(new))
         self.peak = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0, np.float32)
@@ -145,8 +146,8 @@ class Shard:
         return [(-score, row) for score, _, row in found]
 
 
-def search(docs: DataFrame, queries: DataFrame, k: int = 10, shard_postings: int = 4_000_000, block: int = 32,
-           query_block: int = 8192) -> DataFrame:
+def search(docs: DataFrame, queries: DataFrame, k: int = 10, shard_postings: int = 2_000_000, block: int = 32,
+           query_block: int = 8192, query_terms: int = 4_000_000) -> DataFrame:
     """The ``k`` best rows of ``docs (doc_id, text)`` for each row of ``queries (query_id, text)``.
 
     Returns ``query_id, rank, doc_id, score``; equal scores rank by ``doc_id``. Every distinct term of a
@@ -154,7 +155,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, shard_postings: int
     texts neither find nor are found. Rows without an id are left out. Scores are rounded to six digits.
 
     Shards hold about ``shard_postings`` distinct terms of documents, and queries visit them in blocks of
-    ``query_block``, which bounds what each task holds.
+    about ``query_block`` rows and ``query_terms`` terms, which bounds what each task holds.
     """
     index = written(counted(docs.where("doc_id is not null")), "terms")
     n, mean, postings = index.agg(F.count("*"), F.avg("length"), F.sum(F.size("terms"))).first()
@@ -175,7 +176,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, shard_postings: int
 
     shards = max(1, -(-(postings or 0) // shard_postings))
     dealt = written(index.repartition(shards), "shards")
-    parts = max(1, -(-weighted.count() // query_block))
+    asked_rows, asked_terms = weighted.agg(F.count("*"), F.sum(F.size("terms"))).first()
+    parts = max(1, -(-asked_rows // query_block), -(-(asked_terms or 0) // query_terms))
     best = None
     for part in range(parts):
         rows = weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(parts)) == part).toPandas()
