@@ -53,7 +53,7 @@ class Templates(dict):
     """
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) >= 100_000:
             self.clear()
         core = word.strip(EDGES)
         if NUMBER.fullmatch(core):

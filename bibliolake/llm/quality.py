@@ -34,7 +34,7 @@ def word_shape(word: bytes) -> int:
 
 class Shapes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) >= 100_000:
             self.clear()
         shape = self[word] = word_shape(word)
         return shape
