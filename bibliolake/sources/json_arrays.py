@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+RUN_LENGTH = 1 << 18  # characters that are looked at together; the arrays for them take about 100 times as much
 STEP = np.zeros(256, np.int64)
 STEP[list(b"[{")], STEP[list(b"]}")] = 1, -1
 QUOTE, BACKSLASH, COMMA, LINE_FEED = b'"\\,\n'
@@ -41,12 +42,22 @@ def structure(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[str], int]]:
-    """The lines of each batch that lie in one split: its key, the lines and the depth before it."""
+    """Lines that follow each other in one split: its key, the lines and the depth before the split.
+
+    A run has at most ``RUN_LENGTH`` characters, or one line.
+    """
     for batch in batches:
         columns = batch.to_pydict()
         rows = zip(columns["file_path"], columns["file_name"], columns["block"], columns["depth"], columns["value"])
         for (*key, depth), lines in groupby(rows, key=lambda r: r[:4]):
-            yield tuple(key), [r[4] for r in lines], depth
+            run, length = [], 0
+            for *_, line in lines:
+                if run and length + len(line) > RUN_LENGTH:
+                    yield tuple(key), run, depth
+                    run, length = [], 0
+                run.append(line)
+                length += len(line)
+            yield tuple(key), run, depth
 
 
 def _bytes(lines: list[str]) -> bytes:
@@ -66,7 +77,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = len(texts)
         return pa.RecordBatch.from_pydict({
             "file_path": [key[0]] * n, "file_name": [key[1]] * n, "block": [key[2]] * n,
-            "n": range(first, first + n), "last": [last] * n, "text": [t.decode() for t in texts]})
+            "n": range(first, first + n), "last": [last] * n, "text": pa.array(texts, pa.binary()).cast(pa.string())})
 
     split, n, depth, rest = None, 0, 0, []
     for key, lines, before in _runs(batches):

@@ -6,6 +6,7 @@ import json
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from bibliolake.sources import json_arrays
@@ -68,3 +69,16 @@ def test_an_indented_array_is_cut_by_many_tasks(spark, tmp_path, small_splits):
     pieces = json_arrays.array_pieces(spark, str(tmp_path))
     assert pieces.rdd.getNumPartitions() > 4
     assert pieces.select("block").distinct().count() > 4
+
+
+def test_long_batches_are_cut_in_short_runs(monkeypatch):
+    lines = ["[", *(json.dumps(r) + "," for r in records(7, 300)), '{"id": 1}]']
+    n = len(lines)
+    batch = pa.RecordBatch.from_pydict({"file_path": ["a"] * n, "file_name": ["a"] * n, "block": [0] * n, "depth": [0] * n,
+                                        "value": lines})
+    whole = [t for b in json_arrays._pieces(iter([batch])) for t in b["text"].to_pylist()]
+    monkeypatch.setattr(json_arrays, "RUN_LENGTH", 1000)
+    looked_at, structure = [], json_arrays.structure
+    monkeypatch.setattr(json_arrays, "structure", lambda text: (looked_at.append(len(text)), structure(text))[1])
+    assert [t for b in json_arrays._pieces(iter([batch])) for t in b["text"].to_pylist()] == whole and len(whole) == 301
+    assert max(looked_at) <= 2000 < sum(looked_at)
