@@ -104,6 +104,11 @@ def test_suggest_reviewers(spark, data_dir):
     assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
+def test_reviewers_never_broadcast_coauthor_pairs(spark, data_dir):
+    plan = jobs.suggest_reviewers(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[author_id#\d+L, coauthor_id#\d+L\].*LeftSemi", plan)
+
+
 def test_similar_article_titles(spark, data_dir):
     titles, wrote, by_author = defaultdict(set), defaultdict(set), defaultdict(set)
     for r in read_works(spark, data_dir).collect():
