@@ -79,6 +79,15 @@ def test_same_person_authors(spark, data_dir):
     assert Counter(map(tuple, got)) == Counter((a, p, sizes[p]) for a, p in roots.items())
 
 
+def test_forms_that_nobody_shares_are_left_out(spark, monkeypatch):
+    rows = spark.createDataFrame([([(i, "o", name) for i, name in enumerate(["Ann Lee", "A. Lee", "Bo Ek", "Cy Oz"])],)],
+                                 "authors array<struct<id:long,org:string,name:string>>")
+    kept, write = {}, PE.written_once
+    monkeypatch.setattr(PE, "written_once", lambda df, name: kept.setdefault(name, write(df, name)))
+    PE.same_person_authors(rows)
+    assert {r.form for r in kept["forms-and-coauthors"].collect()} == {"a lee"}
+
+
 def test_long_chains_settle(spark):
     nodes = spark.range(0, 401)
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(400, 399), (399, 400), (7, 7)], "a long, b long")
