@@ -10,8 +10,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from bibliolake.operators import people as PE
+from bibliolake.operators import titles as TI
 from bibliolake.operators import versions as VE
 from bibliolake.plans import jobs
 from bibliolake.schema import ARTICLE_COLUMNS
@@ -159,6 +161,28 @@ def test_similar_article_titles(spark, data_dir):
     assert {(r.id, r.similar_id): r.similarity for r in got} == pytest.approx(want) and len(got) == len(want)
 
 
+def test_titles_with_few_rare_words_in_common_are_not_compared(spark):
+    texts = [f"quartz basalt {i}a {i}b {i}c" for i in range(60)] + ["quartz basalt 7c 7b 7a, again"]
+    works = spark.createDataFrame([(i, t, [(5,)]) for i, t in enumerate(texts)],
+                                  "id long, title string, authors array<struct<id:long>>")
+    authors = works.select("id", F.explode("authors.id").alias("author_id"))
+    assert TI.likely_pairs(TI.title_words(works), authors, 0.8).collect() == [(7, 60)]
+    assert [tuple(r) for r in TI.similar_titles(works).collect()] == [(7, 60, 5 / 6)]
+
+
+@pytest.mark.parametrize("least", [0.3, 0.8, 1.0])
+def test_similar_titles_share_a_group_of_words(least):
+    pick = random.Random(4)
+    for size in [*range(1, 30), 60, 100]:
+        for _ in range(20):
+            one = set(pick.sample(range(1000, 1300), size))
+            other = set(pick.sample(sorted(one), max(1, size - pick.randint(0, size // 5 + 1)))) | set(
+                pick.sample(range(1000, 1300), pick.randint(0, size // 8 + 1)))
+            if len(one & other) / len(one | other) >= least:
+                groups = [set(TI.word_groups([str(w) for w in sorted(t)], least)) for t in (one, other)]
+                assert groups[0] & groups[1]
+
+
 def test_distinct_authors_by_period(spark, data_dir):
     active = defaultdict(set)
     for r in read_articles(spark, data_dir).collect():
