@@ -171,16 +171,17 @@ def test_titles_with_few_rare_words_in_common_are_not_compared(spark):
 
 
 @pytest.mark.parametrize("least", [0.3, 0.8, 1.0])
-def test_similar_titles_share_a_group_of_words(least):
-    pick = random.Random(4)
-    for size in [*range(1, 30), 60, 100]:
-        for _ in range(20):
-            one = set(pick.sample(range(1000, 1300), size))
-            other = set(pick.sample(sorted(one), max(1, size - pick.randint(0, size // 5 + 1)))) | set(
-                pick.sample(range(1000, 1300), pick.randint(0, size // 8 + 1)))
-            if len(one & other) / len(one | other) >= least:
-                groups = [set(TI.word_groups([str(w) for w in sorted(t)], least)) for t in (one, other)]
-                assert groups[0] & groups[1]
+def test_similar_titles_share_a_group_of_words(spark, least):
+    pick, rows = random.Random(4), []
+    for size in [*range(1, 30), 60, 100] * 5:
+        one = set(pick.sample(range(1000, 1300), size))
+        other = set(pick.sample(sorted(one), max(1, size - pick.randint(0, size // 5)))) | set(
+            pick.sample(range(1000, 1300), pick.randint(0, size // 8)))
+        if len(one & other) / len(one | other) >= least:
+            rows.append([[str(w) for w in sorted(t)] for t in (one, other)])
+    df = spark.createDataFrame(rows, "one array<string>, other array<string>")
+    groups = [TI.word_groups(F.col(c), least) for c in df.columns]
+    assert len(rows) > 20 and df.where(F.arrays_overlap(*groups)).count() == len(rows)
 
 
 def test_distinct_authors_by_period(spark, data_dir):
