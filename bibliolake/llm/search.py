@@ -1,19 +1,21 @@
 """Exact BM25 top-k search over an inverted index with block-max pruning.
 
-Documents are dealt into shards. Each shard keeps, for every term, its postings and the largest impact
-in each block of documents. For a query, the documents with its rarest terms give a threshold. As in
-WAND, the postings of common terms that can't reach it together are never read; their block maxima
-bound what they add to a document. Documents are then scored from the highest bound down, until no bound
-reaches the k-th best score. Impacts use the document frequencies and the mean length of the whole
-collection, so merging the shards' best rows gives exactly the best rows overall.
+Documents are dealt into shards. Each shard keeps, for every term, its postings and, for common terms,
+the largest impact in each block of documents. For a query, the postings of its rarer terms are summed;
+the block maxima of the common ones bound what these add to a document. Only documents whose bound reaches
+the k-th best score so far are scored. A task with several shards takes one after another and keeps each
+query's best rows, so the threshold rises and memory doesn't. Impacts use the document frequencies and the
+mean length of the whole collection, so merging the tasks' best rows gives exactly the best rows overall.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,89 +66,116 @@ def ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
+def joined(held: list[pa.RecordBatch]) -> pa.Table:
+    """The batches as one table. The list is emptied, so that nothing else keeps them in memory."""
+    table = pa.Table.from_batches(held).combine_chunks()
+    held.clear()
+    return table
+
+
+def pieces(batches: Iterable[pa.RecordBatch], postings: int) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of at most ``postings`` terms, or of one row with more."""
+    held, room = [], postings
+    for batch in batches:
+        ends = np.cumsum(pc.list_value_length(batch["terms"]).to_numpy(zero_copy_only=False))
+        start = before = 0
+        while start < len(ends):
+            end = int(np.searchsorted(ends, before + room, "right"))
+            if end > start or not held:
+                end = max(end, start + 1)
+                held.append(batch.slice(start, end - start))
+                room, before, start = room - (ends[end - 1] - before), ends[end - 1], end
+            if start < len(ends):
+                yield joined(held)
+                room = postings
+    if held:
+        yield joined(held)
+
+
 class Shard:
-    """The postings of a shard's documents, by term and by document, with block maxima."""
+    """The postings of some documents, by term and by document, with block maxima of the common terms."""
 
-    def __init__(self, ids: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], mean: float, block: int):
+    def __init__(self, docs: pa.Table, vocabulary: np.ndarray, idf: np.ndarray, mean: float, block: int):
         # Texts of like length stand together, so the impacts in a block are alike.
-        order = np.argsort([len(t) for t in terms], kind="stable")
-        self.ids, self.block = ids[order], block
-        self.size = np.array([len(terms[i]) for i in order], np.int64)
+        docs = docs.take(pc.sort_indices(pc.list_value_length(docs["terms"]))).combine_chunks()
+        self.ids, self.block = docs["doc_id"].to_numpy(), block
+        self.size = pc.list_value_length(docs["terms"]).to_numpy().astype(np.int64)
         self.start = np.cumsum(self.size) - self.size
-        lengths = np.array([counts[i].sum() for i in order])
-        doc = np.repeat(np.arange(len(order), dtype=np.int32), self.size)
-        term = np.concatenate([terms[i] for i in order]) if len(order) else np.zeros(0, np.int64)
-        count = np.concatenate([counts[i] for i in order]) if len(order) else np.zeros(0, np.int64)
-        self.impact = (count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / max(mean, 1)))).astype(np.float32)
+        doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.size)
+        term, count = pc.list_flatten(docs["terms"]).to_numpy(), pc.list_flatten(docs["counts"]).to_numpy()
+        norm = K1 * (1 - B + B * docs["length"].to_numpy() / max(mean, 1))
+        impact = norm[doc]
+        impact += count
+        self.impact = np.divide(count * (K1 + 1), impact, out=impact).astype(np.float32)
+        del docs, count, impact
         by_term = np.argsort(term, kind="stable")
-        self.doc, self.weight, term = doc[by_term], self.impact[by_term], term[by_term]
+        term = term[by_term]
         first = np.flatnonzero(np.diff(term, prepend=-1))
-        self.terms, self.first = term[first], np.append(first, len(term))
+        self.first, self.postings = first, np.diff(first, append=len(term))
         self.term = np.empty(len(term), np.int32)
-        self.term[by_term] = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(self.first))
-        new = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(self.doc // block, prepend=-1))
-        self.block_of = (self.doc[new] // block).astype(np.int32)
-        self.most = np.maximum.reduceat(self.weight, new) if len(new) else np.zeros(0, np.float32)
-        self.block_first = np.append(np.searchsorted(new, first), len(new))
-        self.peak = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0, np.float32)
-        self.idf = np.zeros(len(first))
-
-    def sums(self, at: np.ndarray, idf: np.ndarray) -> np.ndarray:
-        """Each document's score from the terms ``at``."""
-        size = self.first[at + 1] - self.first[at]
-        p = ranges(self.first[at], size)
-        return np.bincount(self.doc[p], self.weight[p] * np.repeat(idf, size), len(self.ids))
-
-    def bounds(self, at: np.ndarray, idf: np.ndarray) -> np.ndarray:
-        """The most that the terms ``at`` can add to a document, by its block."""
-        size = self.block_first[at + 1] - self.block_first[at]
-        e = ranges(self.block_first[at], size)
-        by_block = np.bincount(self.block_of[e], self.most[e] * np.repeat(idf, size), len(self.ids) // self.block + 1)
-        return np.repeat(by_block, self.block)[:len(self.ids)]
-
-    def scores(self, docs: np.ndarray) -> np.ndarray:
-        """The scores of ``docs`` from all terms of the query. Equal texts get equal sums."""
-        size = self.size[docs]
-        p = ranges(self.start[docs], size)
-        return np.bincount(np.repeat(np.arange(len(docs)), size), self.impact[p] * self.idf[self.term[p]], len(docs))
-
-    def best(self, terms: np.ndarray, idf: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """The ``k`` highest ``(score, row)`` of a query, ties in favour of the smaller id."""
-        if not len(self.terms):
-            return []
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        here = self.terms[at] == terms
-        at, idf = at[here], idf[here].astype(np.float64)
-        if not len(at):
-            return []
-        postings = self.first[at + 1] - self.first[at]
-        rare_first = np.argsort(postings, kind="stable")
-        at, idf, postings = at[rare_first], idf[rare_first], np.cumsum(postings[rare_first])
-        self.idf[at] = idf
-        # The documents that the rarest terms favour give a first threshold.
-        rare = 1 + int(np.searchsorted(postings, postings[-1] / 16))
-        known = self.sums(at[:rare], idf[:rare])
-        k = min(k, len(known))
-        floor = self.scores(np.argpartition(known, -k)[-k:]).min() * (1 - 1e-5)
-        # The commonest terms can't lift a document halfway to it by themselves. Their postings stay unread.
-        reach = np.cumsum((self.peak[at] * idf)[::-1])[::-1]
-        rest = max(rare, int(np.count_nonzero(reach >= floor / 2)))
-        bound = known + self.sums(at[rare:rest], idf[rare:rest]) + self.bounds(at[rest:], idf[rest:])
-        likely = np.flatnonzero((bound > 0) & (bound >= floor))
-        likely = likely[np.argsort(-bound[likely], kind="stable")]
-        found, done, step = [], 0, k
-        while done < len(likely) and bound[likely[done]] >= floor:
-            docs = likely[done:done + step]
-            found += zip((-np.round(self.scores(docs), 6)).tolist(), self.ids[docs].tolist(), docs.tolist())
-            found = sorted(found)[:k]
-            if len(found) == k:
-                floor = max(floor, -found[-1][0] * (1 - 1e-5))
-            done, step = done + step, step * 2
+        self.term[by_term] = np.repeat(np.arange(len(first), dtype=np.int32), self.postings)
+        # Where each word of the vocabulary stands here; those that no document has stand at -1.
+        at = np.minimum(np.searchsorted(term[first], vocabulary), len(first) - 1) if len(first) else None
+        self.at = np.full(len(vocabulary), -1) if at is None else np.where(term[first][at] == vocabulary, at, -1)
+        self.worth, self.idf = np.zeros(len(first)), np.zeros(len(first))
+        self.worth[self.at[self.at >= 0]] = idf[self.at >= 0]
+        self.doc = doc[by_term]
+        self.weight = (self.impact[by_term] * np.repeat(self.worth, self.postings)).astype(np.float32)
+        # The common terms have a column each, and the most in each block of rows.
+        self.column = np.full(len(first), -1)
+        common = np.flatnonzero(self.postings > max(1, len(self.ids) // 8))
+        self.column[common] = np.arange(len(common))
+        blocks = -(-len(self.ids) // block)
+        self.common = np.zeros((blocks * block, len(common)), np.float32)
+        p = ranges(first[common], self.postings[common])
+        self.common[self.doc[p], np.repeat(np.arange(len(common)), self.postings[common])] = self.weight[p]
+        self.most = self.common.reshape(blocks, block, len(common)).max(axis=1)
+
+    def scores(self, docs: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The scores of ``docs`` from the terms ``at``. Equal texts get equal sums."""
+        self.idf[at] = self.worth[at]
+        ends = self.start[docs] + self.size[docs]
+        # Slices are much faster here than one gather over all rows, as the best documents are often long.
+        sums = np.array([(self.impact[a:b] * self.idf[self.term[a:b]]).sum() for a, b in zip(self.start[docs], ends)])
         self.idf[at] = 0
-        return [(-score, row) for score, _, row in found]
-
-
-def search(docs: DataFrame, queries: DataFrame, k: int = 10, shard_postings: int = 2_000_000, block: int = 32,
+        return sums
+
+    def improve(self, words: np.ndarray, ends: np.ndarray, best: np.ndarray, rows: np.ndarray) -> None:
+        """Put the documents that belong there among the ``best`` scores and their ``rows`` of each query.
+
+        A query's ``words`` are places in the vocabulary and stop before its entry of ``ends``.
+        """
+        at, query = self.at[words], np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+        at, query = at[at >= 0], query[at >= 0]
+        column = self.column[at]
+        has = np.zeros((len(ends), self.common.shape[1]), np.float32)
+        has[query[column >= 0], column[column >= 0]] = 1
+        bounds = has @ self.most.T
+        rare, n, k = column < 0, len(self.ids), best.shape[1]
+        cuts, rare_cuts = (np.searchsorted(q, np.arange(len(ends) + 1)) for q in (query, query[rare]))
+        rare = at[rare]
+        for i in np.flatnonzero(np.diff(cuts)):
+            terms, few = at[cuts[i]:cuts[i + 1]], rare[rare_cuts[i]:rare_cuts[i + 1]]
+            p = ranges(self.first[few], self.postings[few])
+            known = np.bincount(self.doc[p], self.weight[p], len(self.common))
+            bound = (known.reshape(-1, self.block) + bounds[i][:, None]).ravel()[:n]
+            floor = best[i, -1]
+            if floor <= 0 and n > k:  # the documents with the highest bounds give a first threshold
+                high = np.argpartition(bound, -k)[-k:]
+                floor = (known[high] + self.common[high] @ has[i]).min()
+            likely = np.flatnonzero((bound >= floor * (1 - 1e-5)) & (bound > 0))
+            sums = known[likely] + self.common[likely] @ has[i]
+            if len(likely) > k:
+                floor = max(floor, np.partition(sums, -k)[-k])
+            likely = likely[(sums >= floor * (1 - 1e-5)) & (sums > 0)]
+            if len(likely):
+                scores = np.append(best[i], np.round(self.scores(likely, terms), 6))
+                ids = np.append(rows[i], self.ids[likely])
+                order = np.lexsort((ids, -scores))[:k]
+                best[i], rows[i] = scores[order], ids[order]
+
+
+def search(docs: DataFrame, queries: DataFrame, k: int = 10, shard_postings: int = 2_000_000, block: int = 8,
            query_block: int = 8192, query_terms: int = 4_000_000) -> DataFrame:
     """The ``k`` best rows of ``docs (doc_id, text)`` for each row of ``queries (query_id, text)``.
 
@@ -154,7 +183,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, shard_postings: int
     query counts once. Only rows that share a term with the query are returned, so null and empty
     texts neither find nor are found. Rows without an id are left out. Scores are rounded to six digits.
 
-    Shards hold about ``shard_postings`` distinct terms of documents, and queries visit them in blocks of
+    Shards hold at most ``shard_postings`` distinct terms of documents, and queries visit them in blocks of
     about ``query_block`` rows and ``query_terms`` terms, which bounds what each task holds.
     """
     index = written(counted(docs.where("doc_id is not null")), "terms")
@@ -181,22 +210,31 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, shard_postings: int
     best = None
     for part in range(parts):
         rows = weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(parts)) == part).toPandas()
-        shared = docs.sparkSession.sparkContext.broadcast(
-            (rows.query_id.to_numpy(), rows.terms.to_list(), rows.idf.to_list()))
-
-        def scan(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            held = [b for b in batches if len(b)]
-            if not held:
-                return
-            held = pd.concat(held, ignore_index=True)
-            shard = Shard(held.doc_id.to_numpy(), held.terms.to_list(), held.counts.to_list(), mean or 1.0, block)
-            del held
-            out = [(q, int(shard.ids[row]), score) for q, terms, idf in zip(*shared.value)
-                   for score, row in shard.best(np.asarray(terms), np.asarray(idf), k)]
-            yield pd.DataFrame(out, columns=["query_id", "doc_id", "score"])
-
-        found = dealt.mapInPandas(scan, "query_id long, doc_id long, score double")
+        if not len(rows):
+            continue
+        vocabulary, first, words = np.unique(np.concatenate(rows.terms.to_list()), return_index=True, return_inverse=True)
+        shared = docs.sparkSession.sparkContext.broadcast((
+            rows.query_id.to_numpy(), words.astype(np.int32), np.cumsum(rows.terms.map(len).to_numpy()),
+            vocabulary, np.concatenate(rows.idf.to_list())[first]))
+        del rows
+
+        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            ids, words, ends, vocabulary, idf = shared.value
+            scores, found = np.zeros((len(ids), k)), np.zeros((len(ids), k), np.int64)
+            for shard in map(lambda docs: Shard(docs, vocabulary, idf, mean or 1.0, block), pieces(batches, shard_postings)):
+                for i in range(0, len(ids), 256):
+                    start = ends[i - 1] if i else 0
+                    shard.improve(words[start:ends[min(i + 256, len(ids)) - 1]], ends[i:i + 256] - start,
+                                  scores[i:i + 256], found[i:i + 256])
+                del shard  # before the next one is built
+            query, place = np.nonzero(scores)
+            yield pa.RecordBatch.from_pydict(
+                {"query_id": ids[query], "doc_id": found[query, place], "score": scores[query, place]})
+
+        found = dealt.mapInArrow(scan, "query_id long, doc_id long, score double")
         best = found if best is None else best.union(found)
+    if best is None:
+        return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "doc_id", "score")

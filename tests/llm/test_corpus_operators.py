@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -374,5 +375,13 @@ def test_search_equals_scoring_every_row(spark, docs, empty, rows):
     assert search.search(empty, queries).count() == 0
 
 
+def test_a_search_task_holds_one_shard_at_a_time():
+    sizes = [3, 0, 4, 9, 1, 1, 5, 2, 2, 30, 1]
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(11), "terms": [list(range(n)) for n in sizes]})
+    shards = list(search.pieces([rows[:6], rows[6:6], rows[6:]], 10))
+    assert [i for s in shards for i in s["doc_id"].to_pylist()] == list(range(11))
+    assert [sum(map(len, s["terms"].to_pylist())) for s in shards] == [7, 10, 10, 30, 1]
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert prefix_tokens.tokenizer_file(os.environ["TOKENIZER_DIR"]) == prefix_tokens.tokenizer_file()
