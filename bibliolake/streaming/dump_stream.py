@@ -41,10 +41,13 @@ def read_dump_stream(spark: SparkSession, source_dir: str, layout: str = "lines"
     carry ``file_name`` and ``value`` (with any CR kept for the repair step) plus hidden split
     columns from which :func:`bibliolake.sources.files.number_lines` finds line numbers;
     ``line_id`` and ``line_no`` are null.
+
+    Spark can read a Parquet file in as many tasks as it has row groups, often one. Its lines are
+    dealt out to all cores, as parsing them is most of the work.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
     if layout == "lines":
-        return reader.schema(DUMP_LINE_SCHEMA).parquet(source_dir)
+        return reader.schema(DUMP_LINE_SCHEMA).parquet(source_dir).repartition(spark.sparkContext.defaultParallelism)
     if layout == "text":
         raw = with_file_position(reader.option("lineSep", "\n").text(source_dir))
         return raw.select(

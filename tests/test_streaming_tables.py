@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from bibliolake.session import work_path
+from bibliolake.streaming import dump_stream as DS
 from bibliolake.streaming.dump_stream import read_latest
 
 
@@ -32,3 +35,16 @@ def test_snapshot_stands_for_covered_batches(spark):
     assert compact_changelog(spark, d, snaps, ["id"]) == 2
     assert sorted(tuple(r) for r in read_latest(spark, d, ["id"], snapshot_dir=snaps).collect()) == want
     assert sorted(tuple(r) for r in read_latest(spark, d, ["id"]).collect()) == want
+
+
+def test_lines_of_one_file_are_dealt_to_several_tasks(spark, tmp_path):
+    lines = spark.range(1000).selectExpr("id AS line_id", "'dump.json' AS file_name", "int(id) AS line_no", "'{}' AS value")
+    lines.coalesce(1).write.parquet(str(tmp_path / "in"))
+    rows = []
+
+    def count(batch, batch_id):
+        rows.extend(r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    stream = DS.read_dump_stream(spark, str(tmp_path / "in")).writeStream.foreachBatch(count)
+    stream.option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start().awaitTermination()
+    assert sum(rows) == 1000 and len(rows) > 1
