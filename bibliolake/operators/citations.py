@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bibliolake.operators.articles import scalar_subquery_max
 from bibliolake.operators.networks import article_ids, citations
-from bibliolake.session import written_once
+from bibliolake.session import work_path, written_once
 
 
 def most_cited(edges: DataFrame) -> DataFrame:
@@ -68,32 +68,66 @@ def citation_communities(works: DataFrame, rounds: int = 20) -> DataFrame:
     return labels.join(sizes, "community_id").select("id", "community_id", "n_works")
 
 
+def _by_work(links: DataFrame) -> DataFrame:
+    """``links`` kept on the executors by their ``id``, so that joins on it don't shuffle them again."""
+    n = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return links.repartition(n, "id").sortWithinPartitions("id").persist()
+
+
+def _appended(df: DataFrame, path: str) -> DataFrame:
+    """All rows at ``path`` after those of ``df`` were added."""
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _trimmed(edges: DataFrame) -> DataFrame:
     """``edges`` without the works that can't be in a circle: those that cite none or that none cites.
 
-    Taking them out makes others so, until only circles and the paths between them are left.
+    Taking them out makes others so, until only circles and the paths between them are left. Each round
+    handles only the works taken out last and those beside them, so every citation is passed on once from
+    either end. ``counts`` adds up to how many of the works left each one cites and is cited by.
     """
-    n = edges.count()
-    while n:
-        citing, cited = edges.select(F.col("citing").alias("cited")), edges.select(F.col("cited").alias("citing"))
-        edges = written_once(edges.join(citing, "cited", "left_semi").join(cited, "citing", "left_semi").select(
-            "citing", "cited"), "circle-edges")
-        if (left := edges.count()) == n:
-            break
-        n = left
-    return edges
+    ends = F.array(F.struct(F.col("citing").alias("id"), F.col("cited").alias("other"), F.lit(True).alias("cites")),
+                   F.struct(F.col("cited").alias("id"), F.col("citing").alias("other"), F.lit(False).alias("cites")))
+    links = _by_work(edges.select(F.explode(ends).alias("l")).select("l.*"))
+    beside = [F.count_if("cites").alias("cited_by"), F.count_if(~F.col("cites")).alias("cites")]
+    sums = [F.sum(c).alias(c) for c in ("cited_by", "cites")]
+    counts = written_once(links.groupBy(F.col("other").alias("id")).agg(*beside), "citation-counts")
+    newest, rounds = written_once(counts.where("cited_by = 0 OR cites = 0").select("id"), "outside-circles"), 0
+    while not newest.isEmpty():
+        lost = written_once(links.join(newest, "id", "left_semi").groupBy(F.col("other").alias("id")).agg(*beside).select(
+            "id", (-F.col("cited_by")).alias("cited_by"), (-F.col("cites")).alias("cites")), "lost-citations")
+        left = counts.join(lost.toDF("id", "lost_by", "lost"), "id").groupBy("id", "lost_by", "lost").agg(*sums)
+        newest = written_once(left.where(
+            "least(cited_by, cites) > 0 AND least(cited_by + lost_by, cites + lost) = 0").select("id"), "outside-circles")
+        counts, rounds = counts.union(lost), rounds + 1
+        if rounds % 10 == 0:  # so that plans and files stay few
+            counts = written_once(counts.groupBy("id").agg(*sums).where("cited_by > 0 AND cites > 0"), "citation-counts")
+    stay = written_once(counts.groupBy("id").agg(*sums).where("cited_by > 0 AND cites > 0").select("id"), "in-or-between-circles")
+    inside = links.where("cites").join(stay, "id", "left_semi").select(F.col("id").alias("citing"), F.col("other").alias("id"))
+    inside = written_once(inside.join(stay, "id", "left_semi").select("citing", F.col("id").alias("cited")), "circle-edges")
+    links.unpersist()
+    return inside
 
 
 def _first_to_reach(edges: DataFrame) -> DataFrame:
-    """``(id, first)``: the smallest id from which citations lead to each work, itself included."""
-    first = written_once(edges.select(F.explode(F.array("citing", "cited")).alias("id")).distinct().withColumn(
+    """``(id, first)``: the smallest id from which citations lead to each work, itself included.
+
+    Each round passes on only what the round before has changed.
+    """
+    links = _by_work(edges.select(F.col("citing").alias("id"), "cited"))
+    newest = written_once(edges.select(F.explode(F.array("citing", "cited")).alias("id")).distinct().withColumn(
         "first", F.col("id")), "first")
-    while True:
-        passed = edges.join(first.withColumnRenamed("id", "citing"), "citing").select(F.col("cited").alias("id"), "first")
-        after = written_once(first.union(passed).groupBy("id").agg(F.min("first").alias("first")), "first")
-        if after.join(first, ["id", "first"], "left_anti").isEmpty():
-            return after
-        first = after
+    folder = work_path(edges.sparkSession, "first")
+    known = _appended(newest, folder)
+    while not newest.isEmpty():
+        passed = written_once(links.join(newest, "id").groupBy(F.col("cited").alias("id")).agg(
+            F.min("first").alias("passed")), "passed")
+        newest = written_once(known.join(passed, "id").groupBy("id", "passed").agg(F.min("first").alias("first")).where(
+            "passed < first").select("id", F.col("passed").alias("first")), "first")
+        known = _appended(newest, folder)
+    links.unpersist()
+    return written_once(known.groupBy("id").agg(F.min("first").alias("first")), "first")
 
 
 def citation_cycles(works: DataFrame) -> DataFrame:

@@ -87,6 +87,22 @@ def test_tangled_network(spark):
     assert {r.id: r.distance for r in CI.citation_distance(df, starts).collect()}[200] == 3
 
 
+def test_long_paths_outside_circles_dont_rewrite_the_others(spark, monkeypatch):
+    """A path is taken out work by work. The citations that stay aren't written again each time."""
+    edges = spark.createDataFrame([(i, i ^ 1) for i in range(200)] + [(i, i + 1) for i in range(300, 320)], "citing long, cited long")
+    rows = []
+    write = CI.written_once
+
+    def counted(df, name):
+        out = write(df, name)
+        rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(CI, "written_once", counted)
+    assert CI._trimmed(edges).count() == 200
+    assert sum(rows) < 1500
+
+
 def test_no_works_and_no_citations(spark):
     for df in (works(spark, {1: None}), works(spark, {1: None}).where("id < 0")):
         assert CI.citation_distance(df).count() == CI.citation_cycles(df).count() == 0
